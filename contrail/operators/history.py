@@ -109,7 +109,7 @@ def upsert_by_key(history: DataFrame, updates: DataFrame, key: list[str]) -> Dat
     """History rows whose key has no update, unchanged, plus the updates.
     Both sides have the same columns; ``updates`` holds one row per key."""
     keys = updates.select(*key).distinct()
-    kept = history.join(keys, key, "left_anti")
+    kept = history.join(keys, key, "left_anti").select(*history.columns)
     return kept.unionByName(updates)
 
 

@@ -455,3 +455,17 @@ SELECT carrier, MIN(min_arr_delay) AS min_arr_delay, MAX(max_arr_delay) AS max_a
        SUM(s) / SUM(n_flights) AS avg_dep_delay, CAST(SUM(n_flights) AS BIGINT) AS n_flights
 FROM parts GROUP BY carrier
 """
+
+
+def approx_delay_quantiles_by_carrier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of arrival delay per carrier."""
+    from contrail.operators.sketches import delay_quantiles
+
+    return delay_quantiles(flights(spark, tables_dir))
+
+
+def approx_distinct_tails_by_carrier_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct aircraft per carrier and year."""
+    from contrail.operators.sketches import distinct_tails
+
+    return distinct_tails(flights(spark, tables_dir))
