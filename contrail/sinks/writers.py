@@ -81,16 +81,19 @@ def _versions(spark: SparkSession, root: str) -> list[int]:
     return sorted(found)
 
 
-def write_table_version(df: DataFrame, root: str, partition_by: list[str] | None = None) -> str:
+def write_table_version(df: DataFrame, root: str, partition_by: list[str] | None = None,
+                        version: int | None = None) -> str:
     """Write ``df`` as a new version of the table at ``root`` in one job and
     return its folder. Readers of :func:`read_current` switch to it only once
     the job has committed, so replacing a table is atomic for them; earlier
-    versions stay readable."""
+    versions stay readable. An explicit ``version`` (such as a stream's batch
+    id) is rewritten in place, so a replayed batch yields the same version."""
     spark = df.sparkSession
-    known = _versions(spark, root)
-    version = max([int(time.time() * 1000)] + [v + 1 for v in known])
+    if version is None:
+        known = _versions(spark, root)
+        version = max([int(time.time() * 1000)] + [v + 1 for v in known])
     path = f"{root.rstrip('/')}/version={version}"
-    w = df.write.mode("errorifexists")
+    w = df.write.mode("overwrite")
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)

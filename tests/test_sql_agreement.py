@@ -10,7 +10,8 @@ from tests.conftest import tables
 from tests.oracle import check
 
 MODULES = ["contrail.plans.analytics", "contrail.plans.cancellations", "contrail.plans.line_jobs",
-           "contrail.plans.history", "contrail.plans.requests", "contrail.plans.network"]
+           "contrail.plans.history", "contrail.plans.requests", "contrail.plans.network",
+           "contrail.plans.streams"]
 
 
 def _pairs():
