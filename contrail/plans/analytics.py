@@ -469,3 +469,22 @@ def approx_distinct_tails_by_carrier_year(spark: SparkSession, tables_dir: str)
     from contrail.operators.sketches import distinct_tails
 
     return distinct_tails(flights(spark, tables_dir))
+
+
+def yearly_carrier_summaries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per year and carrier summaries of the loaded history, in the layout
+    of archived summaries, so a finished year can be archived and later
+    rolled up by :func:`merge_carrier_summaries` without a rescan."""
+    s = D.carrier_summary(flights(spark, tables_dir).withColumn(
+        "year_carrier", F.struct("year", "carrier")), key="year_carrier")
+    return s.select(F.col("year_carrier.year").alias("year"), F.col("year_carrier.carrier").alias("carrier"),
+                    "min_arr_delay", "max_arr_delay", "min_dep_delay", "max_dep_delay",
+                    "avg_dep_delay", "n_flights")
+
+
+YEARLY_CARRIER_SUMMARIES_SQL = """
+SELECT year, carrier, MIN(arr_delay) AS min_arr_delay, MAX(arr_delay) AS max_arr_delay,
+       MIN(dep_delay) AS min_dep_delay, MAX(dep_delay) AS max_dep_delay,
+       CAST(SUM(dep_delay) AS DOUBLE) / COUNT(*) AS avg_dep_delay, COUNT(*) AS n_flights
+FROM flights WHERE arr_delay IS NOT NULL AND dep_delay IS NOT NULL GROUP BY year, carrier
+"""
