@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from contrail.operators import delays as D
 from contrail.operators.filters import select_years
 from contrail.operators.joins import join_airports
+from contrail.session import run_folder
+from contrail.sinks.writers import materialize, report_text, write_lines
 from contrail.sources.tables import FLIGHT_COLUMNS, airports, flights, read_table
 
 
@@ -61,14 +63,19 @@ FROM flights WHERE arr_delay IS NOT NULL AND dep_delay IS NOT NULL GROUP BY carr
 """
 
 
-def top_delayed_airports(spark: SparkSession, tables_dir: str, k: int = 25) -> DataFrame:
+def top_delayed_airports(spark: SparkSession, tables_dir: str, k: int = 25,
+                         out_dir: str | None = None) -> DataFrame:
     """The ``k`` most delayed destinations joined to their airport rows. The
     cut comes before the join, so a destination without an airport row
-    shortens the report."""
+    shortens the report. The report is stored once, written as
+    tab-separated text ordered by code, and returned from the stored copy."""
+    out = out_dir or run_folder(spark, "top_delayed_airports")
     top = D.top_destinations(flights(spark, tables_dir), k)
     joined = join_airports(top, airports(spark, tables_dir), "dest", keyed_is_bounded=True)
-    return joined.select("delay_rank", "iata", "total_arr_delay", "airport", "city", "state",
-                         "country", "lat", "lon")
+    report = materialize(joined.select("delay_rank", "iata", "total_arr_delay", "airport", "city",
+                                       "state", "country", "lat", "lon"), f"{out}/table")
+    write_lines(report_text(report.orderBy("iata", "delay_rank")), f"{out}/report")
+    return report
 
 
 TOP_DELAYED_AIRPORTS_SQL = """

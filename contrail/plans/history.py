@@ -106,8 +106,8 @@ def flight_history_merge(spark: SparkSession, tables_dir: str, out_dir: str | No
     """Upsert the landed lines into a copy of the loaded history, newest
     landed version per natural key winning, and return the merged table."""
     root = out_dir or run_folder(spark, "flight_history_merge")
-    write_table_version(flights(spark, tables_dir).select(*FLIGHT_COLUMNS), root)
-    merge_flight_lines(spark, root, read_table(spark, tables_dir, "flight_lines"))
+    parsed = parse_flight_lines(read_table(spark, tables_dir, "flight_lines"))
+    write_table_version(H.merge_parsed_lines(flights(spark, tables_dir), parsed), root)
     return read_current(spark, root)
 
 

@@ -17,7 +17,7 @@ from contrail.operators import delays as D
 from contrail.operators.joins import join_airports
 from contrail.operators.ranking import top_k
 from contrail.session import run_folder
-from contrail.sinks.writers import materialize, report_line, write_by_bucket, write_lines, write_report
+from contrail.sinks.writers import materialize, report_text, write_by_bucket, write_lines, write_report
 from contrail.sources import flight_lines as L
 from contrail.sources.airport_lines import parse_airport_lines
 from contrail.sources.saved_totals import parse_saved_totals
@@ -41,14 +41,6 @@ def _positions(lines: DataFrame, **named: int) -> DataFrame:
     return fielded.select(*cols)
 
 
-def _joined_report_text(report: DataFrame) -> DataFrame:
-    """``iata<TAB>total<TAB>airport details`` lines, details space-separated."""
-    details = [F.coalesce(F.col(c).cast("string"), F.lit("")) for c in
-               ("airport", "city", "state", "country", "lat", "lon")]
-    return report.select(F.concat(F.col("iata"), F.lit("\t"), F.col("total_arr_delay").cast("string"),
-                                  F.lit("\t"), F.concat_ws(" ", *details)).alias("value"))
-
-
 def airport_delay_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                          k: int = 25) -> DataFrame:
     """The worst-airports job from raw lines: summed arrival delay per
@@ -65,7 +57,7 @@ def airport_delay_report(spark: SparkSession, tables_dir: str, out_dir: str | No
     write_report(top, f"{out}/top", "dest", "total_arr_delay", order_by=["delay_rank"])
     report = join_airports(top, airports(spark, tables_dir), "dest", keyed_is_bounded=True)
     report = report.select(*REPORT_COLUMNS)
-    write_lines(_joined_report_text(report.orderBy("iata", "delay_rank")), f"{out}/report")
+    write_lines(report_text(report.orderBy("iata", "delay_rank")), f"{out}/report")
     return report
 
 
@@ -128,13 +120,16 @@ def bin_cancelled_lines(lines: DataFrame) -> DataFrame:
 
 def cancellation_reason_bins(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Route cancelled raw lines, unchanged, into one folder per reason
-    (``bin=Carrier-cancellation`` and so on) in a map-only write, then
-    write the number of lines per bin, counted from the written bins."""
+    (``bin=Carrier-cancellation`` and so on) and write the number of lines
+    per bin. The binned lines are stored once with their provenance (a
+    map-only write); the text bins and counts read that small stored copy
+    instead of the landed lines."""
     out = out_dir or run_folder(spark, "cancellation_reason_bins")
-    binned = bin_cancelled_lines(_lines(spark, tables_dir))
+    binned = materialize(bin_cancelled_lines(_lines(spark, tables_dir)), f"{out}/binned_table")
     (binned.select(F.col("line").alias("value"), F.concat("reason", F.lit("-cancellation")).alias("bin"))
      .write.mode("errorifexists").partitionBy("bin").text(f"{out}/bins"))
-    counts = spark.read.text(f"{out}/bins").groupBy("bin").agg(F.count("*").alias("n_lines"))
+    counts = binned.groupBy(F.concat("reason", F.lit("-cancellation")).alias("bin")).agg(
+        F.count("*").alias("n_lines"))
     write_report(counts, f"{out}/counts", "bin", "n_lines", order_by=["bin"])
     return binned
 
@@ -150,7 +145,7 @@ def saved_totals_airport_report(spark: SparkSession, tables_dir: str, out_dir: s
     write_report(top, f"{out}/top", "dest", "total_arr_delay", order_by=["delay_rank"])
     report = join_airports(top, airports(spark, tables_dir), "dest", keyed_is_bounded=True)
     report = report.select(*REPORT_COLUMNS)
-    write_lines(_joined_report_text(report.orderBy("iata", "delay_rank")), f"{out}/report")
+    write_lines(report_text(report.orderBy("iata", "delay_rank")), f"{out}/report")
     return report
 
 

@@ -24,6 +24,14 @@ def report_line(key: str | Column, *values: str | Column, sep: str = " ") -> Col
     return F.concat(_text(k), F.lit("\t"), F.concat_ws(sep, *[_text(v) for v in vs]))
 
 
+def report_text(report: DataFrame, key: str = "iata", total: str = "total_arr_delay",
+                details: tuple = ("airport", "city", "state", "country", "lat", "lon")) -> DataFrame:
+    """``key<TAB>total<TAB>details`` lines, the details space-separated."""
+    parts = [_text(F.col(c)) for c in details]
+    return report.select(F.concat(_text(F.col(key)), F.lit("\t"), _text(F.col(total)), F.lit("\t"),
+                                  F.concat_ws(" ", *parts)).alias("value"))
+
+
 def write_lines(lines: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write a one-column DataFrame of text lines."""
     lines.write.mode(mode).text(path)

@@ -26,8 +26,7 @@ def _unquote(tok: Column) -> Column:
 
 
 def _number(tok: Column) -> Column:
-    quoted = tok.startswith('"')
-    return F.when(~quoted, F.btrim(tok).try_cast("double"))
+    return F.btrim(_unquote(tok)).try_cast("double")
 
 
 def parse_airport_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
@@ -35,7 +34,8 @@ def parse_airport_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
 
     Blank lines, header lines (first field ``iata``) and lines that do not
     split into exactly seven fields are skipped. Unquoted ``NA`` is null; a
-    latitude or longitude that is not a number is null."""
+    latitude or longitude that is not a number (after removing quotes) is
+    null."""
     line = F.regexp_replace(F.col(line_col), "\r$", "")
     toks = F.regexp_extract_all(line, F.lit(_TOKEN), 1)
     whole = F.regexp_extract_all(line, F.lit(_TOKEN), 0)

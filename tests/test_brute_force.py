@@ -108,7 +108,7 @@ def _parse_release(lines):
         vals = [None if (f == "NA" and not r.startswith('"')) else f for f, r in zip(fields, raw)]
 
         def num(f, r):
-            if r.startswith('"') or f is None:
+            if f is None:
                 return None
             try:
                 return float(f)
