@@ -47,3 +47,9 @@ def parse_airport_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     cols += [_number(F.get(F.col("_t"), 5)).alias("lat"), _number(F.get(F.col("_t"), 6)).alias("lon")]
     out = df.select(*keep, *cols)
     return out.where(~F.lower(F.col("iata")).eqNullSafe("iata"))
+
+
+def read_airport_csv(spark, path: str) -> DataFrame:
+    """Typed airport rows from quoted CSV files with a header line."""
+    return parse_airport_lines(spark.read.text(path).withColumnRenamed("value", "line")).select(
+        "iata", "airport", "city", "state", "country", "lat", "lon")

@@ -114,3 +114,16 @@ def reject_flight_lines(lines: DataFrame) -> DataFrame:
     extra = [c for c in ("source_file", "line_no") if c in lines.columns]
     return (checked_lines(lines).where(F.col("reject_reason").isNotNull())
             .select(*extra, F.col("reject_reason").alias("reason"), "line"))
+
+
+def read_flight_csv(spark: SparkSession, path: str, keep_raw: bool = False) -> DataFrame:
+    """Typed flight rows from on-time CSV files (a file, folder or glob).
+
+    Headers and blank lines are dropped and each line is parsed by position;
+    lines that fail validation are left out (see :func:`reject_flight_lines`
+    to list them). With ``keep_raw`` the original ``line`` is kept."""
+    lines = read_lines(spark, path).withColumn(
+        "line_no", F.monotonically_increasing_id())
+    parsed = checked_lines(lines).where(F.col("reject_reason").isNull())
+    cols = [n for n, _ in FLIGHT_FIELDS] + ["source_file"] + (["line"] if keep_raw else [])
+    return parsed.select(*cols)

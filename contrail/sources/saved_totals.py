@@ -19,3 +19,9 @@ def parse_saved_totals(lines: DataFrame, line_col: str = "line") -> DataFrame:
     return (lines.where(tab > 0)
             .select(*keep, code.alias("code"), total.alias("total"))
             .where(F.col("total").isNotNull()))
+
+
+def read_saved_totals(spark, path: str) -> DataFrame:
+    """``(code, total)`` rows from saved ``code<TAB>total`` text files."""
+    return parse_saved_totals(spark.read.text(path).withColumnRenamed("value", "line")).select(
+        "code", "total")
