@@ -1,0 +1,124 @@
+"""Positions and previous values inside ordered groups, without gathering a
+group into one task.
+
+A window ``partitionBy(group).orderBy(order)`` sends every row of a group to
+one task, so one very large group stalls the job. Here rows are instead
+range-partitioned on ``group + order``: Spark samples the keys and may cut a
+large group across many partitions, each sorted. A vectorised pass over each
+partition's Arrow batches numbers the rows and takes each row's predecessor
+within the partition. Only a partition's first group can continue from
+earlier partitions; a summary with at most two rows per partition carries the
+running count and the last values across partition boundaries, and a join
+against that bounded summary completes the result.
+"""
+
+from __future__ import annotations
+
+import pandas as pd
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from contrail.session import checkpoint_root
+
+
+def _local_pass(group_cols: list[str], carry_cols: list[str], out_cols: list[str]):
+    def run(batches):
+        pid = TaskContext.get().partitionId()
+        last_key, last_pos, last_vals = None, 0, {}
+        held = None
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            keys = pdf[group_cols]
+            starts = ~(keys == keys.shift()).all(axis=1)
+            cont = last_key is not None and tuple(keys.iloc[0]) == last_key
+            starts.iloc[0] = not cont
+            block = starts.cumsum()
+            pos = pdf.groupby(block).cumcount() + 1
+            if cont:
+                pos[block == 0] += last_pos
+            out = pdf.copy()
+            out["_pid"] = pid
+            out["_pos"] = pos.astype("int64")
+            for c in carry_cols:
+                prev = pdf[c].groupby(block).shift()
+                if cont:
+                    prev = prev.astype(object)
+                    prev.iloc[0] = last_vals[c]
+                    if pd.api.types.is_numeric_dtype(pdf[c]):
+                        prev = pd.to_numeric(prev, errors="coerce")
+                out["_lprev_" + c] = prev
+            out["_head"] = False
+            out["_tail"] = False
+            if held is None and last_key is None:
+                out.iloc[0, out.columns.get_loc("_head")] = True
+            last_key = tuple(keys.iloc[-1])
+            last_pos = int(pos.iloc[-1])
+            last_vals = {c: pdf[c].iloc[-1] for c in carry_cols}
+            if held is not None:
+                yield held[out_cols]
+            held = out
+        if held is not None:
+            held.iloc[-1, held.columns.get_loc("_tail")] = True
+            yield held[out_cols]
+    return run
+
+
+def _carry_pass(group_cols: list[str], carry_cols: list[str], out_cols: list[str]):
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values(["_pid", "_tail"])
+        rows = []
+        run_key, run_pos, run_vals = None, 0, {}
+        for pid, part in pdf.groupby("_pid", sort=True):
+            head = part[part["_head"]].iloc[0]
+            tail = part[part["_tail"]].iloc[0]
+            head_key = tuple(head[c] for c in group_cols)
+            tail_key = tuple(tail[c] for c in group_cols)
+            joined = run_key is not None and head_key == run_key
+            offset = run_pos if joined else 0
+            rows.append({"_pid": pid, **dict(zip(group_cols, head_key)), "_off": offset, "_chas": joined,
+                         **{"_cprev_" + c: (run_vals[c] if joined else None) for c in carry_cols}})
+            run_pos = int(tail["_pos"]) + (offset if tail_key == head_key else 0)
+            run_key = tail_key
+            run_vals = {c: tail[c] for c in carry_cols}
+        return pd.DataFrame(rows, columns=out_cols)
+    return run
+
+
+def sequence_in_groups(df: DataFrame, group_cols: list[str], order_cols: list[str],
+                       carry_cols: list[str], position: str = "seq", partitions: int | None = None) -> DataFrame:
+    """Add ``position`` (1-based place within the group in ``order_cols``
+    order) and ``prev_<c>`` (the previous row's ``c`` within the group, null
+    for the first) for every ``c`` in ``carry_cols``. Group columns must not
+    be null; ``order_cols`` must order each group totally."""
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    fields = {f.name: f for f in df.schema.fields}
+    local_schema = T.StructType(
+        list(df.schema.fields)
+        + [T.StructField("_pid", T.IntegerType()), T.StructField("_pos", T.LongType())]
+        + [T.StructField("_lprev_" + c, fields[c].dataType) for c in carry_cols]
+        + [T.StructField("_head", T.BooleanType()), T.StructField("_tail", T.BooleanType())])
+    ranged = (df.repartitionByRange(n, *group_cols, *order_cols)
+              .sortWithinPartitions(*group_cols, *order_cols))
+    local = ranged.mapInPandas(_local_pass(group_cols, carry_cols, local_schema.names),
+                               local_schema).checkpoint()
+    carry_schema = T.StructType(
+        [T.StructField("_pid", T.IntegerType())] + [fields[c] for c in group_cols]
+        + [T.StructField("_off", T.LongType()), T.StructField("_chas", T.BooleanType())]
+        + [T.StructField("_cprev_" + c, fields[c].dataType) for c in carry_cols])
+    edges = local.where(F.col("_head") | F.col("_tail")).select(
+        "_pid", *group_cols, "_pos", "_head", "_tail", *carry_cols)
+    carries = (edges.groupBy(F.lit(0).alias("_all"))
+               .applyInPandas(_carry_pass(group_cols, carry_cols, carry_schema.names), carry_schema))
+    joined = local.join(F.broadcast(carries), ["_pid", *group_cols], "left")
+    continued_head = F.col("_off").isNotNull() & (F.col("_pos") == 1)
+    out = [F.col(c) for c in df.columns]
+    out.append((F.col("_pos") + F.coalesce(F.col("_off"), F.lit(0))).alias(position))
+    for c in carry_cols:
+        carried = F.when(F.col("_chas"), F.col("_cprev_" + c))
+        out.append(F.when(continued_head, carried).otherwise(F.col("_lprev_" + c)).alias("prev_" + c))
+    return joined.select(*out)

@@ -122,8 +122,6 @@ def read_flight_csv(spark: SparkSession, path: str, keep_raw: bool = False) -> D
     Headers and blank lines are dropped and each line is parsed by position;
     lines that fail validation are left out (see :func:`reject_flight_lines`
     to list them). With ``keep_raw`` the original ``line`` is kept."""
-    lines = read_lines(spark, path).withColumn(
-        "line_no", F.monotonically_increasing_id())
-    parsed = checked_lines(lines).where(F.col("reject_reason").isNull())
+    parsed = checked_lines(read_lines(spark, path)).where(F.col("reject_reason").isNull())
     cols = [n for n, _ in FLIGHT_FIELDS] + ["source_file"] + (["line"] if keep_raw else [])
     return parsed.select(*cols)

@@ -1,0 +1,41 @@
+"""The range-partitioned sequence pass equals a per-group window, also when
+one group is far larger than a partition."""
+
+import datetime as dt
+import random
+
+import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
+
+from contrail.operators.aircraft import delay_propagation, flown_legs
+from contrail.operators.sequences import sequence_in_groups
+from tests.conftest import tables
+
+
+def _by_window(df):
+    w = Window.partitionBy("g", "d").orderBy("k")
+    return df.select("*", F.row_number().over(w).alias("seq"), F.lag("v").over(w).alias("prev_v"))
+
+
+def _rows(df):
+    return sorted(tuple(r) for r in df.select("g", "d", "k", "v", "seq", "prev_v").collect())
+
+
+@pytest.mark.parametrize("partitions", [1, 7, 40])
+def test_one_huge_group(spark, partitions):
+    rnd = random.Random(5)
+    day = dt.date(2008, 1, 1)
+    # Made-up rows for the test: one group with most rows, nulls in the values.
+    rows = [("HOT", day, k, None if k % 11 == 0 else rnd.randint(-30, 300)) for k in range(6000)]
+    rows += [(f"T{i % 37}", day + dt.timedelta(days=i % 3), i, rnd.randint(-30, 300)) for i in range(900)]
+    df = spark.createDataFrame(rows, "g string, d date, k int, v int").repartition(9)
+    got = sequence_in_groups(df, ["g", "d"], ["k"], ["v"], partitions=partitions)
+    assert _rows(got) == _rows(_by_window(df))
+
+
+def test_tail_propagation_independent_of_partitioning(spark):
+    legs = flown_legs(spark.read.parquet(f"{tables('odd')}/flights.parquet"))
+    a = sorted(tuple(r) for r in delay_propagation(legs, partitions=3).collect())
+    b = sorted(tuple(r) for r in delay_propagation(legs, partitions=97).collect())
+    assert a == b
