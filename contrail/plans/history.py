@@ -4,6 +4,7 @@ table."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from contrail.operators import history as H
 from contrail.session import run_folder
@@ -94,6 +95,31 @@ WHERE code NOT IN (SELECT iata FROM airports) GROUP BY code, role
 """
 
 
+def merge_into_partitioned_history(spark: SparkSession, history_dir: str, lines: DataFrame,
+                                   staging_dir: str) -> DataFrame:
+    """Upsert validated lines into a history table stored partitioned by
+    year and month, rewriting only the months the lines touch.
+
+    Year and month are part of the natural key, so an update can only
+    replace rows in its own month. The touched months (a handful per
+    landing) are semi-joined to the table on its partition columns, which
+    lets Spark prune every other partition from the scan. The merged months
+    are staged once (a table cannot be overwritten while it is read), then
+    swapped in by one write with dynamic partition overwrite: each touched
+    month is replaced as a whole when the job commits and untouched months
+    are never read or written. Merging the same lines again gives the same
+    table. Returns the merged rows of the touched months."""
+    parsed = parse_flight_lines(lines)
+    months = parsed.select("year", "month").distinct()
+    touched = spark.read.parquet(history_dir).join(F.broadcast(months), ["year", "month"], "left_semi")
+    merged = H.merge_parsed_lines(touched, parsed)
+    merged.write.mode("errorifexists").partitionBy("year", "month").parquet(staging_dir)
+    staged = spark.read.parquet(staging_dir).select(*FLIGHT_COLUMNS)
+    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("year", "month").parquet(history_dir))
+    return staged
+
+
 def merge_flight_lines(spark: SparkSession, history_root: str, lines: DataFrame) -> str:
     """Upsert validated lines into the versioned history table at
     ``history_root`` and commit the result as its next version in one
@@ -103,12 +129,18 @@ def merge_flight_lines(spark: SparkSession, history_root: str, lines: DataFrame)
 
 
 def flight_history_merge(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Upsert the landed lines into a copy of the loaded history, newest
-    landed version per natural key winning, and return the merged table."""
+    """Upsert the landed lines into the loaded history, newest landed
+    version per natural key winning, and return the merged table.
+
+    The history is first stored as a year/month-partitioned table (the
+    layout the merge maintains), then the lines are merged into it with
+    :func:`merge_into_partitioned_history`."""
     root = out_dir or run_folder(spark, "flight_history_merge")
-    parsed = parse_flight_lines(read_table(spark, tables_dir, "flight_lines"))
-    write_table_version(H.merge_parsed_lines(flights(spark, tables_dir), parsed), root)
-    return read_current(spark, root)
+    table = f"{root}/flights"
+    flights(spark, tables_dir).select(*FLIGHT_COLUMNS).write.partitionBy("year", "month").parquet(table)
+    merge_into_partitioned_history(spark, table, read_table(spark, tables_dir, "flight_lines"),
+                                   f"{root}/staging")
+    return spark.read.parquet(table).select(*FLIGHT_COLUMNS)
 
 
 def airport_release_upsert(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

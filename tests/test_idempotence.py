@@ -31,3 +31,22 @@ def test_merging_same_lines_twice_gives_same_table(spark, scratch):
     history.merge_flight_lines(spark, root, lines)
     assert _rows(read_current(spark, root)) == once
     assert once == _rows(history.flight_history_merge(spark, folder, scratch + "/direct"))
+
+
+def test_partitioned_merge_twice_rewrites_only_touched_months(spark, scratch):
+    from contrail.plans.history import merge_into_partitioned_history
+
+    folder = tables("odd")
+    table = scratch + "/flights"
+    spark.read.parquet(f"{folder}/flights.parquet").select(*FLIGHT_COLUMNS).write.partitionBy(
+        "year", "month").parquet(table)
+    lines = spark.read.parquet(f"{folder}/flight_lines.parquet").where("source_file LIKE '%2003-0%'")
+    merge_into_partitioned_history(spark, table, lines, scratch + "/s1")
+    once = _rows(spark.read.parquet(table).select(*FLIGHT_COLUMNS))
+    merge_into_partitioned_history(spark, table, lines, scratch + "/s2")
+    assert _rows(spark.read.parquet(table).select(*FLIGHT_COLUMNS)) == once
+    from contrail.operators.history import merge_parsed_lines
+    from contrail.sources.flight_lines import parse_flight_lines
+
+    whole = merge_parsed_lines(spark.read.parquet(f"{folder}/flights.parquet"), parse_flight_lines(lines))
+    assert once == _rows(whole.select(*FLIGHT_COLUMNS))
