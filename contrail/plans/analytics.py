@@ -14,7 +14,7 @@ from contrail.operators import delays as D
 from contrail.operators.filters import select_years
 from contrail.operators.joins import join_airports
 from contrail.session import run_folder
-from contrail.sinks.writers import materialize, report_text, write_lines
+from contrail.sinks.writers import materialize, ordered, report_text, write_lines
 from contrail.sources.tables import FLIGHT_COLUMNS, airports, flights, read_table
 
 
@@ -74,7 +74,7 @@ def top_delayed_airports(spark: SparkSession, tables_dir: str, k: int = 25,
     joined = join_airports(top, airports(spark, tables_dir), "dest", keyed_is_bounded=True)
     report = materialize(joined.select("delay_rank", "iata", "total_arr_delay", "airport", "city",
                                        "state", "country", "lat", "lon"), f"{out}/table")
-    write_lines(report_text(report.orderBy("iata", "delay_rank")), f"{out}/report")
+    write_lines(report_text(ordered(report, ["iata", "delay_rank"], bounded=True)), f"{out}/report")
     return report
 
 

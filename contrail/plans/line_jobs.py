@@ -17,7 +17,8 @@ from contrail.operators import delays as D
 from contrail.operators.joins import join_airports
 from contrail.operators.ranking import top_k
 from contrail.session import run_folder
-from contrail.sinks.writers import materialize, report_text, write_by_bucket, write_lines, write_report
+from contrail.sinks.writers import (materialize, ordered, report_text, write_by_bucket, write_lines,
+                                    write_report)
 from contrail.sources import flight_lines as L
 from contrail.sources.airport_lines import parse_airport_lines
 from contrail.sources.saved_totals import parse_saved_totals
@@ -54,10 +55,10 @@ def airport_delay_report(spark: SparkSession, tables_dir: str, out_dir: str | No
     totals = materialize(D.total_arrival_delay(rows, "dest"), f"{out}/totals_table")
     write_report(totals, f"{out}/totals", "dest", "total_arr_delay")
     top = top_k(totals, [F.desc("total_arr_delay"), F.asc("dest")], k, "delay_rank")
-    write_report(top, f"{out}/top", "dest", "total_arr_delay", order_by=["delay_rank"])
+    write_report(top, f"{out}/top", "dest", "total_arr_delay", order_by=["delay_rank"], bounded=True)
     report = join_airports(top, airports(spark, tables_dir), "dest", keyed_is_bounded=True)
     report = report.select(*REPORT_COLUMNS)
-    write_lines(report_text(report.orderBy("iata", "delay_rank")), f"{out}/report")
+    write_lines(report_text(ordered(report, ["iata", "delay_rank"], bounded=True)), f"{out}/report")
     return report
 
 
@@ -69,7 +70,8 @@ def carrier_delay_summary(spark: SparkSession, tables_dir: str, out_dir: str | N
                       dep_delay=L.DEP_DELAY)
     summary = materialize(D.carrier_summary(rows), f"{out}/summary_table")
     write_report(summary, f"{out}/summary", "carrier", "min_arr_delay", "max_arr_delay",
-                 "min_dep_delay", "max_dep_delay", "avg_dep_delay", "n_flights", order_by=["carrier"])
+                 "min_dep_delay", "max_dep_delay", "avg_dep_delay", "n_flights", order_by=["carrier"],
+                 bounded=True)
     return summary
 
 
@@ -130,7 +132,7 @@ def cancellation_reason_bins(spark: SparkSession, tables_dir: str, out_dir: str
      .write.mode("errorifexists").partitionBy("bin").text(f"{out}/bins"))
     counts = binned.groupBy(F.concat("reason", F.lit("-cancellation")).alias("bin")).agg(
         F.count("*").alias("n_lines"))
-    write_report(counts, f"{out}/counts", "bin", "n_lines", order_by=["bin"])
+    write_report(counts, f"{out}/counts", "bin", "n_lines", order_by=["bin"], bounded=True)
     return binned
 
 
@@ -142,10 +144,10 @@ def saved_totals_airport_report(spark: SparkSession, tables_dir: str, out_dir: s
     entries = parse_saved_totals(read_table(spark, tables_dir, "report_lines"))
     entries = entries.select("source_file", F.col("code").alias("dest"), F.col("total").alias("total_arr_delay"))
     top = top_k(entries, [F.desc("total_arr_delay"), F.asc("dest"), F.asc("source_file")], k, "delay_rank")
-    write_report(top, f"{out}/top", "dest", "total_arr_delay", order_by=["delay_rank"])
+    write_report(top, f"{out}/top", "dest", "total_arr_delay", order_by=["delay_rank"], bounded=True)
     report = join_airports(top, airports(spark, tables_dir), "dest", keyed_is_bounded=True)
     report = report.select(*REPORT_COLUMNS)
-    write_lines(report_text(report.orderBy("iata", "delay_rank")), f"{out}/report")
+    write_lines(report_text(ordered(report, ["iata", "delay_rank"], bounded=True)), f"{out}/report")
     return report
 
 

@@ -37,11 +37,19 @@ def write_lines(lines: DataFrame, path: str, mode: str = "errorifexists") -> Non
     lines.write.mode(mode).text(path)
 
 
+def ordered(df: DataFrame, order_by: list, bounded: bool = False) -> DataFrame:
+    """Rows in a global order. An unbounded input is range-partitioned so the
+    sort stays parallel; a ``bounded`` one (a top-k report, at most a few
+    rows per key) is sorted in a single partition without a sampling pass."""
+    if bounded:
+        return df.coalesce(1).sortWithinPartitions(*order_by)
+    return df.orderBy(*order_by)
+
+
 def write_report(df: DataFrame, path: str, key: str, *values: str, order_by: list | None = None,
-                 sep: str = " ", mode: str = "errorifexists") -> None:
-    """Write ``key<TAB>values`` lines, optionally globally ordered. An
-    ordered write range-partitions the rows, so it stays parallel."""
-    out = df.orderBy(*order_by) if order_by else df
+                 sep: str = " ", mode: str = "errorifexists", bounded: bool = False) -> None:
+    """Write ``key<TAB>values`` lines, optionally globally ordered."""
+    out = ordered(df, order_by, bounded) if order_by else df
     write_lines(out.select(report_line(key, *values, sep=sep).alias("value")), path, mode)
 
 
