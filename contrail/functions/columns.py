@@ -77,8 +77,13 @@ def dep_hour(crs_dep_time: Column | str = "crs_dep_time") -> Column:
 
 
 def flight_date(year="year", month="month", day="day_of_month") -> Column:
-    """Calendar date of a flight from its year, month and day parts."""
-    return F.make_date(col_of(year), col_of(month), col_of(day))
+    """Calendar date of a flight from its year, month and day parts; null
+    for a day that does not exist (such as February 30) instead of failing
+    the job."""
+    y, m, d = col_of(year), col_of(month), col_of(day)
+    first = F.make_date(y, m, F.lit(1))
+    return F.when(m.between(1, 12) & y.between(1, 9999),
+                  F.when(d.between(1, F.dayofmonth(F.last_day(first))), F.date_add(first, d - 1)))
 
 
 def is_known_tail(tail: Column | str = "tail_num") -> Column:

@@ -31,6 +31,16 @@ def test_cancellation_flag_and_reason(spark):
         (True, "Security", "Security")]
 
 
+def test_flight_date_null_for_impossible_days(spark):
+    from contrail.functions.columns import flight_date
+
+    df = spark.createDataFrame([(2008, 2, 29), (2007, 2, 29), (2008, 13, 1), (2008, 4, 31), (2008, 12, 31),
+                                (2008, 1, 0), (None, 1, 1)], "y int, m int, d int")
+    got = [r[0] for r in df.select(flight_date("y", "m", "d")).collect()]
+    import datetime as dt
+    assert got == [dt.date(2008, 2, 29), None, None, None, dt.date(2008, 12, 31), None, None]
+
+
 def test_dep_hour_wraps_midnight(spark):
     df = spark.createDataFrame([(0,), (59,), (100,), (2359,), (2400,)], "t int")
     assert [r[0] for r in df.select(dep_hour("t")).collect()] == [0, 0, 1, 23, 0]
