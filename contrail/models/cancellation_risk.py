@@ -81,3 +81,26 @@ def evaluate(flights: DataFrame, train_years: tuple[int, int], test_year: int) -
     schema = T.StructType([T.StructField("n_train", T.LongType()), T.StructField("n_test", T.LongType()),
                            T.StructField("auc", T.DoubleType())])
     return spark.createDataFrame([(train.count(), test.count(), float(auc))], schema)
+
+
+def calibration(flights: DataFrame, train_years: tuple[int, int], test_year: int,
+                n_bins: int = 10) -> DataFrame:
+    """Held-out calibration: fit on ``train_years``, score ``test_year``
+    and compare mean predicted probability with the observed cancellation
+    rate in ``n_bins`` risk bands of roughly equal size.
+
+    Band edges are approximate quantiles of the scores (``n_bins - 1``
+    numbers come back to the driver); the rows are bucketed and aggregated
+    in one distributed pass."""
+    from pyspark.ml.feature import Bucketizer
+
+    rows = training_rows(flights)
+    model = risk_pipeline().fit(rows.where(F.col("year").between(*train_years)))
+    scored = cancel_probability(model, rows.where(F.col("year") == test_year)).select("p_cancel", "label")
+    edges = scored.approxQuantile("p_cancel", [i / n_bins for i in range(1, n_bins)], 1e-4)
+    splits = [-float("inf"), *sorted(set(edges)), float("inf")]
+    banded = Bucketizer(splits=splits, inputCol="p_cancel", outputCol="band").transform(scored)
+    return (banded.groupBy((F.col("band") + 1).cast("int").alias("risk_band"))
+            .agg(F.count("*").alias("n_flights"), F.avg("p_cancel").alias("mean_p_cancel"),
+                 F.avg("label").alias("observed_rate"), F.min("p_cancel").alias("min_p_cancel"),
+                 F.max("p_cancel").alias("max_p_cancel")))

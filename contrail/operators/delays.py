@@ -325,3 +325,10 @@ def delay_by_distance_band(flights: DataFrame, width: int = 250) -> DataFrame:
         count_where(F.col("arr_delay") >= LATE_MINUTES).alias("_late"))
     return agg.select("band_start", "n_flights", "avg_arr_delay",
                       ratio(F.col("_late"), F.col("n_flights")).alias("delay_rate"))
+
+
+def route_carrier_share(flights: DataFrame) -> DataFrame:
+    """Each carrier's flights on a route and its share of the route's rows."""
+    per = flights.groupBy("origin", "dest", "carrier").agg(F.count("*").alias("n_flights"))
+    total = F.sum("n_flights").over(Window.partitionBy("origin", "dest"))
+    return per.withColumn("share", F.col("n_flights") / total)

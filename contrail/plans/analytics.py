@@ -495,3 +495,15 @@ SELECT year, carrier, MIN(arr_delay) AS min_arr_delay, MAX(arr_delay) AS max_arr
        CAST(SUM(dep_delay) AS DOUBLE) / COUNT(*) AS avg_dep_delay, COUNT(*) AS n_flights
 FROM flights WHERE arr_delay IS NOT NULL AND dep_delay IS NOT NULL GROUP BY year, carrier
 """
+
+
+def route_carrier_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Carriers' shares of the flights on each route."""
+    return D.route_carrier_share(flights(spark, tables_dir))
+
+
+ROUTE_CARRIER_SHARE_SQL = """
+WITH g AS (SELECT origin, dest, carrier, COUNT(*) AS n_flights FROM flights GROUP BY 1, 2, 3)
+SELECT origin, dest, carrier, n_flights, n_flights / SUM(n_flights) OVER (PARTITION BY origin, dest) AS share
+FROM g
+"""

@@ -40,3 +40,8 @@ def arrival_delay_model(spark: SparkSession, tables_dir: str, model_path: str |
     path = model_path or run_folder(spark, "arrival_delay_model") + "/model"
     _, report = arrival_delay.fit_and_evaluate(flights(spark, tables_dir), TEST_YEAR - 1, TEST_YEAR, path)
     return report
+
+
+def cancellation_risk_calibration(spark: SparkSession, tables_dir: str, n_bins: int = 10) -> DataFrame:
+    """Predicted against observed cancellation rate in held-out risk bands."""
+    return cancellation_risk.calibration(flights(spark, tables_dir), (1998, TEST_YEAR - 1), TEST_YEAR, n_bins)

@@ -26,3 +26,14 @@ def test_risk_scores_one_per_request(spark, scratch):
     assert len(rows) == len({r.request_id for r in rows})
     assert all(r.p_cancel is None or 0 <= r.p_cancel <= 1 for r in rows)
     assert any(r.p_cancel is None for r in rows) and any(r.p_cancel is not None for r in rows)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01"])
+def test_calibration_bands(spark, scale):
+    rows = models.cancellation_risk_calibration(spark, tables(scale)).orderBy("risk_band").collect()
+    test = spark.read.parquet(f"{tables(scale)}/flights.parquet").where(
+        "year = 2008 AND cancelled IN (0, 1)").count()
+    assert sum(r.n_flights for r in rows) == test
+    assert all(r.min_p_cancel <= r.mean_p_cancel <= r.max_p_cancel for r in rows)
+    assert [r.risk_band for r in rows] == sorted(r.risk_band for r in rows)
+    assert rows[-1].observed_rate > rows[0].observed_rate
