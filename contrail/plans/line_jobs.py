@@ -162,11 +162,10 @@ def ingest_flight_lines(lines: DataFrame, table_dir: str, quarantine_dir: str) -
     partition overwrite), so rerunning over the same lines leaves the table
     unchanged."""
     checked = L.checked_lines(lines)
-    good = checked.where(F.col("reject_reason").isNull()).select(*INGEST_COLUMNS)
+    good = L.good_rows(checked, ["source_file", "line_no", "landed_at"])
     (good.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("year", "month").parquet(table_dir))
-    bad = checked.where(F.col("reject_reason").isNotNull()).select(
-        "source_file", "line_no", F.col("reject_reason").alias("reason"), "line")
+    bad = L.rejected_rows(checked)
     (bad.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("reason").parquet(quarantine_dir))
 

@@ -67,53 +67,78 @@ def data_lines(lines: DataFrame) -> DataFrame:
 
 
 def _text_value(c: Column) -> Column:
-    t = F.regexp_replace(c, "\r$", "")
+    t = F.when(c.endswith("\r"), F.left(c, F.length(c) - 1)).otherwise(c)
     return F.when(~is_missing_text(t), t)
 
 
-def _number_ok(c: Column) -> Column:
-    t = strip_blanks(c)
-    return is_missing_text(t) | parse_int(c).isNotNull()
+_INT_TEXT = r"^[+-]?[0-9]+$"
 
 
 def checked_lines(lines: DataFrame) -> DataFrame:
     """Data lines with ``reject_reason`` (null for a good line) and the
-    typed flight columns parsed by position."""
+    typed flight columns parsed by position.
+
+    The work is staged so every field is trimmed once and cast once: a
+    number field is cast only when its trimmed text is an optional sign and
+    digits (casting arbitrary text to int would go through exception
+    handling, which is slow), and the reject reason reads the typed columns
+    instead of parsing again."""
     df = data_lines(lines)
-    typed = []
-    for i, (name, kind) in enumerate(FLIGHT_FIELDS):
-        raw = field(i)
-        typed.append((name, parse_int(raw) if kind == "int" else _text_value(raw)))
-    n_ok = F.size("fields") == N_FIELDS
+    ints = [(i, n) for i, (n, kind) in enumerate(FLIGHT_FIELDS) if kind == "int"]
+    texts = [(i, n) for i, (n, kind) in enumerate(FLIGHT_FIELDS) if kind != "int"]
+    staged = df.select("*", F.size("fields").alias("_n"),
+                       *[strip_blanks(field(i)).alias(f"_t_{n}") for i, n in ints],
+                       *[_text_value(field(i)).alias(n) for i, n in texts])
+    typed = staged.select(
+        "*", *[F.when(F.col(f"_t_{n}").rlike(_INT_TEXT), F.col(f"_t_{n}").try_cast("int")).alias(n)
+               for _, n in ints])
     key_ok = F.lit(True)
-    for name in KEY_INTS:
-        key_ok = key_ok & dict(typed)[name].isNotNull()
-    for name in KEY_TEXTS:
-        key_ok = key_ok & dict(typed)[name].isNotNull()
+    for name in KEY_INTS + KEY_TEXTS:
+        key_ok = key_ok & F.col(name).isNotNull()
     numbers_ok = F.lit(True)
-    for i, (name, kind) in enumerate(FLIGHT_FIELDS):
-        if kind == "int" and name not in KEY_INTS:
-            numbers_ok = numbers_ok & F.coalesce(_number_ok(field(i)), F.lit(False))
-    reason = (F.when(~n_ok, F.lit("field_count"))
+    for _, n in ints:
+        if n not in KEY_INTS:
+            t = F.col(f"_t_{n}")
+            numbers_ok = numbers_ok & F.coalesce(is_missing_text(t) | F.col(n).isNotNull(), F.lit(False))
+    reason = (F.when(F.col("_n") != N_FIELDS, F.lit("field_count"))
               .when(~key_ok, F.lit("missing_key"))
               .when(~numbers_ok, F.lit("bad_number")))
-    return df.select("*", *[c.alias(n) for n, c in typed], reason.alias("reject_reason"))
+    keep = [c for c in df.columns] + [n for n, _ in FLIGHT_FIELDS]
+    return typed.select(*keep, reason.alias("reject_reason"))
+
+
+def emit_if(checked: DataFrame, keep, cols: list) -> DataFrame:
+    """Rows of ``cols`` for the checked lines where ``keep`` holds.
+
+    The row is emitted by a generator yielding zero or one record rather
+    than by a filter: a filter on the reject reason would be pushed below
+    the parsing projection and evaluate the whole validation twice."""
+    record = F.struct(*[F.col(c) if isinstance(c, str) else c for c in cols])
+    return checked.select(F.inline(F.when(keep, F.array(record)).otherwise(
+        F.array_repeat(record, 0))))
+
+
+def good_rows(checked: DataFrame, extra: list[str]) -> DataFrame:
+    return emit_if(checked, F.col("reject_reason").isNull(), [n for n, _ in FLIGHT_FIELDS] + extra)
+
+
+def rejected_rows(checked: DataFrame) -> DataFrame:
+    extra = [c for c in ("source_file", "line_no") if c in checked.columns]
+    return emit_if(checked, F.col("reject_reason").isNotNull(),
+                   [*extra, F.col("reject_reason").alias("reason"), "line"])
 
 
 def parse_flight_lines(lines: DataFrame) -> DataFrame:
     """Typed flight rows for every good line, keeping the line's provenance
     columns (source_file, line_no, landed_at) where the input has them."""
     extra = [c for c in ("source_file", "line_no", "landed_at") if c in lines.columns]
-    return (checked_lines(lines).where(F.col("reject_reason").isNull())
-            .select(*[n for n, _ in FLIGHT_FIELDS], *extra))
+    return good_rows(checked_lines(lines), extra)
 
 
 def reject_flight_lines(lines: DataFrame) -> DataFrame:
     """One row per non-header, non-blank line that fails validation, with the
     first failing check as ``reason`` and the line exactly as stored."""
-    extra = [c for c in ("source_file", "line_no") if c in lines.columns]
-    return (checked_lines(lines).where(F.col("reject_reason").isNotNull())
-            .select(*extra, F.col("reject_reason").alias("reason"), "line"))
+    return rejected_rows(checked_lines(lines))
 
 
 def read_flight_csv(spark: SparkSession, path: str, keep_raw: bool = False) -> DataFrame:
@@ -122,6 +147,4 @@ def read_flight_csv(spark: SparkSession, path: str, keep_raw: bool = False) -> D
     Headers and blank lines are dropped and each line is parsed by position;
     lines that fail validation are left out (see :func:`reject_flight_lines`
     to list them). With ``keep_raw`` the original ``line`` is kept."""
-    parsed = checked_lines(read_lines(spark, path)).where(F.col("reject_reason").isNull())
-    cols = [n for n, _ in FLIGHT_FIELDS] + ["source_file"] + (["line"] if keep_raw else [])
-    return parsed.select(*cols)
+    return good_rows(checked_lines(read_lines(spark, path)), ["source_file"] + (["line"] if keep_raw else []))

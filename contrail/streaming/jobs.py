@@ -19,7 +19,7 @@ from contrail.operators.cancellations import counts_by_reason
 from contrail.operators.filters import with_arrival_delay
 from contrail.operators.requests import resolve_requests
 from contrail.sinks.writers import write_table_version
-from contrail.sources.flight_lines import checked_lines
+from contrail.sources.flight_lines import checked_lines, good_rows, rejected_rows
 
 # How far behind the newest request time a request may arrive and still be
 # recognised as a redelivery.
@@ -145,8 +145,7 @@ def ingest_line_stream(lines: DataFrame, table_dir: str, quarantine_dir: str, ch
     from contrail.plans.line_jobs import INGEST_COLUMNS
 
     checked = checked_lines(lines)
-    good = checked.where(F.col("reject_reason").isNull()).select(*INGEST_COLUMNS)
-    bad = checked.where(F.col("reject_reason").isNotNull()).select(
-        "source_file", "line_no", F.col("reject_reason").alias("reason"), "line")
+    good = good_rows(checked, ["source_file", "line_no", "landed_at"]).select(*INGEST_COLUMNS)
+    bad = rejected_rows(checked)
     return [append_to_files(good, table_dir, f"{checkpoint_dir}/good", ["year", "month"], available_now),
             append_to_files(bad, quarantine_dir, f"{checkpoint_dir}/rejects", None, available_now)]
