@@ -113,15 +113,19 @@ def upsert_by_key(history: DataFrame, updates: DataFrame, key: list[str]) -> Dat
     return kept.unionByName(updates)
 
 
-def merge_parsed_lines(history: DataFrame, parsed: DataFrame) -> DataFrame:
-    """Upsert parsed flight lines into the history by natural key: the line
-    with the latest ``landed_at`` (then greatest source_file, line_no)
-    replaces every history row of its key; ``loaded_at`` becomes
+def newest_line_versions(parsed: DataFrame) -> DataFrame:
+    """One update per natural key from parsed lines: the latest
+    ``landed_at``, then greatest source_file, line_no; ``loaded_at`` becomes
     ``landed_at``."""
     newest = latest_versions(parsed, FLIGHT_KEY,
                              [F.desc("landed_at"), F.desc("source_file"), F.desc("line_no")])
-    updates = newest.withColumn("loaded_at", F.col("landed_at")).select(*FLIGHT_COLUMNS)
-    return upsert_by_key(history.select(*FLIGHT_COLUMNS), updates, FLIGHT_KEY)
+    return newest.withColumn("loaded_at", F.col("landed_at")).select(*FLIGHT_COLUMNS)
+
+
+def merge_parsed_lines(history: DataFrame, parsed: DataFrame) -> DataFrame:
+    """Upsert parsed flight lines into the history by natural key: the
+    newest line version replaces every history row of its key."""
+    return upsert_by_key(history.select(*FLIGHT_COLUMNS), newest_line_versions(parsed), FLIGHT_KEY)
 
 
 def upsert_airports(current: DataFrame, released: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from contrail.operators import history as H
 from contrail.session import run_folder
-from contrail.sinks.writers import read_current, write_table_version
+from contrail.sinks.writers import clustered, materialize, read_current, write_table_version
 from contrail.sources.airport_lines import parse_airport_lines
 from contrail.sources.flight_lines import parse_flight_lines
 from contrail.sources.tables import AIRPORT_COLUMNS, FLIGHT_COLUMNS, FLIGHT_KEY, airports, flights, read_table
@@ -101,20 +101,22 @@ def merge_into_partitioned_history(spark: SparkSession, history_dir: str, lines:
     year and month, rewriting only the months the lines touch.
 
     Year and month are part of the natural key, so an update can only
-    replace rows in its own month. The touched months (a handful per
-    landing) are semi-joined to the table on its partition columns, which
+    replace rows in its own month. The newest version per key is stored
+    once in the staging folder; the touched months (a handful per landing)
+    are semi-joined to the table on its partition columns, which
     lets Spark prune every other partition from the scan. The merged months
     are staged once (a table cannot be overwritten while it is read), then
     swapped in by one write with dynamic partition overwrite: each touched
     month is replaced as a whole when the job commits and untouched months
     are never read or written. Merging the same lines again gives the same
     table. Returns the merged rows of the touched months."""
-    parsed = parse_flight_lines(lines)
-    months = parsed.select("year", "month").distinct()
+    updates = materialize(H.newest_line_versions(parse_flight_lines(lines)), f"{staging_dir}/updates")
+    months = updates.select("year", "month").distinct()
     touched = spark.read.parquet(history_dir).join(F.broadcast(months), ["year", "month"], "left_semi")
-    merged = H.merge_parsed_lines(touched, parsed)
-    merged.write.mode("errorifexists").partitionBy("year", "month").parquet(staging_dir)
-    staged = spark.read.parquet(staging_dir).select(*FLIGHT_COLUMNS)
+    merged = H.upsert_by_key(touched.select(*FLIGHT_COLUMNS), updates, FLIGHT_KEY)
+    (clustered(merged, "year", "month").write.mode("errorifexists").partitionBy("year", "month")
+     .parquet(f"{staging_dir}/merged"))
+    staged = spark.read.parquet(f"{staging_dir}/merged").select(*FLIGHT_COLUMNS)
     (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("year", "month").parquet(history_dir))
     return staged
@@ -137,7 +139,8 @@ def flight_history_merge(spark: SparkSession, tables_dir: str, out_dir: str | No
     :func:`merge_into_partitioned_history`."""
     root = out_dir or run_folder(spark, "flight_history_merge")
     table = f"{root}/flights"
-    flights(spark, tables_dir).select(*FLIGHT_COLUMNS).write.partitionBy("year", "month").parquet(table)
+    (clustered(flights(spark, tables_dir).select(*FLIGHT_COLUMNS), "year", "month")
+     .write.partitionBy("year", "month").parquet(table))
     merge_into_partitioned_history(spark, table, read_table(spark, tables_dir, "flight_lines"),
                                    f"{root}/staging")
     return spark.read.parquet(table).select(*FLIGHT_COLUMNS)

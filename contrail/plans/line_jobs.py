@@ -17,7 +17,7 @@ from contrail.operators import delays as D
 from contrail.operators.joins import join_airports
 from contrail.operators.ranking import top_k
 from contrail.session import run_folder
-from contrail.sinks.writers import (materialize, ordered, report_text, write_by_bucket, write_lines,
+from contrail.sinks.writers import (clustered, materialize, ordered, report_text, write_by_bucket, write_lines,
                                     write_report)
 from contrail.sources import flight_lines as L
 from contrail.sources.airport_lines import parse_airport_lines
@@ -162,7 +162,7 @@ def ingest_flight_lines(lines: DataFrame, table_dir: str, quarantine_dir: str) -
     partition overwrite), so rerunning over the same lines leaves the table
     unchanged."""
     checked = L.checked_lines(lines)
-    good = L.good_rows(checked, ["source_file", "line_no", "landed_at"])
+    good = clustered(L.good_rows(checked, ["source_file", "line_no", "landed_at"]), "year", "month")
     (good.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("year", "month").parquet(table_dir))
     bad = L.rejected_rows(checked)

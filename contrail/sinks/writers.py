@@ -74,6 +74,14 @@ def write_bins(df: DataFrame, path: str, bin_col: str, line_col: str | None = No
         df.write.mode(mode).partitionBy(bin_col).parquet(path)
 
 
+def clustered(df: DataFrame, *cols: str) -> DataFrame:
+    """Group rows by ``cols`` ahead of a partitioned write so each output
+    partition gets a few large files instead of one small file per task.
+    Adaptive execution sizes the tasks: a partition value holding a large
+    share of the rows is split over several tasks, small ones are merged."""
+    return df.hint("rebalance", *cols)
+
+
 def materialize(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` to Parquet at ``path`` and return the stored copy. The
     result no longer depends on the plan that produced it, so later actions
