@@ -5,7 +5,6 @@ evaluation in the core jobs."""
 import re
 
 import pytest
-from pyspark.sql import functions as F
 
 from contrail.operators import cancellations as C
 from contrail.operators import delays as D
