@@ -47,9 +47,11 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = DAMPING,
     nodes without out-weight spread evenly over all nodes. Returns
     ``(node, rank)`` with ranks summing to 1.
 
-    Each step is one join of the ranks with the transition weights, one
-    aggregate by destination and one small action that returns the L1
-    change and the rank held by nodes without out-weight."""
+    Each step is one join of the ranks with the transition weights and one
+    aggregate by node: the weighted contributions are unioned with one row
+    per node carrying its previous rank, so the new rank, the change and
+    the rank held by nodes without out-weight come out of the same pass.
+    One small action per step reads the change and that dangling rank."""
     checkpoint_root(nodes.sparkSession)
     out_w = edges.groupBy("src").agg(F.sum("w").alias("out_w"))
     trans = (edges.join(out_w, "src")
@@ -64,18 +66,19 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = DAMPING,
     dangling = flagged.agg(F.count_if("is_sink")).first()[0] / n
     for step in range(1, max_steps + 1):
         flow = (trans.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
-                .groupBy(F.col("dst").alias("node")).agg(F.sum(F.col("rank") * F.col("p")).alias("in_r")))
+                .select(F.col("dst").alias("node"), (F.col("rank") * F.col("p")).alias("in_r"),
+                        F.lit(None).cast("double").alias("old"), F.lit(None).cast("boolean").alias("is_sink")))
+        own = ranks.select("node", F.lit(0.0).alias("in_r"), F.col("rank").alias("old"), "is_sink")
         teleport = (1 - damping) / n + damping * dangling / n
-        new = (flagged.join(flow, "node", "left")
-               .select("node", "is_sink",
-                       (F.lit(teleport) + F.lit(damping) * F.coalesce("in_r", F.lit(0.0))).alias("rank")))
+        new = (flow.unionByName(own).groupBy("node")
+               .agg(F.sum("in_r").alias("in_r"), F.max("old").alias("old"), F.max("is_sink").alias("is_sink"))
+               .select("node", "is_sink", "old",
+                       (F.lit(teleport) + F.lit(damping) * F.col("in_r")).alias("rank")))
         new = new.checkpoint() if step % CHECKPOINT_EVERY == 0 else new.cache()
-        stats = (new.join(ranks.select("node", F.col("rank").alias("old")), "node")
-                 .agg(F.sum(F.abs(F.col("rank") - F.col("old"))).alias("delta"),
-                      F.sum(F.when(F.col("is_sink"), F.col("rank")).otherwise(0.0)).alias("dangling"))
-                 .first())
+        stats = new.agg(F.sum(F.abs(F.col("rank") - F.col("old"))).alias("delta"),
+                        F.sum(F.when(F.col("is_sink"), F.col("rank")).otherwise(0.0)).alias("dangling")).first()
         ranks.unpersist()
-        ranks, dangling = new, stats["dangling"] or 0.0
+        ranks, dangling = new.select("node", "is_sink", "rank"), stats["dangling"] or 0.0
         if stats["delta"] < tol:
             break
     return ranks.select("node", "rank")
