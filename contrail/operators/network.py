@@ -64,6 +64,7 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = DAMPING,
     n = flagged.count()
     ranks = flagged.withColumn("rank", F.lit(1.0 / n))
     dangling = flagged.agg(F.count_if("is_sink")).first()[0] / n
+    held = None
     for step in range(1, max_steps + 1):
         flow = (trans.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
                 .select(F.col("dst").alias("node"), (F.col("rank") * F.col("p")).alias("in_r"),
@@ -77,7 +78,9 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = DAMPING,
         new = new.checkpoint() if step % CHECKPOINT_EVERY == 0 else new.cache()
         stats = new.agg(F.sum(F.abs(F.col("rank") - F.col("old"))).alias("delta"),
                         F.sum(F.when(F.col("is_sink"), F.col("rank")).otherwise(0.0)).alias("dangling")).first()
-        ranks.unpersist()
+        if held is not None:
+            held.unpersist()
+        held = new
         ranks, dangling = new.select("node", "is_sink", "rank"), stats["dangling"] or 0.0
         if stats["delta"] < tol:
             break
