@@ -19,12 +19,35 @@ DEFAULT_CONF = {
 }
 
 
-def build_session(master: str | None = None, app_name: str = "contrail", conf: dict | None = None) -> SparkSession:
-    """Create or reuse a session with the package defaults applied."""
+# Additional settings for large clusters (hundreds of executors, tens of
+# terabytes). Shuffles start wide and adaptive execution merges partitions
+# down to the advisory size, so one setting serves every stage; input splits
+# of 512 MiB keep the scan task count manageable; broadcasts stay small
+# enough to ship to every executor.
+CLUSTER_CONF = {
+    "spark.sql.shuffle.partitions": "20000",
+    "spark.sql.files.maxPartitionBytes": "512m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1g",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.shuffle.service.enabled": "true",
+    "spark.decommission.enabled": "true",
+    "spark.storage.decommission.enabled": "true",
+    "spark.storage.decommission.shuffleBlocks.enabled": "true",
+}
+
+
+def build_session(master: str | None = None, app_name: str = "contrail", conf: dict | None = None,
+                  cluster: bool = False) -> SparkSession:
+    """Create or reuse a session with the package defaults applied; with
+    ``cluster`` the large-cluster settings are added as well."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**DEFAULT_CONF, **(conf or {})}.items():
+    base = {**DEFAULT_CONF, **(CLUSTER_CONF if cluster else {})}
+    for key, value in {**base, **(conf or {})}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 
