@@ -92,18 +92,21 @@ def sequence_in_groups(df: DataFrame, group_cols: list[str], order_cols: list[st
     """Add ``position`` (1-based place within the group in ``order_cols``
     order) and ``prev_<c>`` (the previous row's ``c`` within the group, null
     for the first) for every ``c`` in ``carry_cols``. Group columns must not
-    be null; ``order_cols`` must order each group totally."""
+    be null; ``order_cols`` must order each group totally. ``partitions``
+    fixes the number of ranges; by default adaptive execution sizes them."""
     spark = df.sparkSession
     checkpoint_root(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     fields = {f.name: f for f in df.schema.fields}
     local_schema = T.StructType(
         list(df.schema.fields)
         + [T.StructField("_pid", T.IntegerType()), T.StructField("_pos", T.LongType())]
         + [T.StructField("_lprev_" + c, fields[c].dataType) for c in carry_cols]
         + [T.StructField("_head", T.BooleanType()), T.StructField("_tail", T.BooleanType())])
-    ranged = (df.repartitionByRange(n, *group_cols, *order_cols)
-              .sortWithinPartitions(*group_cols, *order_cols))
+    keys = [*group_cols, *order_cols]
+    # Without an explicit count, adaptive execution merges adjacent ranges
+    # up to the advisory partition size; merged ranges stay in order.
+    ranged = (df.repartitionByRange(partitions, *keys) if partitions else df.repartitionByRange(*keys))
+    ranged = ranged.sortWithinPartitions(*keys)
     local = ranged.mapInPandas(_local_pass(group_cols, carry_cols, local_schema.names),
                                local_schema).checkpoint()
     carry_schema = T.StructType(
