@@ -34,8 +34,8 @@ REJECT_REASONS = ["field_count", "missing_key", "bad_number"]
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read plain text files as rows with a ``line`` column and their file."""
-    return (spark.read.text(path).withColumnRenamed("value", "line")
-            .withColumn("source_file", F.input_file_name()))
+    return spark.read.text(path).select(F.col("value").alias("line"),
+                                        F.col("_metadata.file_path").alias("source_file"))
 
 
 def drop_headers(lines: DataFrame, line_col: str = "line", marker: str = HEADER_MARKER) -> DataFrame:
