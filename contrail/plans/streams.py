@@ -2,7 +2,9 @@
 
 Each job streams its source table with an available-now trigger, so it
 processes everything that has arrived, records its progress in the
-checkpoint folder and stops; the next run resumes from there. The returned
+checkpoint folder and stops; the next run resumes from there.
+``max_files_per_trigger`` splits a backlog of landed files into bounded
+micro-batches. The returned
 DataFrame reads the job's committed output.
 """
 
@@ -19,51 +21,57 @@ from contrail.streaming import jobs as J
 from contrail.streaming.sources import stream_table
 
 
-def request_dedup_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def request_dedup_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Pass each cancellation-status request on exactly once."""
     out = out_dir or run_folder(spark, "request_dedup_stream")
-    J.append_to_files(J.dedup_requests(stream_table(spark, tables_dir, "risk_requests")),
-                      f"{out}/requests", f"{out}/checkpoint")
+    source = stream_table(spark, tables_dir, "risk_requests", max_files_per_trigger)
+    J.append_to_files(J.dedup_requests(source), f"{out}/requests", f"{out}/checkpoint")
     return spark.read.parquet(f"{out}/requests")
 
 
-def request_volume_windows(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def request_volume_windows(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Hourly counts of on-time and late requests."""
     out = out_dir or run_folder(spark, "request_volume_windows")
-    J.upsert_changes(J.request_volume(stream_table(spark, tables_dir, "risk_requests")),
-                     f"{out}/windows", f"{out}/checkpoint")
+    source = stream_table(spark, tables_dir, "risk_requests", max_files_per_trigger)
+    J.upsert_changes(J.request_volume(source), f"{out}/windows", f"{out}/checkpoint")
     return J.read_latest(spark, f"{out}/windows", ["window_start"]).select(
         "window_start", "n_requests", "n_late")
 
 
-def streaming_delay_by_destination(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def streaming_delay_by_destination(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                                   max_files_per_trigger: int | None = None) -> DataFrame:
     """Per-destination delay totals kept current as flight rows stream in."""
     out = out_dir or run_folder(spark, "streaming_delay_by_destination")
-    J.snapshot_aggregate(J.running_delay_by_destination(stream_table(spark, tables_dir, "flights")),
-                         f"{out}/totals", f"{out}/checkpoint")
+    source = stream_table(spark, tables_dir, "flights", max_files_per_trigger)
+    J.snapshot_aggregate(J.running_delay_by_destination(source), f"{out}/totals", f"{out}/checkpoint")
     return read_current(spark, f"{out}/totals")
 
 
-def streaming_cancellation_counts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def streaming_cancellation_counts(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Monthly cancellation counts by reason kept current as rows stream in."""
     out = out_dir or run_folder(spark, "streaming_cancellation_counts")
-    J.snapshot_aggregate(J.running_cancellation_counts(stream_table(spark, tables_dir, "flights")),
-                         f"{out}/counts", f"{out}/checkpoint")
+    source = stream_table(spark, tables_dir, "flights", max_files_per_trigger)
+    J.snapshot_aggregate(J.running_cancellation_counts(source), f"{out}/counts", f"{out}/checkpoint")
     return read_current(spark, f"{out}/counts").select("year", "month", "reason", "n_cancelled")
 
 
-def incremental_line_ingest_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def incremental_line_ingest_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                                   max_files_per_trigger: int | None = None) -> DataFrame:
     """Ingest landed flight lines continuously with checkpointed progress."""
     from contrail.plans.line_jobs import INGEST_COLUMNS
 
     out = out_dir or run_folder(spark, "incremental_line_ingest_stream")
-    J.ingest_line_stream(stream_table(spark, tables_dir, "flight_lines"), f"{out}/flights",
-                         f"{out}/quarantine", f"{out}/checkpoint")
+    source = stream_table(spark, tables_dir, "flight_lines", max_files_per_trigger)
+    J.ingest_line_stream(source, f"{out}/flights", f"{out}/quarantine", f"{out}/checkpoint")
     return spark.read.parquet(f"{out}/flights").select(*INGEST_COLUMNS)
 
 
 def stream_cancellation_risk(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                             model_path: str | None = None) -> DataFrame:
+                             model_path: str | None = None,
+                             max_files_per_trigger: int | None = None) -> DataFrame:
     """Score requests as they arrive with the saved risk model. Without a
     ``model_path`` the model is first fitted on the history and saved."""
     out = out_dir or run_folder(spark, "stream_cancellation_risk")
@@ -71,8 +79,8 @@ def stream_cancellation_risk(spark: SparkSession, tables_dir: str, out_dir: str
         model_path = f"{out}/model"
         train_cancellation_risk(spark, tables_dir, model_path)
     model = PipelineModel.load(model_path)
-    scored = J.score_request_stream(stream_table(spark, tables_dir, "risk_requests"),
-                                    airports(spark, tables_dir), model)
+    source = stream_table(spark, tables_dir, "risk_requests", max_files_per_trigger)
+    scored = J.score_request_stream(source, airports(spark, tables_dir), model)
     J.append_to_files(scored, f"{out}/scores", f"{out}/checkpoint")
     return spark.read.parquet(f"{out}/scores").select("request_id", "received_at", "p_cancel")
 

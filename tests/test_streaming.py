@@ -60,8 +60,8 @@ def test_running_totals_restart(spark, landing, scratch):
     streams.streaming_delay_by_destination(spark, landing, out + "/d")
     streams.streaming_cancellation_counts(spark, landing, out + "/c")
     _land(src.iloc[third:], f"{landing}/flights.parquet", _split(len(src) - third, 2))
-    d = streams.streaming_delay_by_destination(spark, landing, out + "/d")
-    c = streams.streaming_cancellation_counts(spark, landing, out + "/c")
+    d = streams.streaming_delay_by_destination(spark, landing, out + "/d", max_files_per_trigger=1)
+    c = streams.streaming_cancellation_counts(spark, landing, out + "/c", max_files_per_trigger=1)
     f = src[src.arr_delay.notna()]
     exp = f.groupby("dest").agg(t=("arr_delay", "sum"), n=("arr_delay", "size"))
     assert {(r.dest, r.total_arr_delay, r.n_flights) for r in d.collect()} == {
