@@ -182,3 +182,19 @@ def test_airport_release_upsert(spark, scale, scratch):
     def key(r):
         return tuple("" if v is None else str(v) for v in r)
     assert sorted(got, key=key) == sorted(expected, key=key)
+
+
+def test_distinct_tails_estimate_regime(spark):
+    from pyspark.sql import functions as F
+
+    from contrail.operators.sketches import distinct_tails
+
+    # Made-up tail numbers for the test, far more per group than the tables hold.
+    rows = spark.range(0, 400_000).select(
+        F.when(F.col("id") % 4 == 0, "AA").otherwise("BB").alias("carrier"),
+        F.lit(2008).alias("year"),
+        F.concat(F.lit("N"), (F.col("id") % 60_000).cast("string")).alias("tail_num"))
+    exact = {(r.carrier, r.year): r.n for r in
+             rows.groupBy("carrier", "year").agg(F.count_distinct("tail_num").alias("n")).collect()}
+    for r in distinct_tails(rows).collect():
+        assert abs(r.n_tails - exact[(r.carrier, r.year)]) <= 0.05 * exact[(r.carrier, r.year)]
