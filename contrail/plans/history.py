@@ -109,7 +109,9 @@ def merge_into_partitioned_history(spark: SparkSession, history_dir: str, lines:
     swapped in by one write with dynamic partition overwrite: each touched
     month is replaced as a whole when the job commits and untouched months
     are never read or written. Merging the same lines again gives the same
-    table. Returns the merged rows of the touched months."""
+    table. ``staging_dir`` must be a new folder for each merge (on storage
+    every executor can reach). Returns the merged rows of the touched
+    months."""
     updates = materialize(H.newest_line_versions(parse_flight_lines(lines)), f"{staging_dir}/updates")
     months = updates.select("year", "month").distinct()
     touched = spark.read.parquet(history_dir).join(F.broadcast(months), ["year", "month"], "left_semi")
