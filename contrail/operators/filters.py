@@ -35,3 +35,9 @@ def select_years(flights: DataFrame, start: int = STUDY_START, end: int = STUDY_
 def with_known_tail(flights: DataFrame) -> DataFrame:
     """Rows whose tail number identifies an aircraft."""
     return flights.where(is_known_tail("tail_num"))
+
+
+def project_delays(flights: DataFrame, key: str, *measures: str) -> DataFrame:
+    """The grouping key and the delay measures a report needs (arrival
+    delay by default); the Parquet scan then reads only those columns."""
+    return flights.select(key, *(measures or ("arr_delay",)))

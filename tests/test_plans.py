@@ -53,3 +53,11 @@ def test_no_python_evaluation(flights, build):
 def test_calendar_total_partial_aggregation(flights):
     plan = _plan(D.total_arrival_delay(flights, "month"))
     assert plan.count("HashAggregate") == 2 and _shuffles(plan) == 1
+
+
+def test_projection_reaches_the_scan(flights):
+    from contrail.operators.filters import project_delays
+
+    plan = _plan(project_delays(flights, "dest"))
+    assert "ReadSchema: struct<arr_delay:int,dest:string>" in plan or \
+        "ReadSchema: struct<dest:string,arr_delay:int>" in plan
