@@ -104,3 +104,15 @@ def calibration(flights: DataFrame, train_years: tuple[int, int], test_year: int
             .agg(F.count("*").alias("n_flights"), F.avg("p_cancel").alias("mean_p_cancel"),
                  F.avg("label").alias("observed_rate"), F.min("p_cancel").alias("min_p_cancel"),
                  F.max("p_cancel").alias("max_p_cancel")))
+
+
+def risk_by_route(flights: DataFrame, train_years: tuple[int, int], test_year: int) -> DataFrame:
+    """Held-out route risk map: fit on ``train_years``, score every flight
+    of ``test_year`` and report per route (normalised codes) the flights,
+    the mean predicted cancellation probability and the observed rate."""
+    rows = training_rows(flights)
+    model = risk_pipeline().fit(rows.where(F.col("year").between(*train_years)))
+    scored = cancel_probability(model, rows.where(F.col("year") == test_year))
+    return (scored.groupBy(F.col("f_origin").alias("origin"), F.col("f_dest").alias("dest"))
+            .agg(F.count("*").alias("n_flights"), F.avg("p_cancel").alias("mean_p_cancel"),
+                 F.avg("label").alias("observed_rate")))

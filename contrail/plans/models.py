@@ -45,3 +45,9 @@ def arrival_delay_model(spark: SparkSession, tables_dir: str, model_path: str |
 def cancellation_risk_calibration(spark: SparkSession, tables_dir: str, n_bins: int = 10) -> DataFrame:
     """Predicted against observed cancellation rate in held-out risk bands."""
     return cancellation_risk.calibration(flights(spark, tables_dir), (1998, TEST_YEAR - 1), TEST_YEAR, n_bins)
+
+
+def cancellation_risk_by_route(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Held-out mean predicted cancellation probability per route beside
+    the observed cancellation rate."""
+    return cancellation_risk.risk_by_route(flights(spark, tables_dir), (1998, TEST_YEAR - 1), TEST_YEAR)

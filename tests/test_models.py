@@ -37,3 +37,16 @@ def test_calibration_bands(spark, scale):
     assert all(r.min_p_cancel <= r.mean_p_cancel <= r.max_p_cancel for r in rows)
     assert [r.risk_band for r in rows] == sorted(r.risk_band for r in rows)
     assert rows[-1].observed_rate > rows[0].observed_rate
+
+
+def test_risk_by_route(spark):
+    folder = tables("sf0.01")
+    rows = models.cancellation_risk_by_route(spark, folder).collect()
+    test = spark.read.parquet(f"{folder}/flights.parquet").where("year = 2008 AND cancelled IN (0, 1)")
+    assert sum(r.n_flights for r in rows) == test.count()
+    assert len({(r.origin, r.dest) for r in rows}) == len(rows)
+    assert all(0 <= r.mean_p_cancel <= 1 and 0 <= r.observed_rate <= 1 for r in rows)
+    big = [r for r in rows if r.n_flights >= 20]
+    if len(big) >= 10:
+        import numpy as np
+        assert np.corrcoef([r.mean_p_cancel for r in big], [r.observed_rate for r in big])[0, 1] > 0
