@@ -15,7 +15,7 @@ PIECE = 1 << 20  # bytes hashed at once; bounds the scratch memory
 SLICE = 4 << 20  # text bytes a task works on at once, single longer texts aside
 
 _random = np.random.Generator(np.random.PCG64(20_011))
-_LETTER = _random.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_LETTERS = _random.integers(1, 2**63, (2, 256), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 2**64)
 _powers: dict[int, np.ndarray] = {}
@@ -97,8 +97,9 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x
 
 
-def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each byte run data[start:end]; equal runs are equal."""
+def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, kind: int = 0) -> np.ndarray:
+    """A 64-bit hash of each byte run data[start:end]; equal runs are equal.
+    The runs must not overlap. Kinds 0 and 1 are independent of each other."""
     out = np.empty(len(starts), np.uint64)
     first = 0
     while first < len(starts):
@@ -106,7 +107,7 @@ def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
         at = int(starts[first])
         piece = data[at:int(ends[last - 1])]
         total = np.zeros(len(piece) + 1, np.uint64)
-        np.cumsum(_LETTER[piece] * _power(_BASE, len(piece))[:len(piece)], out=total[1:])
+        np.cumsum(_LETTERS[kind][piece] * _power(_BASE, len(piece))[:len(piece)], out=total[1:])
         a, b = starts[first:last] - at, ends[first:last] - at
         sums = (total[b] - total[a]) * _power(_BASE_INVERSE, len(piece))[a]
         out[first:last] = mix(sums + (b - a).astype(np.uint64))
