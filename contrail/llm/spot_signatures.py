@@ -21,17 +21,24 @@ COMMON_WORDS = (
     "al como con de del el ella ellos era esta este las lo los más no o para pero por se sin su sus una y").split()
 
 
+def _any_word(words: list[str]) -> str:
+    """A pattern for any of the words that looks at their first letter once."""
+    ends: dict[str, list[str]] = {}
+    for word in dict.fromkeys(words):
+        ends.setdefault(word[0], []).append(word[1:])
+    return "|".join(f"{first}(?:{'|'.join(rest)})" for first, rest in ends.items())
+
+
 def signatures(text: Column) -> Column:
     """The sorted distinct hashes of a text's chains, as 32-bit numbers.
 
     Long runs of content words make several chains. Case and punctuation do
-    not count. A text without chains, such as an empty or a null one, has the
-    hash of its letters and digits alone."""
-    plain = F.concat(F.lit(" "), F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+", " "), F.lit(" "))
-    anchored = F.regexp_replace(plain, f"(?<= )(?:{'|'.join(dict.fromkeys(COMMON_WORDS))})(?= )", "|")
-    chains = F.regexp_extract_all(anchored, F.lit(rf"([^ |]+(?: [^ |]+){{0,{CHAIN - 1}}})"), F.lit(1))
-    hashed = F.transform(F.when(F.size(chains) > 0, chains).otherwise(F.array(plain)), lambda chain: F.hash(chain))
-    return F.array_sort(F.array_distinct(hashed))
+    not count. A text without content words, such as an empty or a null one,
+    has one chain, which tells only how many common words it has."""
+    plain = F.concat(F.lit(" "), F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]++", " "), F.lit(" "))
+    anchored = F.regexp_replace(plain, f" (?:{_any_word(COMMON_WORDS)})(?= )", " |")
+    chains = F.regexp_extract_all(anchored, F.lit(rf"[^ |]++(?: [^ |]++){{0,{CHAIN - 1}}}+|^[ |]++$"), F.lit(0))
+    return F.array_sort(F.array_distinct(F.transform(chains, lambda chain: F.hash(chain))))
 
 
 def fingerprint(signature: Column) -> Column:
