@@ -165,7 +165,7 @@ def drop_repeated_lines(docs: DataFrame, least_chars: int = LEAST_CHARS, least_d
     its text without repeated lines, and the numbers of lines before and
     dropped. Null and empty texts are one empty line and come out empty."""
     keep = repeated_lines(docs, least_chars, least_docs)
-    rows = docs.select(F.struct("*").alias("doc"), F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).join(keep, "doc_id", "left")
+    rows = docs.select(F.struct("*").alias("doc"), F.col("doc_id").cast("long").alias("doc_id")).join(keep, "doc_id", "left").select("doc", "keep", F.col("doc.text").cast("string").alias("text"))
     kind = rows.schema["doc"].dataType.simpleString()
 
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -182,7 +182,7 @@ def drop_repeated_passages(docs: DataFrame, width: int = WIDTH) -> DataFrame:
     the numbers of words before and removed. Null texts count as empty. Rows
     that repeat a doc_id count as the same document."""
     spans_of = repeated_passages(docs, width).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    rows = docs.select(F.struct("*").alias("doc"), F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).join(spans_of, "doc_id", "left")
+    rows = docs.select(F.struct("*").alias("doc"), F.col("doc_id").cast("long").alias("doc_id")).join(spans_of, "doc_id", "left").select("doc", "spans", F.col("doc.text").cast("string").alias("text"))
 
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(parts, "text"):
