@@ -25,7 +25,7 @@ from contrail.llm.text import slices
 
 #: How byte-level vocabularies cut text before merging.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-KEPT_WORDS = 250_000  # encoded words a task remembers; beyond it starts anew
+KEPT_WORDS = 150_000  # encoded words a task remembers; beyond it starts anew
 NEVER = 1 << 60
 
 

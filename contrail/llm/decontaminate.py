@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contrail.llm.text import LOWER, WORD_BYTES, slices, spans, text_bytes, window_hashes, word_hashes
+from contrail.llm.text import LOWER, WORD_BYTES, distinct, slices, spans, text_bytes, window_hashes, word_hashes
 
 WINDOW = 10
 BLOCK = 16 << 20  # bytes of benchmark text looked up at once
@@ -71,7 +71,7 @@ class Items:
             at = np.flatnonzero(seen[hashes >> np.uint64(44)])
             near = np.minimum(np.searchsorted(grams, hashes[at]), len(grams) - 1)
             found.append(at[grams[near] == hashes[at]])
-        at = np.unique(np.concatenate(found)) if found else np.zeros(0, np.int64)
+        at = distinct(np.concatenate(found)) if found else np.zeros(0, np.int64)
         if not len(at):
             return at, self.least[:0]
         columns = at[:, None] + np.arange(self.window)[None]

@@ -23,6 +23,7 @@ SIZE = 4  # bytes
 BITS = 17
 SAMPLE = 20_000  # labelled documents to learn from at most
 STEPS = 6
+PIECE = 1 << 20  # text bytes whose likelihoods are held at once
 UNKNOWN = "und"
 
 
@@ -85,7 +86,7 @@ def fit(docs: DataFrame, limit: int = SAMPLE) -> LanguageModel:
     """Learn n-gram likelihoods from at most `limit` documents with a `lang`,
     chosen by a hash of doc_id."""
     sample = docs.where("lang IS NOT NULL").select("doc_id", "lang").orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
-    rows = docs.select("doc_id", F.col("text").cast("string").alias("text")).join(sample.dropDuplicates(["doc_id"]), "doc_id").select("lang", "text")
+    rows = docs.where("lang IS NOT NULL").select("doc_id", "lang", F.col("text").cast("string").alias("text")).join(F.broadcast(sample.dropDuplicates(["doc_id"]).select("doc_id")), "doc_id").select("lang", "text")
 
     def count(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[str, np.ndarray] = {}
@@ -101,7 +102,7 @@ def fit(docs: DataFrame, limit: int = SAMPLE) -> LanguageModel:
             yield pa.record_batch([pa.array([*counts]), pa.array([pa.compress(x.astype(np.int64).tobytes(), codec="zstd", asbytes=True) for x in counts.values()], pa.binary())], ["lang", "counts"])
 
     totals: dict[str, np.ndarray] = {}
-    for row in rows.repartition(16).mapInArrow(count, "lang string, counts binary").toLocalIterator():
+    for row in rows.repartition(16).mapInArrow(count, "lang string, counts binary").collect():  # one row for each language and part
         totals[row.lang] = totals.get(row.lang, 0) + np.frombuffer(pa.decompress(bytes(row.counts), decompressed_size=8 << BITS, codec="zstd", asbytes=True), np.int64)
     names = sorted(totals)
     if not names:
@@ -118,7 +119,7 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(rows, "text"):
+        for batch in slices(rows, "text", PIECE):
             names = shared.value.languages
             share = shared.value.proportions(batch.column("text"))
             data, offsets = text_bytes(batch.column("text"))

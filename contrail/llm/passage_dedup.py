@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from contrail.llm.text import NOT_SPACE, mix, slices, spans, text_bytes, window_hashes, window_minima, word_hashes
 
 WIDTH = 50
+PACKED = 4 << 20  # text bytes whose pieces are compressed together
 GROUP = 5  # words whose hash can be a minimiser
 BUCKET = 1_000_000  # windows sorted in one bucket, on average
 HOT = 10_000  # a minimiser in more pieces than this, and in over a millionth of all, has its windows sent one by one
@@ -129,7 +130,7 @@ def repeated_passages(docs: DataFrame, width: int = WIDTH) -> DataFrame:
         return np.zeros(len(minimiser), bool) if not len(known) else known[np.minimum(np.searchsorted(known, minimiser), len(known) - 1)] == minimiser
 
     def pack(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(parts, "text"):
+        for batch in slices(parts, "text", PACKED):
             found, ids = Pieces(batch.column("text"), width), batch.column("doc_id").to_numpy()
             usual = np.flatnonzero(~is_hot(found.minimiser))
             bucket = (mix(found.minimiser[usual]) % np.uint64(buckets)).astype(np.int64)

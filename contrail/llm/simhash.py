@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.llm.components import components
-from contrail.llm.text import LOWER, NOT_SPACE, slices, spans, text_bytes
+from contrail.llm.text import LOWER, NOT_SPACE, distinct, slices, spans, text_bytes
 
 SHINGLE = 3
 DISTANCE = 3
@@ -88,7 +88,7 @@ def _block_keys(fingerprint: str, distance: int) -> Column:
 def _spanning_links(values: np.ndarray, distance: int) -> Iterator[tuple[int, int]]:
     """Links within `distance` bits that connect all that such links connect:
     fewer than there are values, however many pairs are close."""
-    rest = np.unique(values)
+    rest = distinct(values)
     while len(rest):
         reached, rest = [rest[0]], rest[1:]
         while reached and len(rest):

@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 
 PIECE = 1 << 20  # bytes hashed at once; bounds the scratch memory
-SLICE = 4 << 20  # text bytes a task works on at once, single longer texts aside
+SLICE = 1 << 20  # text bytes a task works on at once, single longer texts aside
 
 _random = np.random.Generator(np.random.PCG64(20_011))
 _LETTERS = _random.integers(1, 2**63, (2, 256), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -38,15 +38,15 @@ LOWER = np.arange(256, dtype=np.uint8)
 LOWER[0x41:0x5B] += 32
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about SLICE text bytes each."""
+def slices(batches: Iterator[pa.RecordBatch], column: str, size: int = SLICE) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about `size` text bytes each."""
     for batch in batches:
         if not batch.num_rows:
             continue
         _, offsets = text_bytes(batch.column(column))
         start = 0
         while start < batch.num_rows:
-            stop = int(np.searchsorted(offsets, offsets[start] + SLICE, "right")) - 1
+            stop = int(np.searchsorted(offsets, offsets[start] + size, "right")) - 1
             stop = min(max(stop, start + 1), batch.num_rows)
             yield batch.slice(start, stop - start)
             start = stop
@@ -87,6 +87,12 @@ def _power(base: int, n: int) -> np.ndarray:
     return table
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The distinct values in order; sorting is much faster here than hashing."""
+    values = np.sort(values)
+    return values[np.concatenate([[True], values[1:] != values[:-1]])] if len(values) else values
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """A bijection of 64-bit numbers that spreads every bit over all others."""
     x = x ^ (x >> np.uint64(33))

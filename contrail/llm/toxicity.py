@@ -18,12 +18,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.llm.grams import FOLDED, gram_codes
-from contrail.llm.text import slices, text_bytes
+from contrail.llm.text import distinct, slices, text_bytes
 
 SIZES = (4, 6, 8)  # bytes
 BITS = 20
 FEATURES = 4_096  # the most telling n-grams that the classifier weighs
 REGULARIZATION = 0.0003
+PIECE = 1 << 20  # text bytes whose n-grams are held at once
 SAMPLE = 20_000  # labelled documents to learn from at most
 THRESHOLD = 0.3
 
@@ -39,8 +40,8 @@ def _features(column: pa.Array, of: np.ndarray) -> tuple[np.ndarray, np.ndarray]
         at = np.flatnonzero(feature >= 0)
         text = np.searchsorted(offsets, at, "right") - 1
         inside = at + size <= offsets[text + 1] + 1  # may take in one byte after the end, as a space
-        found.append(text[inside] * (1 << 32) + feature[at[inside]])
-    pairs = np.unique(np.concatenate(found))
+        found.append(distinct(text[inside] * (1 << 32) + feature[at[inside]]))
+    pairs = distinct(np.concatenate(found))
     return pairs >> 32, pairs & 0xFFFFFFFF
 
 
@@ -59,18 +60,18 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, limit: int = SAMPLE) ->
     """(text, toxic double): at most `limit` labelled documents, chosen by a
     hash of doc_id, so in no order that the data has."""
     chosen = labels.where("toxic IS NOT NULL AND doc_id IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
-    return docs.select("doc_id", F.col("text").cast("string").alias("text")).join(chosen, "doc_id").select("text", F.col("toxic").cast("double").alias("toxic"))
+    return docs.select("doc_id", F.col("text").cast("string").alias("text")).join(F.broadcast(chosen), "doc_id").select("text", F.col("toxic").cast("double").alias("toxic"))
 
 
 def fit(docs: DataFrame, labels: DataFrame, limit: int = SAMPLE) -> ToxicityModel:
     """Learn from the documents that `labels` (doc_id, toxic 0 or 1) covers.
     Without labels of both kinds every score is the share of toxic ones."""
     sample = labelled_sample(docs, labels, limit).repartition(16).checkpoint()
-    everything = np.arange(1 << BITS, dtype=np.int64)
+    everything = np.arange(1 << BITS, dtype=np.int32)
 
     def count(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts, n = np.zeros((2, 1 << BITS), np.int32), [0, 0]
-        for batch in slices(rows, "text"):
+        for batch in slices(rows, "text", PIECE):
             toxic = batch.column("toxic").to_numpy() > 0
             text, code = _features(batch.column("text"), everything)
             for kind in (0, 1):
@@ -80,25 +81,25 @@ def fit(docs: DataFrame, labels: DataFrame, limit: int = SAMPLE) -> ToxicityMode
             yield pa.record_batch([pa.array([n[0]]), pa.array([n[1]]), pa.array([pa.compress(counts.tobytes(), codec="zstd", asbytes=True)], pa.binary())], ["clean", "toxic", "counts"])
 
     counts, n = np.zeros((2, 1 << BITS), np.int64), np.zeros(2)
-    for row in sample.mapInArrow(count, "clean long, toxic long, counts binary").toLocalIterator():  # one row for each of the 16 parts
+    for row in sample.mapInArrow(count, "clean long, toxic long, counts binary").collect():  # one row for each of the 16 parts
         counts += np.frombuffer(pa.decompress(bytes(row.counts), decompressed_size=8 << BITS, codec="zstd", asbytes=True), np.int32).reshape(2, -1)
         n += row.clean, row.toxic
     if not n.all():
         share = (n[1] + 1e-3) / (n.sum() + 2e-3)
-        return ToxicityModel(np.full(1 << BITS, -1), np.zeros(1), float(np.log(share / (1 - share))))
+        return ToxicityModel(np.full(1 << BITS, -1, np.int32), np.zeros(1), float(np.log(share / (1 - share))))
 
     rate = (counts + 1) / (n[:, None] + 2)
     ratio = np.log(rate[1] / rate[0])
     telling = np.abs(rate[1] - rate[0]) / np.sqrt(rate.mean(0) * (1 - rate.mean(0)) + 1e-9)
     chosen = np.sort(np.argsort(-telling, kind="stable")[:FEATURES])
-    feature = np.full(1 << BITS, -1)
+    feature = np.full(1 << BITS, -1, np.int32)
     feature[chosen] = np.arange(len(chosen))
     scale = ratio[chosen]
 
     vector = F.udf(lambda found: SparseVector(len(scale), found, scale[found]), VectorUDT())
 
     def features(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(rows, "text"):
+        for batch in slices(rows, "text", PIECE):
             text, found = _features(batch.column("text"), feature)
             bounds = np.searchsorted(text, np.arange(batch.num_rows + 1)).astype(np.int32)
             yield pa.record_batch([batch.column("toxic"), pa.ListArray.from_arrays(pa.array(bounds), pa.array(found.astype(np.int32)))], ["label", "features"])
@@ -114,7 +115,7 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(rows, "text"):
+        for batch in slices(rows, "text", PIECE):
             yield pa.record_batch([batch.column("doc_id"), pa.array(shared.value.scores(batch.column("text")))], ["doc_id", "toxicity"])
 
     rows = docs.select("doc_id", F.col("text").cast("string").alias("text"))
@@ -126,7 +127,7 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def clean(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(rows, "text"):
+        for batch in slices(rows, "text", PIECE):
             yield batch.filter(pa.array(shared.value.scores(batch.column("text")) < threshold))
 
     return docs.mapInArrow(clean, docs.schema)
