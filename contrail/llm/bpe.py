@@ -85,8 +85,6 @@ class BytePairCodec:
             known = not any(
                 (rank := self.merged.get((x, y), NEVER)) < x_until and rank <= y_until and rank < NEVER
                 for x, x_until in self._edge(a, 1) for y, y_until in self._edge(b, 0))
-            if len(self.neighbours) > 4 * KEPT_WORDS:
-                self.neighbours.clear()
             self.neighbours[a, b] = known
         return known
 
@@ -131,10 +129,15 @@ class BytePairCodec:
         """Token ids of each text, as little-endian unsigned 32-bit numbers."""
         cut = [self._words(text) for text in texts]
         if len(self.words) > KEPT_WORDS:
-            self.words = {s: self.packed[i] for s, i in self.special.items()}
+            self.forget()
         self.encode_words(set().union(*cut).difference(self.words))
         return [b"".join(map(self.words.__getitem__, words)) for words in cut]
 
+    def forget(self) -> None:
+        """Give up what encoding has remembered."""
+        self.words = {s: self.packed[i] for s, i in self.special.items()}
+        self.neighbours.clear()
+
     def decode(self, tokens: bytes) -> str:
         """The text of packed token ids; bytes that are no UTF-8 become U+FFFD."""
         return b"".join(map(self.texts.__getitem__, np.frombuffer(tokens, "<u4").tolist())).decode("utf-8", "replace")
@@ -158,6 +161,7 @@ def encode(docs: DataFrame, vocabulary: str, text: str = "text", key: str = "doc
         for batch in slices(rows, "text"):
             packed = codec(vocabulary).encode_batch([t or "" for t in batch.column("text").to_pylist()])
             yield pa.record_batch([batch.column("key"), pa.array([len(x) // 4 for x in packed], pa.int64()), pa.array(packed, pa.binary())], ["key", "n_tokens", "token_ids"])
+        codec(vocabulary).forget()  # Spark keeps the process for further tasks
 
     rows = docs.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text"))
     kind = rows.schema["key"].dataType.simpleString()

@@ -50,6 +50,7 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, size: int = SLICE) ->
             stop = min(max(stop, start + 1), batch.num_rows)
             yield batch.slice(start, stop - start)
             start = stop
+    pa.default_memory_pool().release_unused()  # Spark keeps the process for further tasks
 
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
