@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from contrail.functions.columns import flight_date, is_known_tail
 from contrail.operators.history import latest_versions
-from contrail.operators.sequences import sequence_in_groups
 
 LEG_ORDER = ["crs_dep_time", "carrier", "flight_num", "origin"]
 
@@ -20,17 +19,13 @@ def flown_legs(flights: DataFrame) -> DataFrame:
             .withColumn("flight_date", flight_date()))
 
 
-def delay_propagation(legs: DataFrame, partitions: int | None = None) -> DataFrame:
+def delay_propagation(legs: DataFrame) -> DataFrame:
     """For every leg after an aircraft's first of the day, the previous
-    leg's arrival delay beside this leg's departure delay. Legs are numbered
-    by a range-partitioned sequence pass, so even a tail number with an
-    outsized share of legs is spread over many tasks."""
-    cols = legs.select("tail_num", "flight_date", *LEG_ORDER, "dep_delay", "arr_delay")
-    seq = sequence_in_groups(cols, ["tail_num", "flight_date"], LEG_ORDER, ["arr_delay"], "leg_no",
-                             partitions)
-    return (seq.where(F.col("leg_no") >= 2)
-            .select("tail_num", "flight_date", F.col("leg_no").cast("int"), "carrier", "flight_num",
-                    "origin", "prev_arr_delay", "dep_delay"))
+    leg's arrival delay beside this leg's departure delay."""
+    day = Window.partitionBy("tail_num", "flight_date").orderBy(*LEG_ORDER)
+    return (legs.withColumns({"leg_no": F.row_number().over(day), "prev_arr_delay": F.lag("arr_delay").over(day)})
+            .where("leg_no >= 2")
+            .select("tail_num", "flight_date", "leg_no", "carrier", "flight_num", "origin", "prev_arr_delay", "dep_delay"))
 
 
 def daily_rotations(legs: DataFrame) -> DataFrame:

@@ -7,22 +7,6 @@ from pyspark.sql import functions as F
 
 from contrail.sources.tables import AIRPORT_COLUMNS
 
-# Largest row count a side may have to be shipped to every executor.
-BROADCAST_ROW_LIMIT = 1_000_000
-
-
-def has_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has no more than ``max_rows`` rows. Reads at most
-    ``max_rows + 1`` rows, so the check stays cheap on a large input."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast only when its row count is proven small;
-    otherwise leave it to a shuffle join (with adaptive skew handling)."""
-    return F.broadcast(df) if has_at_most(df, max_rows) else df
-
-
 def join_airports(keyed: DataFrame, airports: DataFrame, key: str = "dest",
                   keyed_is_bounded: bool = False) -> DataFrame:
     """Inner equi-join of ``keyed[key]`` to ``airports.iata``, exact text.

@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from contrail.operators.joins import broadcast_if_small
 from contrail.session import checkpoint_root
 
 DAMPING = 0.85
@@ -83,8 +82,8 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = DAMPING,
         held = new
         ranks, dangling = new.select("node", "is_sink", "rank"), stats["dangling"] or 0.0
         if stats["delta"] < tol:
-            break
-    return ranks.select("node", "rank")
+            return ranks.select("node", "rank")
+    raise RuntimeError(f"ranks still change by {stats['delta']} after {max_steps} steps")
 
 
 def fewest_legs(edges: DataFrame, max_steps: int | None = None) -> DataFrame:
@@ -94,7 +93,7 @@ def fewest_legs(edges: DataFrame, max_steps: int | None = None) -> DataFrame:
     keeps the pairs not reached before."""
     spark = edges.sparkSession
     checkpoint_root(spark)
-    links = broadcast_if_small(edges.select("src", "dst").distinct().checkpoint())
+    links = edges.select("src", "dst").distinct().checkpoint()
     frontier = links.select(F.col("src").alias("origin"), F.col("dst").alias("dest"))
     reached = frontier.withColumn("legs", F.lit(1)).checkpoint()
     frontier = reached.select("origin", "dest")

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from contrail.operators.joins import broadcast_if_small
 
 
 def city_lookup(airports: DataFrame) -> DataFrame:
@@ -29,7 +28,7 @@ def resolve_requests(requests: DataFrame, airports: DataFrame) -> DataFrame:
     letters taken as a code, otherwise a city naming a single airport).
     ``valid`` is true when all four resolved. Works on batch and streaming
     requests alike; the lookup side is the airport list."""
-    lookup = broadcast_if_small(city_lookup(airports))
+    lookup = city_lookup(airports)
     carrier = F.upper(F.trim("carrier"))
     fn = F.trim("flight_num")
     base = requests.select(

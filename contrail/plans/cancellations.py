@@ -45,8 +45,8 @@ def cancellation_bins_history(spark: SparkSession, tables_dir: str, out_dir: str
     """Split the history's cancelled flights into four reason bins, written
     as separate folders, and return the binned rows."""
     out = out_dir or run_folder(spark, "cancellation_bins_history")
-    cancellation_bins(flights(spark, tables_dir), out)
-    return spark.read.parquet(out).select(*BIN_COLUMNS)
+    binned = cancellation_bins(flights(spark, tables_dir), out)
+    return spark.read.schema(binned.schema).parquet(out).select(*BIN_COLUMNS)
 
 
 CANCELLATION_BINS_HISTORY_SQL = f"""

@@ -155,19 +155,19 @@ INGEST_COLUMNS = [n for n, _ in FLIGHT_FIELDS] + ["source_file", "line_no", "lan
 
 
 def ingest_flight_lines(lines: DataFrame, table_dir: str, quarantine_dir: str) -> None:
-    """Validate lines, write good ones as typed rows partitioned by year and
-    month and rejected ones, with their reason, to quarantine.
+    """Validate lines, write good ones as typed rows partitioned by year,
+    month and source file and rejected ones, with their reason, to quarantine.
 
-    Both writes replace only the partitions the input touches (dynamic
-    partition overwrite), so rerunning over the same lines leaves the table
-    unchanged."""
+    Both writes replace only what the same files gave before (dynamic
+    partition overwrite): landing a file again leaves the tables unchanged,
+    and a late file adds to the months that it touches."""
     checked = L.checked_lines(lines)
-    good = clustered(L.good_rows(checked, ["source_file", "line_no", "landed_at"]), "year", "month")
+    good = clustered(L.good_rows(checked, ["source_file", "line_no", "landed_at"]), "year", "month", "source_file")
     (good.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("year", "month").parquet(table_dir))
+     .partitionBy("year", "month", "source_file").parquet(table_dir))
     bad = L.rejected_rows(checked)
     (bad.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("reason").parquet(quarantine_dir))
+     .partitionBy("reason", "source_file").parquet(quarantine_dir))
 
 
 def flight_line_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -175,8 +175,10 @@ def flight_line_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None
     write the typed table partitioned by year and month. Returns the
     typed rows as stored."""
     out = out_dir or run_folder(spark, "flight_line_ingest")
-    ingest_flight_lines(_lines(spark, tables_dir), f"{out}/flights", f"{out}/quarantine")
-    return spark.read.parquet(f"{out}/flights").select(*INGEST_COLUMNS)
+    lines = _lines(spark, tables_dir)
+    ingest_flight_lines(lines, f"{out}/flights", f"{out}/quarantine")
+    schema = L.good_rows(L.checked_lines(lines), ["source_file", "line_no", "landed_at"]).schema
+    return spark.read.schema(schema).parquet(f"{out}/flights").select(*INGEST_COLUMNS)
 
 
 def flight_line_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 # One CSV field with its leading separator: a quoted field ("" escapes a
 # quote) or an unquoted run without commas or quotes.
-_TOKEN = r'(?:^|,)("(?:[^"]|"")*"|[^,"]*)'
+_TOKEN = r'(?:^|,)("[^"]*+(?:""[^"]*+)*+"|[^,"]*)'
 
 AIRPORT_TEXT_FIELDS = ["iata", "airport", "city", "state", "country"]
 N_AIRPORT_FIELDS = 7

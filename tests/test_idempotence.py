@@ -1,7 +1,8 @@
 """Reruns over the same input leave written tables unchanged."""
 
-from contrail.plans import history, line_jobs
+from contrail.plans import cancellations, history, line_jobs
 from contrail.sinks.writers import read_current, write_table_version
+from contrail.sources.airport_lines import parse_airport_lines
 from contrail.sources.tables import FLIGHT_COLUMNS
 from tests.conftest import tables
 
@@ -50,3 +51,26 @@ def test_partitioned_merge_twice_rewrites_only_touched_months(spark, scratch):
 
     whole = merge_parsed_lines(spark.read.parquet(f"{folder}/flights.parquet"), parse_flight_lines(lines))
     assert once == _rows(whole.select(*FLIGHT_COLUMNS))
+
+
+def test_late_files_add_to_the_months_they_touch(spark, scratch):
+    lines = spark.read.parquet(f"{tables('odd')}/flight_lines.parquet")
+    files = sorted(r[0] for r in lines.select("source_file").distinct().collect())
+    halves = [lines.where(lines.source_file.isin(files[i::2])) for i in (0, 1)]
+    for name, landings in (("once", [lines]), ("late", [*halves, halves[0]])):
+        for landed in landings:
+            line_jobs.ingest_flight_lines(landed, f"{scratch}/{name}/flights", f"{scratch}/{name}/quarantine")
+    for part, columns in (("flights", line_jobs.INGEST_COLUMNS), ("quarantine", ["source_file", "line_no", "reason"])):
+        once, late = (_rows(spark.read.parquet(f"{scratch}/{name}/{part}").select(*columns)) for name in ("once", "late"))
+        assert once == late
+
+
+def test_a_history_without_cancellations_gives_empty_bins(spark, scratch):
+    spark.read.parquet(f"{tables('odd')}/flights.parquet").where("false").write.parquet(f"{scratch}/t/flights.parquet")
+    assert cancellations.cancellation_bins_history(spark, f"{scratch}/t", f"{scratch}/bins").count() == 0
+
+
+def test_a_very_long_quoted_airport_name_parses(spark):
+    name = "A, " * 60_000
+    lines = spark.createDataFrame([(f'"XYZ","{name}","City","ST","USA",1.5,2.5',)], "line string")
+    assert parse_airport_lines(lines).first().airport == name

@@ -1,8 +1,7 @@
-"""Output helpers: versioned tables and size-checked broadcasts."""
+"""Output helpers: versioned tables."""
 
 import os
 
-from contrail.operators.joins import broadcast_if_small, has_at_most
 from contrail.sinks.writers import read_current, write_table_version
 
 
@@ -21,12 +20,3 @@ def test_replayed_version_is_rewritten(spark, scratch):
     write_table_version(spark.range(2), root, version=0)
     write_table_version(spark.range(4), root, version=0)
     assert read_current(spark, root).count() == 4
-
-
-def test_broadcast_only_when_small(spark):
-    small, big = spark.range(10), spark.range(1000)
-    assert has_at_most(small, 10) and not has_at_most(big, 10)
-    plan = big.join(broadcast_if_small(small, 10), "id")._jdf.queryExecution().logical().toString()
-    assert "broadcast" in plan.lower()
-    plan = small.join(broadcast_if_small(big, 10), "id")._jdf.queryExecution().logical().toString()
-    assert "broadcast" not in plan.lower()
