@@ -23,7 +23,7 @@ SIZE = 4  # bytes
 BITS = 17
 SAMPLE = 20_000  # labelled documents to learn from at most
 STEPS = 6
-PIECE = 1 << 20  # text bytes whose likelihoods are held at once
+PIECE = 1 << 18  # text bytes whose likelihoods are held at once
 UNKNOWN = "und"
 
 

@@ -11,7 +11,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-PIECE = 1 << 20  # bytes hashed at once; bounds the scratch memory
+PIECE = 1 << 18  # bytes hashed at once; bounds the scratch memory
 SLICE = 1 << 20  # text bytes a task works on at once, single longer texts aside
 
 _random = np.random.Generator(np.random.PCG64(20_011))

@@ -24,7 +24,7 @@ SIZES = (4, 6, 8)  # bytes
 BITS = 20
 FEATURES = 4_096  # the most telling n-grams that the classifier weighs
 REGULARIZATION = 0.0003
-PIECE = 1 << 20  # text bytes whose n-grams are held at once
+PIECE = 1 << 18  # text bytes whose n-grams are held at once
 SAMPLE = 20_000  # labelled documents to learn from at most
 THRESHOLD = 0.3
 
