@@ -112,22 +112,17 @@ def delay_by_hour(flights: DataFrame) -> DataFrame:
                       "n_flights")
 
 
-def _time_units() -> Column:
-    return F.array(
-        F.struct(F.lit("hour").alias("unit"), dep_hour().alias("period")),
-        F.struct(F.lit("day_of_week").alias("unit"), F.col("day_of_week").alias("period")),
-        F.struct(F.lit("day_of_month").alias("unit"), F.col("day_of_month").alias("period")),
-        F.struct(F.lit("month").alias("unit"), F.col("month").alias("period")),
-    )
-
-
 def best_time_to_fly(flights: DataFrame) -> DataFrame:
     """Hours, weekdays, days of month and months ranked by mean arrival
-    delay within their unit. One scan feeds all four groupings."""
-    per = (with_arrival_delay(flights)
-           .select(F.inline(_time_units()), "arr_delay")
-           .groupBy("unit", "period")
-           .agg(F.avg("arr_delay").alias("avg_arr_delay"), F.count("*").alias("n_flights")))
+    delay within their unit. Flights are first summed by all four together,
+    so only those few sums are repeated for each unit."""
+    sums = (with_arrival_delay(flights)
+            .groupBy(dep_hour().alias("hour"), "day_of_week", "day_of_month", "month")
+            .agg(F.sum("arr_delay").alias("total"), F.count("*").alias("n")))
+    units = F.array(*[F.struct(F.lit(unit).alias("unit"), F.col(unit).alias("period"))
+                      for unit in ("hour", "day_of_week", "day_of_month", "month")])
+    per = (sums.select(F.inline(units), "total", "n").groupBy("unit", "period")
+           .agg((F.sum("total") / F.sum("n")).alias("avg_arr_delay"), F.sum("n").alias("n_flights")))
     return competition_rank(per, ["unit"], [F.asc("avg_arr_delay")], "delay_rank")
 
 
@@ -148,21 +143,19 @@ def travel_recommendations(flights: DataFrame, min_flights: int = 30) -> DataFra
     """One pick per aspect: the group with the lowest mean arrival delay
     (or, for ``carrier_cancellation``, the lowest cancelled share) among
     groups with at least ``min_flights`` rows; ties go to the smaller text."""
-    aspects = F.array(
-        F.struct(F.lit("carrier").alias("aspect"), F.col("carrier").alias("choice")),
-        F.struct(F.lit("airport").alias("aspect"), F.col("dest").alias("choice")),
-        F.struct(F.lit("hour").alias("aspect"), dep_hour().cast("string").alias("choice")),
-        F.struct(F.lit("day_of_week").alias("aspect"), F.col("day_of_week").cast("string").alias("choice")),
-        F.struct(F.lit("month").alias("aspect"), F.col("month").cast("string").alias("choice")),
-    )
-    delays = (with_arrival_delay(flights).select(F.inline(aspects), "arr_delay")
-              .groupBy("aspect", "choice")
-              .agg(F.avg("arr_delay").alias("score"), F.count("*").alias("n")))
-    cancels = (flights.groupBy(F.lit("carrier_cancellation").alias("aspect"),
-                               F.col("carrier").alias("choice"))
-               .agg(ratio(count_where(is_cancelled()), F.count("*")).alias("score"),
-                    F.count("*").alias("n")))
-    eligible = delays.unionByName(cancels).where(F.col("n") >= min_flights)
+    sums = (flights.groupBy("carrier", F.col("dest").alias("airport"), dep_hour().alias("hour"), "day_of_week", "month")
+            .agg(F.coalesce(F.sum("arr_delay"), F.lit(0)).alias("delay"), F.count("arr_delay").alias("n_arrived"),
+                 count_where(is_cancelled()).alias("n_cancelled"), F.count("*").alias("n_rows")))
+
+    def aspect(name: str, column: str, total: str, n: str) -> Column:
+        return F.struct(F.lit(name).alias("aspect"), F.col(column).cast("string").alias("choice"),
+                        F.col(total).cast("bigint").alias("total"), F.col(n).alias("n"))
+
+    aspects = [aspect(c, c, "delay", "n_arrived") for c in ("carrier", "airport", "hour", "day_of_week", "month")]
+    aspects.append(aspect("carrier_cancellation", "carrier", "n_cancelled", "n_rows"))
+    eligible = (sums.select(F.inline(F.array(*aspects))).groupBy("aspect", "choice")
+                .agg(ratio(F.sum("total"), F.sum("n")).alias("score"), F.sum("n").alias("n"))
+                .where((F.col("n") > 0) & (F.col("n") >= min_flights)))
     best = eligible.groupBy("aspect").agg(F.min(F.struct("score", "choice")).alias("b"))
     return best.select("aspect", F.col("b.choice").alias("choice"), F.col("b.score").alias("score"))
 

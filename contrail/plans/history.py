@@ -108,7 +108,8 @@ def merge_into_partitioned_history(spark: SparkSession, history_dir: str, lines:
     are staged once (a table cannot be overwritten while it is read), then
     swapped in by one write with dynamic partition overwrite: each touched
     month is replaced as a whole when the job commits and untouched months
-    are never read or written. Merging the same lines again gives the same
+    are never read or written. Readers can see some months replaced before
+    others; :func:`merge_flight_lines` replaces the whole table at once. Merging the same lines again gives the same
     table. ``staging_dir`` must be a new folder for each merge (on storage
     every executor can reach). Returns the merged rows of the touched
     months."""
@@ -124,28 +125,24 @@ def merge_into_partitioned_history(spark: SparkSession, history_dir: str, lines:
     return staged
 
 
-def merge_flight_lines(spark: SparkSession, history_root: str, lines: DataFrame) -> str:
-    """Upsert validated lines into the versioned history table at
-    ``history_root`` and commit the result as its next version in one
-    write. Merging the same lines again yields the same table."""
-    merged = H.merge_parsed_lines(read_current(spark, history_root), parse_flight_lines(lines))
-    return write_table_version(merged, history_root)
+def merge_flight_lines(history: DataFrame, lines: DataFrame, root: str, staging_dir: str) -> DataFrame:
+    """Upsert validated lines into the history and commit the result as the
+    next version of the table at ``root``, in one write: readers see the old
+    table or the new one. ``history`` may be that table's current version.
+    Merging the same lines again gives the same table. ``staging_dir``, a
+    new folder, takes the parsed lines, which the merge reads twice."""
+    updates = materialize(H.newest_line_versions(parse_flight_lines(lines)), staging_dir)
+    merged = H.upsert_by_key(history.select(*FLIGHT_COLUMNS), updates, FLIGHT_KEY)
+    write_table_version(clustered(merged, "year", "month"), root, ["year", "month"])
+    return read_current(history.sparkSession, root, merged.schema).select(*FLIGHT_COLUMNS)
 
 
 def flight_history_merge(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Upsert the landed lines into the loaded history, newest landed
-    version per natural key winning, and return the merged table.
-
-    The history is first stored as a year/month-partitioned table (the
-    layout the merge maintains), then the lines are merged into it with
-    :func:`merge_into_partitioned_history`."""
+    version per natural key winning, and return the merged table."""
     root = out_dir or run_folder(spark, "flight_history_merge")
-    table = f"{root}/flights"
-    (clustered(flights(spark, tables_dir).select(*FLIGHT_COLUMNS), "year", "month")
-     .write.partitionBy("year", "month").parquet(table))
-    merge_into_partitioned_history(spark, table, read_table(spark, tables_dir, "flight_lines"),
-                                   f"{root}/staging")
-    return spark.read.parquet(table).select(*FLIGHT_COLUMNS)
+    return merge_flight_lines(flights(spark, tables_dir), read_table(spark, tables_dir, "flight_lines"),
+                              f"{root}/flights", f"{root}/updates")
 
 
 def airport_release_upsert(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -5,6 +5,10 @@ The classic on-time jobs read every line by position. Here each job first
 projects the positions it needs into flight-shaped columns (``dest``,
 ``arr_delay``, ...) so the same delay operators serve typed tables and raw
 lines alike; each job is one scan and one aggregate.
+
+The classic jobs read the stored tables of ``tables_dir``, or any ``lines``
+(and ``airport_list``) given instead, such as text files read with
+``read_lines`` and ``read_airport_csv``; ``tables_dir`` may then be None.
 """
 
 from __future__ import annotations
@@ -28,8 +32,12 @@ REPORT_COLUMNS = ["delay_rank", "iata", "total_arr_delay", "airport", "city", "s
                   "lat", "lon"]
 
 
-def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "flight_lines")
+def _lines(spark: SparkSession, tables_dir: str | None, lines: DataFrame | None = None) -> DataFrame:
+    return read_table(spark, tables_dir, "flight_lines") if lines is None else lines
+
+
+def _airports(spark: SparkSession, tables_dir: str | None, airport_list: DataFrame | None) -> DataFrame:
+    return airports(spark, tables_dir) if airport_list is None else airport_list
 
 
 def _positions(lines: DataFrame, **named: int) -> DataFrame:
@@ -39,11 +47,12 @@ def _positions(lines: DataFrame, **named: int) -> DataFrame:
     cols = []
     for name, i in named.items():
         cols.append((L.field(i) if name in ("dest", "carrier") else L.number_field(i)).alias(name))
-    return fielded.select(*cols)
+    return L.emit(fielded, cols)
 
 
-def airport_delay_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                         k: int = 25) -> DataFrame:
+def airport_delay_report(spark: SparkSession, tables_dir: str | None, out_dir: str | None = None,
+                         k: int = 25, lines: DataFrame | None = None,
+                         airport_list: DataFrame | None = None) -> DataFrame:
     """The worst-airports job from raw lines: summed arrival delay per
     destination code, the top ``k``, and the top joined to airport details.
 
@@ -51,22 +60,23 @@ def airport_delay_report(spark: SparkSession, tables_dir: str, out_dir: str | No
     ``report/`` as the joined lines ordered by code. The totals are stored
     once and every later step reads the stored copy."""
     out = out_dir or run_folder(spark, "airport_delay_report")
-    rows = _positions(_lines(spark, tables_dir), arr_delay=L.ARR_DELAY, dest=L.DEST)
+    rows = _positions(_lines(spark, tables_dir, lines), arr_delay=L.ARR_DELAY, dest=L.DEST)
     totals = materialize(D.total_arrival_delay(rows, "dest"), f"{out}/totals_table")
     write_report(totals, f"{out}/totals", "dest", "total_arr_delay")
     top = top_k(totals, [F.desc("total_arr_delay"), F.asc("dest")], k, "delay_rank")
     write_report(top, f"{out}/top", "dest", "total_arr_delay", order_by=["delay_rank"], bounded=True)
-    report = join_airports(top, airports(spark, tables_dir), "dest", keyed_is_bounded=True)
+    report = join_airports(top, _airports(spark, tables_dir, airport_list), "dest", keyed_is_bounded=True)
     report = report.select(*REPORT_COLUMNS)
     write_lines(report_text(ordered(report, ["iata", "delay_rank"], bounded=True)), f"{out}/report")
     return report
 
 
-def carrier_delay_summary(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def carrier_delay_summary(spark: SparkSession, tables_dir: str | None, out_dir: str | None = None,
+                          lines: DataFrame | None = None) -> DataFrame:
     """The carrier summary job from raw lines; writes
     ``carrier<TAB>arrMin arrMax depMin depMax mean count`` ordered by carrier."""
     out = out_dir or run_folder(spark, "carrier_delay_summary")
-    rows = _positions(_lines(spark, tables_dir), carrier=L.CARRIER, arr_delay=L.ARR_DELAY,
+    rows = _positions(_lines(spark, tables_dir, lines), carrier=L.CARRIER, arr_delay=L.ARR_DELAY,
                       dep_delay=L.DEP_DELAY)
     summary = materialize(D.carrier_summary(rows), f"{out}/summary_table")
     write_report(summary, f"{out}/summary", "carrier", "min_arr_delay", "max_arr_delay",
@@ -75,10 +85,10 @@ def carrier_delay_summary(spark: SparkSession, tables_dir: str, out_dir: str | N
     return summary
 
 
-def _calendar_files(spark: SparkSession, tables_dir: str, out_dir: str | None, key: str,
-                    position: int, n: int, job: str) -> DataFrame:
+def _calendar_files(spark: SparkSession, tables_dir: str | None, out_dir: str | None, key: str,
+                    position: int, n: int, job: str, lines: DataFrame | None) -> DataFrame:
     out = out_dir or run_folder(spark, job)
-    rows = _positions(_lines(spark, tables_dir), arr_delay=L.ARR_DELAY, **{key: position})
+    rows = _positions(_lines(spark, tables_dir, lines), arr_delay=L.ARR_DELAY, **{key: position})
     totals = D.total_arrival_delay(rows.where(F.col(key).isNotNull()), key)
     stored = materialize(totals.select(F.pmod(F.col(key), F.lit(n)).alias("bucket"), key,
                                        "total_arr_delay"), f"{out}/totals_table")
@@ -86,22 +96,25 @@ def _calendar_files(spark: SparkSession, tables_dir: str, out_dir: str | None, k
     return stored
 
 
-def monthly_delay_files(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def monthly_delay_files(spark: SparkSession, tables_dir: str | None, out_dir: str | None = None,
+                        lines: DataFrame | None = None) -> DataFrame:
     """Summed arrival delay per month from raw lines, each month written to
     output file ``month mod 12``."""
-    return _calendar_files(spark, tables_dir, out_dir, "month", L.MONTH, 12, "monthly_delay_files")
+    return _calendar_files(spark, tables_dir, out_dir, "month", L.MONTH, 12, "monthly_delay_files", lines)
 
 
-def day_of_month_delay_files(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def day_of_month_delay_files(spark: SparkSession, tables_dir: str | None, out_dir: str | None = None,
+                             lines: DataFrame | None = None) -> DataFrame:
     """Summed arrival delay per day of month, written to file ``day mod 31``."""
     return _calendar_files(spark, tables_dir, out_dir, "day_of_month", L.DAY_OF_MONTH, 31,
-                           "day_of_month_delay_files")
+                           "day_of_month_delay_files", lines)
 
 
-def day_of_week_delay_files(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def day_of_week_delay_files(spark: SparkSession, tables_dir: str | None, out_dir: str | None = None,
+                            lines: DataFrame | None = None) -> DataFrame:
     """Summed arrival delay per weekday, written to file ``weekday mod 7``."""
     return _calendar_files(spark, tables_dir, out_dir, "day_of_week", L.DAY_OF_WEEK, 7,
-                           "day_of_week_delay_files")
+                           "day_of_week_delay_files", lines)
 
 
 def bin_cancelled_lines(lines: DataFrame) -> DataFrame:
@@ -109,25 +122,27 @@ def bin_cancelled_lines(lines: DataFrame) -> DataFrame:
     an integer equal to 0; field 22 (untrimmed, either case) A-D gives the
     reason, and any other code leaves the line in no bin."""
     fielded = L.with_fields(L.drop_headers(lines))
-    flag = parse_int(L.field(L.CANCELLED))
-    code = F.upper(L.field(L.CANCELLATION_CODE))
+    keep = [c for c in ("source_file", "line_no") if c in lines.columns]
+    parsed = L.emit(fielded, [parse_int(L.field(L.CANCELLED)).alias("flag"),
+                              F.upper(L.field(L.CANCELLATION_CODE)).alias("code"), *keep, "line"])
+    code = F.col("code")
     reason = None
     for letter, name in CANCELLATION_REASONS.items():
         reason = F.when(code == letter, name) if reason is None else reason.when(code == letter, name)
-    keep = [c for c in ("source_file", "line_no") if c in lines.columns]
-    return (fielded.where(~flag.eqNullSafe(F.lit(0)))
+    return (parsed.where(~F.col("flag").eqNullSafe(F.lit(0)))
             .select(reason.alias("reason"), *keep, "line")
             .where(F.col("reason").isNotNull()))
 
 
-def cancellation_reason_bins(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def cancellation_reason_bins(spark: SparkSession, tables_dir: str | None, out_dir: str | None = None,
+                             lines: DataFrame | None = None) -> DataFrame:
     """Route cancelled raw lines, unchanged, into one folder per reason
     (``bin=Carrier-cancellation`` and so on) and write the number of lines
     per bin. The binned lines are stored once with their provenance (a
     map-only write); the text bins and counts read that small stored copy
     instead of the landed lines."""
     out = out_dir or run_folder(spark, "cancellation_reason_bins")
-    binned = materialize(bin_cancelled_lines(_lines(spark, tables_dir)), f"{out}/binned_table")
+    binned = materialize(bin_cancelled_lines(_lines(spark, tables_dir, lines)), f"{out}/binned_table")
     (binned.select(F.col("line").alias("value"), F.concat("reason", F.lit("-cancellation")).alias("bin"))
      .write.mode("errorifexists").partitionBy("bin").text(f"{out}/bins"))
     counts = binned.groupBy(F.concat("reason", F.lit("-cancellation")).alias("bin")).agg(
@@ -136,16 +151,19 @@ def cancellation_reason_bins(spark: SparkSession, tables_dir: str, out_dir: str
     return binned
 
 
-def saved_totals_airport_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                                k: int = 25) -> DataFrame:
+def saved_totals_airport_report(spark: SparkSession, tables_dir: str | None, out_dir: str | None = None,
+                                k: int = 25, totals: DataFrame | None = None,
+                                airport_list: DataFrame | None = None) -> DataFrame:
     """Re-rank saved ``code<TAB>total`` entries, keep ``k`` and join airport
-    details. Writes ``top/`` and ``report/`` text."""
+    details. Writes ``top/`` and ``report/`` text. ``totals`` takes saved
+    entries from elsewhere, as ``read_saved_totals`` returns them."""
     out = out_dir or run_folder(spark, "saved_totals_airport_report")
-    entries = parse_saved_totals(read_table(spark, tables_dir, "report_lines"))
-    entries = entries.select("source_file", F.col("code").alias("dest"), F.col("total").alias("total_arr_delay"))
-    top = top_k(entries, [F.desc("total_arr_delay"), F.asc("dest"), F.asc("source_file")], k, "delay_rank")
+    entries = parse_saved_totals(read_table(spark, tables_dir, "report_lines")) if totals is None else totals
+    origin = [c for c in ("source_file",) if c in entries.columns]
+    entries = entries.select(*origin, F.col("code").alias("dest"), F.col("total").alias("total_arr_delay"))
+    top = top_k(entries, [F.desc("total_arr_delay"), F.asc("dest"), *map(F.asc, origin)], k, "delay_rank")
     write_report(top, f"{out}/top", "dest", "total_arr_delay", order_by=["delay_rank"], bounded=True)
-    report = join_airports(top, airports(spark, tables_dir), "dest", keyed_is_bounded=True)
+    report = join_airports(top, _airports(spark, tables_dir, airport_list), "dest", keyed_is_bounded=True)
     report = report.select(*REPORT_COLUMNS)
     write_lines(report_text(ordered(report, ["iata", "delay_rank"], bounded=True)), f"{out}/report")
     return report

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from contrail.plans.models import train_cancellation_risk
 from contrail.session import run_folder
@@ -26,8 +27,8 @@ def request_dedup_stream(spark: SparkSession, tables_dir: str, out_dir: str | No
     """Pass each cancellation-status request on exactly once."""
     out = out_dir or run_folder(spark, "request_dedup_stream")
     source = stream_table(spark, tables_dir, "risk_requests", max_files_per_trigger)
-    J.append_to_files(J.dedup_requests(source), f"{out}/requests", f"{out}/checkpoint")
-    return spark.read.parquet(f"{out}/requests")
+    J.keep_requests(source, f"{out}/requests", f"{out}/checkpoint")
+    return J.read_batches(spark, f"{out}/requests", source.schema).select(*source.columns)
 
 
 def request_volume_windows(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
@@ -35,9 +36,9 @@ def request_volume_windows(spark: SparkSession, tables_dir: str, out_dir: str |
     """Hourly counts of on-time and late requests."""
     out = out_dir or run_folder(spark, "request_volume_windows")
     source = stream_table(spark, tables_dir, "risk_requests", max_files_per_trigger)
-    J.upsert_changes(J.request_volume(source), f"{out}/windows", f"{out}/checkpoint")
-    return J.read_latest(spark, f"{out}/windows", ["window_start"]).select(
-        "window_start", "n_requests", "n_late")
+    J.keep_requests(source, f"{out}/requests", f"{out}/checkpoint", f"{out}/windows")
+    counts = J.read_batches(spark, f"{out}/windows", "window_start timestamp, n_requests long, n_late long")
+    return counts.groupBy("window_start").agg(F.sum("n_requests").alias("n_requests"), F.sum("n_late").alias("n_late"))
 
 
 def streaming_delay_by_destination(spark: SparkSession, tables_dir: str, out_dir: str | None = None,

@@ -11,6 +11,7 @@ import time
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def _text(c: Column) -> Column:
@@ -124,10 +125,12 @@ def write_table_version(df: DataFrame, root: str, partition_by: list[str] | None
     return path
 
 
-def read_current(spark: SparkSession, root: str) -> DataFrame:
+def read_current(spark: SparkSession, root: str, schema: StructType | None = None) -> DataFrame:
     """The latest committed version of a table written by
-    :func:`write_table_version`."""
+    :func:`write_table_version`. A partitioned table without rows has no
+    files to take the ``schema`` from, so it must be given."""
     known = _versions(spark, root)
     if not known:
         raise FileNotFoundError(f"no committed version under {root}")
-    return spark.read.parquet(f"{root.rstrip('/')}/version={known[-1]}")
+    reader = spark.read.schema(schema) if schema else spark.read
+    return reader.parquet(f"{root.rstrip('/')}/version={known[-1]}")

@@ -107,6 +107,13 @@ def checked_lines(lines: DataFrame) -> DataFrame:
     return typed.select(*keep, reason.alias("reject_reason"))
 
 
+def emit(fielded: DataFrame, cols: list) -> DataFrame:
+    """The columns ``cols`` of split lines, emitted by a generator: filters on
+    them stay behind it, where below a plain projection they would split and
+    parse each line again."""
+    return fielded.select(F.inline(F.array(F.struct(*cols))))
+
+
 def emit_if(checked: DataFrame, keep, cols: list) -> DataFrame:
     """Rows of ``cols`` for the checked lines where ``keep`` holds.
 

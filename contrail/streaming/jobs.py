@@ -10,9 +10,10 @@ rewrites its own snapshot instead of adding a second one.
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from contrail.models.cancellation_risk import score_requests
 from contrail.operators.cancellations import counts_by_reason
@@ -21,33 +22,44 @@ from contrail.operators.requests import resolve_requests
 from contrail.sinks.writers import write_table_version
 from contrail.sources.flight_lines import checked_lines, good_rows, rejected_rows
 
-# How far behind the newest request time a request may arrive and still be
-# recognised as a redelivery.
-DEDUP_RETENTION = "1 hour"
-
 # A request arriving this long after it was made is late.
 LATE_AFTER_SECONDS = 2 * 3600
 
 
-def dedup_requests(requests: DataFrame, retention: str = DEDUP_RETENTION) -> DataFrame:
-    """Pass each request_id on once. Seen ids are kept only until the event
-    time watermark passes them, which bounds the state."""
-    return (requests.withWatermark("received_at", retention)
-            .dropDuplicatesWithinWatermark(["request_id"]))
-
-
-def request_volume(requests: DataFrame, emit_after: str = "2 hours") -> DataFrame:
-    """Distinct on-time and late requests per UTC hour of request time.
-
-    Requests are de-duplicated by id, then counted per hourly window of
-    ``requested_at``. Window counts are emitted as they change; once event
-    time has passed a window's end by ``emit_after`` its state is dropped
-    and the emitted row is final. A request arriving after that is dropped
-    by the watermark."""
+def read_batches(spark: SparkSession, root: str, schema: StructType | str) -> DataFrame:
+    """The rows stored in ``batch=<id>`` folders, with their ``batch``."""
+    return spark.read.schema(schema).parquet(root)
+
+
+def store_new_requests(batch: DataFrame, batch_id: int, root: str) -> DataFrame:
+    """Store the requests of a batch that no earlier batch had, once each,
+    and return them.
+
+    Repeats of a request are identical, so they were received on the same
+    UTC day and only the stored requests of the batch's days are read. A
+    replayed batch rewrites its own folder and does not compare itself with
+    it. So the stored requests are the same however the stream was cut into
+    batches, in whatever order its files landed."""
+    spark = batch.sparkSession
+    day = F.coalesce(F.floor(F.unix_seconds("received_at") / 86_400), F.lit(0)).cast("int")
+    new = batch.dropDuplicates(["request_id"]).withColumn("day", day)
+    schema = new.schema
+    if batch_id:
+        days = new.select("day").distinct()
+        seen = (read_batches(spark, root, schema).where(F.col("batch") < batch_id)
+                .join(F.broadcast(days), "day", "left_semi")
+                .select(F.col("day").alias("_day"), F.col("request_id").alias("_id")))
+        new = new.join(seen, (F.col("day") == F.col("_day")) & F.col("request_id").eqNullSafe(F.col("_id")),
+                       "left_anti")
+    path = f"{root}/batch={batch_id}"
+    new.write.mode("overwrite").partitionBy("day").parquet(path)
+    return spark.read.schema(schema).parquet(path).select(*batch.columns)
+
+
+def request_volume(requests: DataFrame) -> DataFrame:
+    """On-time and late requests per UTC hour of request time."""
     late = (F.unix_micros("received_at") - F.unix_micros("requested_at")) > LATE_AFTER_SECONDS * 1_000_000
-    once = (requests.withWatermark("requested_at", emit_after)
-            .dropDuplicatesWithinWatermark(["request_id"]))
-    return (once.withColumn("late", late)
+    return (requests.withColumn("late", late)
             .groupBy(F.window("requested_at", "1 hour"))
             .agg(F.count_if(~F.col("late")).cast("bigint").alias("n_requests"),
                  F.count_if(F.col("late")).cast("bigint").alias("n_late"))
@@ -71,16 +83,17 @@ def score_request_stream(requests: DataFrame, airports: DataFrame, model: Pipeli
     return score_requests(model, resolve_requests(requests, airports), ["request_id", "received_at"])
 
 
-def upsert_changes(stream: DataFrame, out_root: str, checkpoint_dir: str,
-                   available_now: bool = True) -> StreamingQuery:
-    """Write the rows a running aggregate changed in each batch to
-    ``batch=<id>`` folders. A replayed batch rewrites its own folder;
-    :func:`read_latest` gives each key's newest row."""
+def keep_requests(stream: DataFrame, requests_root: str, checkpoint_dir: str, volume_root: str | None = None,
+                  available_now: bool = True) -> StreamingQuery:
+    """Store each request of a stream once. With ``volume_root``, each batch
+    also adds the hourly counts of its new requests there; the sums over all
+    batches are the counts of the whole stream."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_root}/batch={batch_id}")
+        new = store_new_requests(batch, batch_id, requests_root)
+        if volume_root:
+            request_volume(new).write.mode("overwrite").parquet(f"{volume_root}/batch={batch_id}")
 
-    w = (stream.writeStream.outputMode("update").foreachBatch(write)
-         .option("checkpointLocation", checkpoint_dir))
+    w = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_dir)
     if available_now:
         w = w.trigger(availableNow=True)
     q = w.start()
@@ -89,16 +102,6 @@ def upsert_changes(stream: DataFrame, out_root: str, checkpoint_dir: str,
     return q
 
 
-def read_latest(spark, out_root: str, key: list[str]) -> DataFrame:
-    """Each key's row from the newest batch that changed it."""
-    from pyspark.sql import Window
-
-    changes = spark.read.parquet(out_root)
-    w = Window.partitionBy(*key).orderBy(F.desc("batch"))
-    return (changes.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
-            .drop("_rn", "batch"))
-
-
 def _finish(query: StreamingQuery) -> None:
     query.awaitTermination()
     if query.exception():

@@ -1,7 +1,7 @@
 """Reruns over the same input leave written tables unchanged."""
 
 from contrail.plans import cancellations, history, line_jobs
-from contrail.sinks.writers import read_current, write_table_version
+from contrail.sinks.writers import read_current
 from contrail.sources.airport_lines import parse_airport_lines
 from contrail.sources.tables import FLIGHT_COLUMNS
 from tests.conftest import tables
@@ -24,14 +24,20 @@ def test_ingest_rerun_leaves_table_unchanged(spark, scratch):
 
 def test_merging_same_lines_twice_gives_same_table(spark, scratch):
     folder = tables("odd")
-    root = scratch + "/history"
-    write_table_version(spark.read.parquet(f"{folder}/flights.parquet").select(*FLIGHT_COLUMNS), root)
+    once = _rows(history.flight_history_merge(spark, folder, scratch))
+    root = scratch + "/flights"
     lines = spark.read.parquet(f"{folder}/flight_lines.parquet")
-    history.merge_flight_lines(spark, root, lines)
-    once = _rows(read_current(spark, root))
-    history.merge_flight_lines(spark, root, lines)
-    assert _rows(read_current(spark, root)) == once
-    assert once == _rows(history.flight_history_merge(spark, folder, scratch + "/direct"))
+    again = history.merge_flight_lines(read_current(spark, root), lines, root, scratch + "/again")
+    assert _rows(again) == once
+    assert _rows(read_current(spark, root).select(*FLIGHT_COLUMNS)) == once
+
+
+def test_merging_nothing_into_an_empty_history(spark, scratch):
+    for name in ("flights", "flight_lines"):
+        spark.read.parquet(f"{tables('odd')}/{name}.parquet").where("false").write.parquet(f"{scratch}/t/{name}.parquet")
+    assert history.flight_history_merge(spark, scratch + "/t", scratch + "/out").count() == 0
+    assert line_jobs.flight_line_ingest(spark, scratch + "/t", scratch + "/in").count() == 0
+    assert line_jobs.cancellation_reason_bins(spark, scratch + "/t", scratch + "/bins").count() == 0
 
 
 def test_partitioned_merge_twice_rewrites_only_touched_months(spark, scratch):

@@ -61,3 +61,18 @@ def test_projection_reaches_the_scan(flights):
     plan = _plan(project_delays(flights, "dest"))
     assert "ReadSchema: struct<arr_delay:int,dest:string>" in plan or \
         "ReadSchema: struct<dest:string,arr_delay:int>" in plan
+
+
+def test_raw_lines_are_split_once(spark):
+    from contrail.plans import line_jobs as J
+    from contrail.sources import flight_lines as L
+
+    lines = spark.read.parquet(f"{tables('sf0.01')}/flight_lines.parquet")
+    rows = J._positions(lines, carrier=L.CARRIER, arr_delay=L.ARR_DELAY, dep_delay=L.DEP_DELAY, dest=L.DEST)
+    for df in (D.total_arrival_delay(rows, "dest"), D.carrier_summary(rows), J.bin_cancelled_lines(lines)):
+        assert _plan(df).count("split(") == 1
+
+
+def test_history_reports_scan_the_flights_once(flights):
+    for build in (D.best_time_to_fly, D.travel_recommendations):
+        assert _plan(build(flights)).count("FileScan") == 1

@@ -52,6 +52,35 @@ def test_dedup_stream_restart(spark, landing, scratch):
     assert _rows(got) == _rows(batch)
 
 
+def test_requests_do_not_depend_on_batches_or_order(spark, scratch):
+    """Files in stored order, so out of time order, one per batch and over a
+    restart, give what a single batch gives."""
+    src = pd.read_parquet(f"{tables('odd')}/risk_requests.parquet")
+    _land(src, f"{scratch}/one/risk_requests.parquet", [len(src)])
+    half = len(src) // 2
+    for job in (streams.request_dedup_stream, streams.request_volume_windows):
+        landing, out = f"{scratch}/{job.__name__}", f"{scratch}/{job.__name__}-out"
+        once = job(spark, f"{scratch}/one", f"{out}/one")
+        _land(src.iloc[:half], f"{landing}/risk_requests.parquet", _split(half, 3))
+        job(spark, landing, f"{out}/many", max_files_per_trigger=1)
+        _land(src.iloc[half:], f"{landing}/risk_requests.parquet", _split(len(src) - half, 3))
+        assert _rows(job(spark, landing, f"{out}/many", max_files_per_trigger=1)) == _rows(once)
+
+
+def test_late_requests_count_in_their_own_window(spark, scratch):
+    """Made-up requests: the last file brings one that is a day late, and a repeat."""
+    t = lambda text: pd.Timestamp(text, tz="UTC")
+    rows = [("a", t("2020-01-02 10:10"), t("2020-01-02 10:11")), ("b", t("2020-01-02 10:20"), t("2020-01-02 10:21")),
+            ("c", t("2020-01-02 15:00"), t("2020-01-02 15:00")), ("d", t("2020-01-01 09:00"), t("2020-01-02 15:01")),
+            ("a", t("2020-01-02 10:10"), t("2020-01-02 10:11"))]
+    src = pd.DataFrame(rows, columns=["request_id", "requested_at", "received_at"]).astype(
+        {c: "datetime64[us, UTC]" for c in ("requested_at", "received_at")})
+    _land(src, f"{scratch}/t/risk_requests.parquet", [1] * len(src))
+    got = streams.request_volume_windows(spark, f"{scratch}/t", f"{scratch}/out", max_files_per_trigger=1)
+    hours = {(r.h, r.n_requests, r.n_late) for r in got.selectExpr("date_format(window_start, 'dd HH') h", "*").collect()}
+    assert hours == {("02 10", 2, 0), ("02 15", 1, 0), ("01 09", 0, 1)}
+
+
 def test_running_totals_restart(spark, landing, scratch):
     src = pd.read_parquet(f"{tables('odd')}/flights.parquet")
     out = os.path.join(scratch, "out")
