@@ -3,16 +3,22 @@
 Menus, captions and lists hold few articles and prepositions, running text is
 full of them. So a text is described by its spot signatures: short chains of
 content words that follow such common words. The fingerprint is their set, and
-the likeness of two texts is the Jaccard similarity of their sets. Everything
-here is built from Spark's own functions.
+the likeness of two texts is the Jaccard similarity of their sets. Texts that are alike have sets of similar length and share one of
+their rarest chains, so only such sets are compared when all are searched.
+Everything here is built from Spark's own functions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 CHAIN = 3  # content words in a chain at most
+SIMILARITY = 0.8
+BUCKET = 10_000  # sets with a rare chain in common that a task compares with as many others
+ROUNDING = 1e-9
 #: The commonest words of English, French, German and Spanish.
 COMMON_WORDS = (
     "a an and are as at be but by for from has have he her his in is it its not of on or she that the their they this to was were which will with you "
@@ -62,3 +68,57 @@ def compare(rows: DataFrame) -> DataFrame:
     return signed.select(
         "doc_id", "n_chars", "edited_sha256", fingerprint(F.col("text")).alias("fingerprint"), fingerprint(F.col("edited_text")).alias("edited_fingerprint"),
         likeness(F.col("text"), F.col("edited_text")).alias("near_edited"), likeness(F.col("text"), F.col("next_text")).alias("near_next"))
+
+
+def classes(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
+    """(key, class_id): documents with equal signature sets share the least key
+    of them. Rows without a key are left out; null texts count as empty."""
+    signed = docs.where(F.col(key).isNotNull()).select(key, signatures(F.col(text)).alias("signature"))
+    named = signed.groupBy("signature").agg(F.min(key).alias("class_id"))
+    return signed.join(named, "signature").select(key, "class_id")
+
+
+def _rare_chains(sets: DataFrame, threshold: float) -> DataFrame:
+    """The rarest chains of each set, as many as it takes for sets that are
+    alike to share one, with their rank. Chains of a single set are left out."""
+    chains = sets.select("set", "size", F.explode("signature").alias("chain"))
+    counts = chains.groupBy("chain").agg(F.count("*").alias("n"))
+    rank = F.row_number().over(Window.partitionBy("set").orderBy("n", "chain"))
+    needed = F.col("size") - F.ceil(F.col("size") * threshold - ROUNDING) + 1
+    return chains.join(counts, "chain").withColumn("rank", rank).where((F.col("rank") <= needed) & (F.col("n") > 1)).drop("n")
+
+
+def similar_classes(docs: DataFrame, threshold: float = SIMILARITY, text: str = "text", key: str = "doc_id") -> DataFrame:
+    """(a, b, likeness): all pairs of classes, named as `classes` names them,
+    whose signature sets have a Jaccard similarity of `threshold` (below 1) or
+    more. Each pair comes once, a < b.
+
+    Sets are partitioned by length so that those alike are in the same range or
+    in the next one. Within a range they meet at rare chains; lengths and ranks
+    rule out most pairs before sets are compared. A crowded chain is compared
+    in parts. Rows that repeat a key with other texts are classes of their own,
+    which are not paired with each other. Needs a checkpoint folder that all
+    executors share."""
+    signed = docs.where(F.col(key).isNotNull()).select(F.col(key).alias("id"), signatures(F.col(text)).alias("signature"))
+    name = F.struct("id", F.xxhash64("signature").alias("version"))
+    sets = signed.groupBy("signature").agg(F.min("id").alias("id")).select(name.alias("set"), "signature", F.size("signature").alias("size")).checkpoint()
+    rare = _rare_chains(sets, threshold).checkpoint()
+
+    parts = rare.groupBy("chain").agg(F.ceil(F.count("*") / BUCKET).cast("int").alias("parts")).where("parts > 1")
+    rare = rare.join(parts, "chain", "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
+    part, every = F.pmod(F.xxhash64("set"), "parts").cast("int"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+    length = F.floor(F.log("size") / (-math.log(threshold) * (1 + ROUNDING)))
+    short = (rare.select("chain", F.col("set").alias("a"), F.col("size").alias("a_size"), F.col("rank").alias("a_rank"), part.alias("a_part"), every.alias("b_part"), length.alias("length"))
+             .withColumn("length", F.explode(F.array("length", F.col("length") + 1))))
+    long = rare.select("chain", F.col("set").alias("b"), F.col("size").alias("b_size"), F.col("rank").alias("b_rank"), part.alias("b_part"), every.alias("a_part"), length.alias("length"))
+    ordered = (F.col("a_size") < F.col("b_size")) | ((F.col("a_size") == F.col("b_size")) & (F.col("a") < F.col("b")))
+    most = 1 + F.least(F.col("a_size") - F.col("a_rank"), F.col("b_size") - F.col("b_rank"))  # chains in common from here on
+    least = (F.col("a_size") + F.col("b_size")) * (threshold / (1 + threshold)) - ROUNDING
+    pairs = (short.join(long, ["chain", "length", "a_part", "b_part"])
+             .where(ordered & (F.col("a_size") >= F.col("b_size") * threshold - ROUNDING) & (most >= least))
+             .select("a", "b").distinct())
+
+    one, other = (sets.select(F.col("set").alias(x), F.col("signature").alias(f"{x}_signature")) for x in "ab")
+    near = pairs.join(one, "a").join(other, "b").select(
+        F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b"), likeness(F.col("a_signature"), F.col("b_signature")).alias("likeness"))
+    return near.where((F.col("likeness") >= threshold - ROUNDING) & (F.col("a") < F.col("b"))).groupBy("a", "b").agg(F.max("likeness").alias("likeness"))
