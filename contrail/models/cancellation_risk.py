@@ -11,12 +11,14 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.feature import Bucketizer, FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from contrail.session import checkpoint_root
+
 FEATURES = ["f_carrier", "f_flight", "f_origin", "f_dest", "f_carrier_flight", "f_route"]
 HASH_WIDTH = 1 << 18
 
@@ -77,10 +79,12 @@ def evaluate(flights: DataFrame, train_years: tuple[int, int], test_year: int) -
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="rawPrediction", labelCol="label",
                                               metricName="areaUnderROC", numBins=0)
     auc = evaluator.evaluate(model.transform(test))
+    n = flights.where(F.col("cancelled").isin(0, 1)).agg(
+        F.count_if(F.col("year").between(*train_years)), F.count_if(F.col("year") == test_year)).first()
     spark: SparkSession = flights.sparkSession
     schema = T.StructType([T.StructField("n_train", T.LongType()), T.StructField("n_test", T.LongType()),
                            T.StructField("auc", T.DoubleType())])
-    return spark.createDataFrame([(train.count(), test.count(), float(auc))], schema)
+    return spark.createDataFrame([(n[0], n[1], float(auc))], schema)
 
 
 def calibration(flights: DataFrame, train_years: tuple[int, int], test_year: int,
@@ -90,13 +94,13 @@ def calibration(flights: DataFrame, train_years: tuple[int, int], test_year: int
     rate in ``n_bins`` risk bands of roughly equal size.
 
     Band edges are approximate quantiles of the scores (``n_bins - 1``
-    numbers come back to the driver); the rows are bucketed and aggregated
-    in one distributed pass."""
-    from pyspark.ml.feature import Bucketizer
-
+    numbers come back to the driver); the rows are scored once, stored as
+    two numbers each, bucketed and aggregated in one distributed pass."""
+    checkpoint_root(flights.sparkSession)
     rows = training_rows(flights)
     model = risk_pipeline().fit(rows.where(F.col("year").between(*train_years)))
-    scored = cancel_probability(model, rows.where(F.col("year") == test_year)).select("p_cancel", "label")
+    scored = (cancel_probability(model, rows.where(F.col("year") == test_year)).select("p_cancel", "label")
+              .checkpoint())
     edges = scored.approxQuantile("p_cancel", [i / n_bins for i in range(1, n_bins)], 1e-4)
     splits = [-float("inf"), *sorted(set(edges)), float("inf")]
     banded = Bucketizer(splits=splits, inputCol="p_cancel", outputCol="band").transform(scored)

@@ -38,14 +38,18 @@ def corrections(flights: DataFrame) -> DataFrame:
     """Natural keys whose rows carry more than one distinct content, with
     the first and last loaded versions compared.
 
-    Rows first collapse to one row per distinct version (nulls compare
-    equal in grouping), keeping the version's earliest and latest load;
-    the second aggregate counts versions per key and picks the first and
-    last by comparing structs led by the load time."""
+    Only keys with several rows can have several versions, so the others go
+    first; the row count, the distinct versions and the result all use one
+    shuffle by key. Rows collapse to one row per distinct version (nulls
+    compare equal in grouping), keeping the version's earliest and latest
+    load; the second aggregate counts versions per key and picks the first
+    and last by comparing structs led by the load time."""
     first_key = F.struct((-F.unix_micros("loaded_at")).alias("t"), F.col("source_file").alias("f"))
     last_key = F.struct(F.unix_micros("loaded_at").alias("t"), F.col("source_file").alias("f"))
     payload = [F.col("loaded_at"), F.col("arr_delay"), F.col("cancelled")]
-    versions = flights.groupBy(*CONTENT_COLUMNS).agg(
+    n_rows = F.count("*").over(Window.partitionBy(*FLIGHT_KEY))
+    repeated = flights.withColumn("_n", n_rows).where(F.col("_n") > 1)
+    versions = repeated.groupBy(*CONTENT_COLUMNS).agg(
         F.max(F.struct(first_key.alias("k"), *payload)).alias("first"),
         F.max(F.struct(last_key.alias("k"), *payload)).alias("last"))
     per_key = versions.groupBy(*FLIGHT_KEY).agg(

@@ -25,18 +25,22 @@ PAGERANK_MAX_STEPS = 500
 CHECKPOINT_EVERY = 5
 
 
-def flown_edges(flights: DataFrame) -> DataFrame:
-    """Weighted directed edges: rows flown (cancelled = 0) from origin to a
-    different destination, counted with repeats."""
-    return (flights.where((F.col("cancelled") == 0) & (F.col("origin") != F.col("dest")))
-            .groupBy(F.col("origin").alias("src"), F.col("dest").alias("dst"))
-            .agg(F.count("*").alias("w")))
+def route_counts(flights: DataFrame) -> DataFrame:
+    """Each ordered pair of codes in the history with its flown rows
+    (cancelled = 0), counted with repeats; 0 where none was flown."""
+    return (flights.groupBy(F.col("origin").alias("src"), F.col("dest").alias("dst"))
+            .agg(F.count_if(F.col("cancelled") == 0).alias("w")))
 
 
-def airport_nodes(flights: DataFrame) -> DataFrame:
+def flown_edges(routes: DataFrame) -> DataFrame:
+    """Weighted directed edges: routes flown to a different destination."""
+    return routes.where((F.col("w") > 0) & (F.col("src") != F.col("dst")))
+
+
+def airport_nodes(routes: DataFrame) -> DataFrame:
     """Every code seen as an origin or a destination."""
-    return (flights.select(F.inline(F.array(F.struct(F.col("origin").alias("node")),
-                                            F.struct(F.col("dest").alias("node")))))
+    return (routes.select(F.inline(F.array(F.struct(F.col("src").alias("node")),
+                                           F.struct(F.col("dst").alias("node")))))
             .distinct())
 
 
@@ -90,7 +94,7 @@ def fewest_legs(edges: DataFrame, max_steps: int | None = None) -> DataFrame:
     """Breadth-first search from every node at once: ``(origin, dest,
     legs)`` for every ordered pair of different nodes where dest is
     reachable. Each step extends the newly reached pairs by one edge and
-    keeps the pairs not reached before."""
+    stores only the pairs not reached before."""
     spark = edges.sparkSession
     checkpoint_root(spark)
     links = edges.select("src", "dst").distinct().checkpoint()
@@ -103,9 +107,10 @@ def fewest_legs(edges: DataFrame, max_steps: int | None = None) -> DataFrame:
         step = (frontier.join(links, frontier["dest"] == links["src"])
                 .select(frontier["origin"], links["dst"].alias("dest"))
                 .where(F.col("origin") != F.col("dest")).distinct())
-        new = step.join(reached.select("origin", "dest"), ["origin", "dest"], "left_anti").checkpoint()
+        new = (step.join(reached.select("origin", "dest"), ["origin", "dest"], "left_anti")
+               .withColumn("legs", F.lit(legs)).checkpoint())
         if new.isEmpty():
             break
-        reached = reached.unionByName(new.withColumn("legs", F.lit(legs))).checkpoint()
-        frontier = new
+        reached = reached.unionByName(new)
+        frontier = new.select("origin", "dest")
     return reached.select("origin", "dest", F.col("legs").cast("int"))

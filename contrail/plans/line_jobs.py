@@ -13,6 +13,7 @@ The classic jobs read the stored tables of ``tables_dir``, or any ``lines``
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -178,14 +179,16 @@ def ingest_flight_lines(lines: DataFrame, table_dir: str, quarantine_dir: str) -
 
     Both writes replace only what the same files gave before (dynamic
     partition overwrite): landing a file again leaves the tables unchanged,
-    and a late file adds to the months that it touches."""
-    checked = L.checked_lines(lines)
+    and a late file adds to the months that it touches. Lines are parsed once:
+    the checked rows stay on the executors' disks until both are written."""
+    checked = L.checked_lines(lines).drop("fields").persist(StorageLevel.DISK_ONLY)
     good = clustered(L.good_rows(checked, ["source_file", "line_no", "landed_at"]), "year", "month", "source_file")
     (good.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("year", "month", "source_file").parquet(table_dir))
     bad = L.rejected_rows(checked)
     (bad.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("reason", "source_file").parquet(quarantine_dir))
+    checked.unpersist()
 
 
 def flight_line_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

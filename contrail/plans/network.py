@@ -7,19 +7,21 @@ from pyspark.sql import functions as F
 
 from contrail.operators import aircraft as A
 from contrail.operators import network as N
+from contrail.session import checkpoint_root
 from contrail.sources.tables import FLIGHT_KEY, flights
 
 
 def airport_network_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Airports ranked by weighted PageRank over the routes flown."""
-    f = flights(spark, tables_dir)
-    ranks = N.pagerank(N.airport_nodes(f), N.flown_edges(f))
+    checkpoint_root(spark)
+    routes = N.route_counts(flights(spark, tables_dir)).checkpoint()
+    ranks = N.pagerank(N.airport_nodes(routes), N.flown_edges(routes))
     return ranks.select(F.col("node").alias("airport"), "rank")
 
 
 def fewest_stops_between_airports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fewest flight legs between every connected ordered pair of airports."""
-    return N.fewest_legs(N.flown_edges(flights(spark, tables_dir)))
+    return N.fewest_legs(N.flown_edges(N.route_counts(flights(spark, tables_dir))))
 
 
 def tail_delay_propagation(spark: SparkSession, tables_dir: str) -> DataFrame:
