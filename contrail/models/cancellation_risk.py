@@ -44,8 +44,9 @@ def training_rows(flights: DataFrame) -> DataFrame:
         "label", F.col("cancelled").cast("double"))
 
 
-def risk_pipeline(reg: float = 0.001, max_iter: int = 100) -> Pipeline:
-    hasher = FeatureHasher(inputCols=FEATURES, outputCol="features", numFeatures=HASH_WIDTH)
+def risk_pipeline(reg: float = 0.001, max_iter: int = 100, more: tuple[str, ...] = ()) -> Pipeline:
+    """``more`` names further text columns to learn from."""
+    hasher = FeatureHasher(inputCols=[*FEATURES, *more], outputCol="features", numFeatures=HASH_WIDTH)
     lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg,
                             elasticNetParam=0.0, maxIter=max_iter, standardization=False)
     return Pipeline(stages=[hasher, lr])
@@ -120,3 +121,15 @@ def risk_by_route(flights: DataFrame, train_years: tuple[int, int], test_year: i
     return (scored.groupBy(F.col("f_origin").alias("origin"), F.col("f_dest").alias("dest"))
             .agg(F.count("*").alias("n_flights"), F.avg("p_cancel").alias("mean_p_cancel"),
                  F.avg("label").alias("observed_rate")))
+
+
+def risk_by_route_month(flights: DataFrame, train_years: tuple[int, int], test_year: int) -> DataFrame:
+    """The route risk map by calendar month, which the model learns from too:
+    per route (codes as stored) and month of ``test_year``, the flights, the
+    cancelled ones, their share and the mean predicted probability."""
+    rows = training_rows(flights).withColumn("f_month", F.col("month").cast("string"))
+    model = risk_pipeline(more=("f_month",)).fit(rows.where(F.col("year").between(*train_years)))
+    scored = cancel_probability(model, rows.where(F.col("year") == test_year))
+    return scored.groupBy("origin", "dest", "month").agg(
+        F.count("*").alias("n_flights"), F.sum("cancelled").cast("bigint").alias("n_cancelled"),
+        F.avg("cancelled").alias("observed_rate"), F.avg("p_cancel").alias("predicted_rate"))

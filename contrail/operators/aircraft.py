@@ -38,3 +38,33 @@ def daily_rotations(legs: DataFrame) -> DataFrame:
         F.min_by("origin", order).alias("first_origin"),
         F.max_by("dest", order).alias("last_dest"),
         F.sum("arr_delay").cast("bigint").alias("total_arr_delay"))
+
+
+def _day_minute(hhmm: str) -> F.Column:
+    return (F.floor(F.col(hhmm) / 100) * 60 + F.col(hhmm) % 100) % 1440
+
+
+def missed_connections(flights: DataFrame, shortest: int = 30, longest: int = 180) -> DataFrame:
+    """Per airport and carrier, the planned connections of ``shortest`` to
+    ``longest`` minutes between two of its flights, and those that delays cut
+    below ``shortest``. Back to where the first flight came from is no
+    connection.
+
+    Flights meet by airport, carrier and a time slot as long as the longest
+    connection, so only those of about the same hours are compared."""
+    leave, land = _day_minute("crs_dep_time"), _day_minute("crs_arr_time")
+    day = F.unix_date(flight_date()) * 1440
+    current = latest_versions(flights)
+    first = current.where("arr_delay IS NOT NULL").select(
+        "carrier", F.col("dest").alias("airport"), F.col("origin").alias("came_from"), F.col("flight_num").alias("first_num"), "arr_delay",
+        (day + land + F.when(land < leave, 1440).otherwise(0)).alias("lands"))
+    first = first.withColumn("slot", F.explode(F.sequence(F.floor((F.col("lands") + shortest) / longest), F.floor((F.col("lands") + longest) / longest))))
+    second = current.where("dep_delay IS NOT NULL").select(
+        "carrier", F.col("origin").alias("airport"), F.col("dest").alias("goes_to"), F.col("flight_num").alias("second_num"), "dep_delay",
+        (day + leave).alias("leaves"), F.floor((day + leave) / longest).alias("slot"))
+    gap = F.col("leaves") - F.col("lands")
+    pairs = first.join(second, ["airport", "carrier", "slot"]).where(
+        gap.between(shortest, longest) & ~F.col("came_from").eqNullSafe(F.col("goes_to")) & (F.col("first_num") != F.col("second_num")))
+    return (pairs.groupBy("airport", "carrier")
+            .agg(F.count("*").alias("n_connections"), F.count_if(gap + F.col("dep_delay") - F.col("arr_delay") < shortest).alias("n_missed"))
+            .withColumn("missed_rate", F.col("n_missed") / F.col("n_connections")))

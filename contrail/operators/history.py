@@ -142,3 +142,30 @@ def upsert_airports(current: DataFrame, released: DataFrame) -> DataFrame:
             .join(rel.select("iata").distinct(), "iata", "left_anti")
             .select(*AIRPORT_COLUMNS, F.lit("previous").alias("source")))
     return rel.unionByName(prev)
+
+
+def landing_classes(parsed: DataFrame, flights: DataFrame) -> DataFrame:
+    """(source_file, outcome) for each parsed line: ``superseded`` by another
+    line of its flight, or else ``new``, ``changed`` or ``unchanged`` against the
+    flight's current version in the history."""
+    order = Window.partitionBy(*FLIGHT_KEY).orderBy(F.desc("landed_at"), F.desc("source_file"), F.desc("line_no"))
+    lines = parsed.withColumn("_place", F.row_number().over(order)).alias("line")
+    current = latest_versions(flights).select(*CONTENT_COLUMNS, F.lit(True).alias("_known")).alias("now")
+    same = F.lit(True)
+    for c in CONTENT_COLUMNS:
+        same = same & F.col(f"line.{c}").eqNullSafe(F.col(f"now.{c}"))
+    on = F.lit(True)
+    for c in FLIGHT_KEY:
+        on = on & (F.col(f"line.{c}") == F.col(f"now.{c}"))
+    outcome = (F.when(F.col("_place") > 1, "superseded").when(F.col("_known").isNull(), "new")
+               .when(same, "unchanged").otherwise("changed"))
+    return lines.join(current, on, "left").select("line.source_file", outcome.alias("outcome"))
+
+
+def delay_totals(flights: DataFrame) -> DataFrame:
+    """Monthly rows, arrivals, arrival delay and cancellations per carrier and
+    destination; a null cancelled flag counts as cancelled."""
+    return flights.groupBy("year", "month", "carrier", "dest").agg(
+        F.count("*").alias("n_rows"), F.count("arr_delay").alias("n_arrived"),
+        F.sum("arr_delay").cast("bigint").alias("total_arr_delay"),
+        count_where(~F.col("cancelled").eqNullSafe(F.lit(0))).alias("n_cancelled"))

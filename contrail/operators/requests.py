@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from contrail.functions.columns import flight_date
 
 
 def city_lookup(airports: DataFrame) -> DataFrame:
@@ -48,3 +49,22 @@ def resolve_requests(requests: DataFrame, airports: DataFrame) -> DataFrame:
     valid = (F.col("carrier").isNotNull() & F.col("flight_num").isNotNull()
              & F.col("origin_code").isNotNull() & F.col("dest_code").isNotNull())
     return out.withColumn("valid", valid)
+
+
+def flight_records(resolved: DataFrame, flights: DataFrame) -> DataFrame:
+    """Per resolved request, the record of its flight as it was known when it
+    was asked: only rows loaded by then count, each flight in its latest version
+    among them. Requests without flights have counts of 0 and nulls."""
+    asked = resolved.where("valid").select("request_id", "requested_at", "carrier", "flight_num", "origin_code", "dest_code")
+    known = flights.select("carrier", "flight_num", F.col("origin").alias("origin_code"), flight_date().alias("flight_date"),
+                           F.struct("loaded_at", "source_file", "dest", "cancelled", "arr_delay").alias("version"))
+    flown = (asked.join(known, ["carrier", "flight_num", "origin_code"]).where("version.loaded_at <= requested_at")
+             .groupBy("request_id", "dest_code", "flight_date").agg(F.max("version").alias("version"))
+             .where("version.dest = dest_code")
+             .select("request_id", "flight_date", "version.arr_delay", (~F.col("version.cancelled").eqNullSafe(0)).alias("was_cancelled")))
+    records = flown.groupBy("request_id").agg(
+        F.count("*").alias("n_flights"), F.count_if("was_cancelled").alias("n_cancelled"), F.avg("arr_delay").alias("avg_arr_delay"),
+        F.max("flight_date").alias("last_flight_date"), F.max_by("was_cancelled", "flight_date").alias("last_cancelled"))
+    return resolved.select("request_id").join(records, "request_id", "left").select(
+        "request_id", F.coalesce("n_flights", F.lit(0)).alias("n_flights"), F.coalesce("n_cancelled", F.lit(0)).alias("n_cancelled"),
+        (F.col("n_cancelled") / F.col("n_flights")).alias("cancel_rate"), "avg_arr_delay", "last_flight_date", "last_cancelled")

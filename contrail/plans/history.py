@@ -10,7 +10,7 @@ from contrail.operators import history as H
 from contrail.session import run_folder
 from contrail.sinks.writers import clustered, materialize, read_current, write_table_version
 from contrail.sources.airport_lines import parse_airport_lines
-from contrail.sources.flight_lines import parse_flight_lines
+from contrail.sources.flight_lines import data_lines, parse_flight_lines
 from contrail.sources.tables import AIRPORT_COLUMNS, FLIGHT_COLUMNS, FLIGHT_KEY, airports, flights, read_table
 
 _KEY = ", ".join(FLIGHT_KEY)
@@ -170,3 +170,74 @@ SELECT {', '.join(fields)}, source_file, landed_at AS loaded_at FROM n
 
 
 FLIGHT_HISTORY_MERGE_SQL = _merge_sql()
+
+
+def landing_impact_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landed file, how many of its data lines a merge would reject, pass
+    over for another line of the same flight, add, change or find unchanged."""
+    lines = read_table(spark, tables_dir, "flight_lines")
+    seen = lines.select("source_file", F.lit(None).cast("string").alias("outcome")).distinct()
+    data = data_lines(lines).select("source_file", F.lit("line").alias("outcome"))
+    rows = seen.unionByName(data).unionByName(H.landing_classes(parse_flight_lines(lines), flights(spark, tables_dir)))
+    n = {c: F.count_if(F.col("outcome") == c) for c in ("line", "superseded", "new", "changed", "unchanged")}
+    counts = rows.groupBy("source_file").agg(*[n[c].alias(f"n_{c}") for c in n])
+    rejected = F.col("n_line") - F.col("n_superseded") - F.col("n_new") - F.col("n_changed") - F.col("n_unchanged")
+    return counts.select("source_file", F.col("n_line").alias("n_lines"), rejected.alias("n_rejected"),
+                         "n_superseded", "n_new", "n_changed", "n_unchanged")
+
+
+def _impact_sql() -> str:
+    from contrail.plans.line_jobs import _sql_checked_lines
+
+    keys = " AND ".join(f"c.{k} = f.{k}" for k in FLIGHT_KEY)
+    same = " AND ".join(f"c.{k} IS NOT DISTINCT FROM f.{k}" for k in H.CONTENT_COLUMNS)
+    return _sql_checked_lines() + f""",
+f AS ({LATEST_FLIGHT_VERSIONS_SQL}),
+r AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY reason IS NULL, {_KEY}
+      ORDER BY landed_at DESC, source_file DESC, line_no DESC) AS place FROM c),
+o AS (SELECT c.source_file, CASE WHEN reason IS NOT NULL THEN 'rejected' WHEN place > 1 THEN 'superseded'
+             WHEN f.year IS NULL THEN 'new' WHEN {same} THEN 'unchanged' ELSE 'changed' END AS outcome
+      FROM r AS c LEFT JOIN f ON {keys})
+SELECT s.source_file, COUNT(outcome) AS n_lines, COUNT(*) FILTER (WHERE outcome = 'rejected') AS n_rejected,
+       COUNT(*) FILTER (WHERE outcome = 'superseded') AS n_superseded, COUNT(*) FILTER (WHERE outcome = 'new') AS n_new,
+       COUNT(*) FILTER (WHERE outcome = 'changed') AS n_changed, COUNT(*) FILTER (WHERE outcome = 'unchanged') AS n_unchanged
+FROM (SELECT DISTINCT source_file FROM flight_lines) s LEFT JOIN o ON o.source_file IS NOT DISTINCT FROM s.source_file GROUP BY 1
+"""
+
+
+LANDING_IMPACT_REPORT_SQL = _impact_sql()
+
+
+def store_delay_totals(flights: DataFrame, totals_dir: str) -> None:
+    """Write monthly delay totals, one partition a month. Months that
+    ``flights`` holds replace the stored ones, others stay as they are."""
+    (clustered(H.delay_totals(flights), "year", "month").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("year", "month").parquet(totals_dir))
+
+
+def refresh_totals(history: DataFrame, lines: DataFrame, totals_dir: str, staging_dir: str) -> None:
+    """Renew the stored totals of the months that good lines touch, from those
+    months of the history with the lines merged in. ``staging_dir``, a new
+    folder, takes the parsed lines. The same lines again change nothing."""
+    updates = materialize(H.newest_line_versions(parse_flight_lines(lines)), staging_dir)
+    touched = history.join(updates.select("year", "month").distinct(), ["year", "month"], "left_semi")
+    store_delay_totals(H.upsert_by_key(touched.select(*FLIGHT_COLUMNS), updates, FLIGHT_KEY), totals_dir)
+
+
+def refresh_delay_totals(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store monthly totals of the loaded history, then renew those of the
+    months that the landed lines touch. Returns all stored totals."""
+    root = out_dir or run_folder(spark, "refresh_delay_totals")
+    history = flights(spark, tables_dir)
+    store_delay_totals(history, f"{root}/totals")
+    refresh_totals(history, read_table(spark, tables_dir, "flight_lines"), f"{root}/totals", f"{root}/updates")
+    schema = H.delay_totals(history).schema
+    return spark.read.schema(schema).parquet(f"{root}/totals").select(*schema.names)
+
+
+REFRESH_DELAY_TOTALS_SQL = f"""
+SELECT year, month, carrier, dest, COUNT(*) AS n_rows, COUNT(arr_delay) AS n_arrived,
+       CAST(SUM(arr_delay) AS BIGINT) AS total_arr_delay,
+       COUNT(*) FILTER (WHERE cancelled IS DISTINCT FROM 0) AS n_cancelled
+FROM ({FLIGHT_HISTORY_MERGE_SQL}) GROUP BY 1, 2, 3, 4
+"""

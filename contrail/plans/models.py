@@ -51,3 +51,8 @@ def cancellation_risk_by_route(spark: SparkSession, tables_dir: str) -> DataFram
     """Held-out mean predicted cancellation probability per route beside
     the observed cancellation rate."""
     return cancellation_risk.risk_by_route(flights(spark, tables_dir), (1998, TEST_YEAR - 1), TEST_YEAR)
+
+
+def cancellation_risk_by_route_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The held-out route risk map by calendar month, for seasonal planning."""
+    return cancellation_risk.risk_by_route_month(flights(spark, tables_dir), (1998, TEST_YEAR - 1), TEST_YEAR)

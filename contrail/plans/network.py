@@ -57,3 +57,24 @@ SELECT tail_num, flight_date, COUNT(*) AS n_legs,
        CAST(SUM(arr_delay) AS BIGINT) AS total_arr_delay
 FROM l GROUP BY tail_num, flight_date
 """
+
+
+def missed_connections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of planned connections that delays broke, by airport and carrier."""
+    return A.missed_connections(flights(spark, tables_dir))
+
+
+MISSED_CONNECTIONS_SQL = f"""
+WITH cur AS (SELECT * FROM flights QUALIFY ROW_NUMBER() OVER (PARTITION BY {_KEY}
+             ORDER BY loaded_at DESC, source_file DESC) = 1),
+m AS (SELECT *, (make_date(year, month, day_of_month) - DATE '1970-01-01') * 1440 AS day,
+             (crs_dep_time // 100 * 60 + crs_dep_time % 100) % 1440 AS dep,
+             (crs_arr_time // 100 * 60 + crs_arr_time % 100) % 1440 AS arr FROM cur),
+t AS (SELECT *, day + dep AS leaves, day + arr + CASE WHEN arr < dep THEN 1440 ELSE 0 END AS lands FROM m),
+p AS (SELECT a.dest AS airport, a.carrier, b.leaves + b.dep_delay - a.lands - a.arr_delay < 30 AS missed
+      FROM t a JOIN t b ON a.carrier = b.carrier AND a.dest = b.origin AND b.leaves BETWEEN a.lands + 30 AND a.lands + 180
+      WHERE b.dest IS DISTINCT FROM a.origin AND a.flight_num <> b.flight_num
+        AND a.arr_delay IS NOT NULL AND b.dep_delay IS NOT NULL)
+SELECT airport, carrier, COUNT(*) AS n_connections, COUNT(*) FILTER (WHERE missed) AS n_missed,
+       COUNT(*) FILTER (WHERE missed) / COUNT(*) AS missed_rate FROM p GROUP BY 1, 2
+"""

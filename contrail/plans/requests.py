@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.operators.ranking import top_k
-from contrail.operators.requests import resolve_requests
-from contrail.sources.tables import airports, read_table
+from contrail.operators.requests import flight_records, resolve_requests
+from contrail.sources.tables import airports, flights, read_table
 
 RESOLVED_COLUMNS = ["request_id", "requested_at", "carrier", "flight_num", "origin_code", "dest_code", "valid"]
 
@@ -59,3 +59,23 @@ t AS (SELECT CAST(ROW_NUMBER() OVER (ORDER BY n_requests DESC, origin_code, dest
              AS route_rank, origin_code, dest_code, n_requests FROM g)
 SELECT * FROM t WHERE route_rank <= 25
 """
+
+
+def request_flight_record(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often each requested flight was cancelled and how late it arrived,
+    as known when it was asked."""
+    return flight_records(resolved_requests(spark, tables_dir), flights(spark, tables_dir))
+
+
+REQUEST_FLIGHT_RECORD_SQL = _RESOLVED_SQL + """,
+k AS (SELECT v.request_id, v.dest_code, make_date(f.year, f.month, f.day_of_month) AS flight_date, f.dest, f.arr_delay,
+             f.cancelled IS DISTINCT FROM 0 AS gone
+      FROM v JOIN flights f ON v.valid AND f.carrier = v.carrier AND f.flight_num = v.flight_num AND f.origin = v.origin_code
+                           AND f.loaded_at <= v.requested_at
+      QUALIFY ROW_NUMBER() OVER (PARTITION BY v.request_id, f.year, f.month, f.day_of_month
+                                 ORDER BY f.loaded_at DESC, f.source_file DESC) = 1),
+g AS (SELECT request_id, COUNT(*) AS n, COUNT(*) FILTER (WHERE gone) AS c, AVG(arr_delay) AS a, MAX(flight_date) AS d,
+             arg_max(gone, flight_date) AS l FROM k WHERE dest = dest_code GROUP BY 1)
+SELECT v.request_id, COALESCE(n, 0) AS n_flights, COALESCE(c, 0) AS n_cancelled, c / n AS cancel_rate, a AS avg_arr_delay,
+       d AS last_flight_date, l AS last_cancelled FROM v LEFT JOIN g USING (request_id)
+"""

@@ -80,3 +80,13 @@ def test_a_very_long_quoted_airport_name_parses(spark):
     name = "A, " * 60_000
     lines = spark.createDataFrame([(f'"XYZ","{name}","City","ST","USA",1.5,2.5',)], "line string")
     assert parse_airport_lines(lines).first().airport == name
+
+
+def test_refreshing_totals_again_changes_nothing(spark, scratch):
+    folder = tables("sf0.001")
+    once = sorted(map(str, history.refresh_delay_totals(spark, folder, scratch + "/t").collect()))
+    lines = spark.read.parquet(f"{folder}/flight_lines.parquet")
+    merged = history.flight_history_merge(spark, folder, scratch + "/m")
+    history.refresh_totals(merged, lines, scratch + "/t/totals", scratch + "/again")
+    stored = spark.read.parquet(scratch + "/t/totals")
+    assert sorted(map(str, stored.select("year", "month", "carrier", "dest", "n_rows", "n_arrived", "total_arr_delay", "n_cancelled").collect())) == once

@@ -50,3 +50,14 @@ def test_risk_by_route(spark):
     if len(big) >= 10:
         import numpy as np
         assert np.corrcoef([r.mean_p_cancel for r in big], [r.observed_rate for r in big])[0, 1] > 0
+
+
+def test_risk_by_route_and_month(spark):
+    folder = tables("sf0.01")
+    rows = models.cancellation_risk_by_route_month(spark, folder).collect()
+    flights = spark.read.parquet(f"{folder}/flights.parquet").where("cancelled IN (0, 1)")
+    n = sum(r.n_flights for r in rows)
+    assert n == flights.where("year = 2008").count() and len({(r.origin, r.dest, r.month) for r in rows}) == len(rows)
+    known = flights.where("year BETWEEN 1998 AND 2007").selectExpr("avg(cancelled)").first()[0]
+    assert known / 2 <= sum(r.predicted_rate * r.n_flights for r in rows) / n <= known * 2
+    assert all(r.observed_rate == r.n_cancelled / r.n_flights for r in rows)
