@@ -188,6 +188,13 @@ def test_main_text_of_pages(spark):
     assert web_text.main_text(rows.where("false")).count() == 0
 
 
+def test_notices_of_few_pages_on_a_large_host(spark):
+    # Made-up pages; each notice stands on two of them, far apart.
+    notice = lambda k: " ".join(f"notice{k % 600}word{i}" for i in range(9))
+    rows = spark.createDataFrame([(k, "http://a.org", f"<div>{notice(k)}</div><div>Own text {k}</div>") for k in range(1_200)], "page_id long, url string, html string").repartition(7)
+    assert {r.page_id: r.text for r in web_text.main_text(rows).collect()} == {k: f"Own text {k}" for k in range(1_200)}
+
+
 def test_toxicity_on_unseen_documents(spark):
     docs, labels = (spark.read.parquet(f"{tables('sf0.1')}/{t}.parquet") for t in ("documents", "labels"))
     unseen = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
