@@ -188,6 +188,23 @@ def test_main_text_of_pages(spark):
     assert web_text.main_text(rows.where("false")).count() == 0
 
 
+@pytest.mark.parametrize(("page", "text"), [  # made-up pages with end tags left out
+    ("<html><head><title>T</title><meta charset=x><body><p>One<p>two", "One\ntwo"),
+    ("<head><title>T</title><noscript><img src=x></noscript><link rel=x><p>One", "One"),
+    ("<head><style>a</style> One", "One"),
+    ("<p>One</p><svg width='1'/><p>two</p><math/>three", "One\ntwo\nthree"),
+    ("<p>One <svg><path d=''/><title>x</title></svg>two", "One\ntwo"),
+    ("<div><button>x</div><p>One", "One"),
+    ("<p class='ad'>x<p>One<p>two", "One\ntwo"),
+    ("<p class='ad'>x <b>y<div>One</div>", "One"),
+    ("<ul><li class='ad'>x<ul><li>y</ul>z<li>One<li>two</ul>", "One\ntwo"),
+    ("<ul><li class='ad'><ul><li>x</li></ul>y</li><li>One</ul>", "One"),
+    ("<table><tr><td class='ad'>x<td>One<tr class='ad'><td>x<tr><td>two</table>", "One\ntwo"),
+    ("<dl><dt class='ad'>x<dd>One</dl>", "One")])
+def test_end_tags_may_be_left_out(page, text):
+    assert "\n".join(x for x, _ in web_text.blocks(page)) == text
+
+
 def test_notices_of_few_pages_on_a_large_host(spark):
     # Made-up pages; each notice stands on two of them, far apart.
     notice = lambda k: " ".join(f"notice{k % 600}word{i}" for i in range(9))
