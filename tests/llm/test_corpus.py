@@ -188,6 +188,15 @@ def test_main_text_of_pages(spark):
     assert web_text.main_text(rows.where("false")).count() == 0
 
 
+def test_repeated_text_in_the_main_element(spark):
+    # Made-up pages.
+    notice = "Read our terms and the privacy rules of this site before you go on"
+    page = lambda k: f"<div>Top {k}</div><main><p>{notice}<p>Own text {k}<article>{notice}</article></main>"
+    rows = spark.createDataFrame([(1, "//a", page(1)), (2, "//a", page(2)), (3, "//b", page(3)), (4, "//a", f"<main>{notice}</main>"), (5, "//a", page(2))], "page_id long, url string, html string")
+    got = {r.page_id: r.text for r in web_text.main_text(rows).collect()}
+    assert got == {1: f"Own text 1\n{notice}", 2: f"Own text 2\n{notice}", 3: f"{notice}\nOwn text 3\n{notice}", 4: notice, 5: f"Own text 2\n{notice}"}
+
+
 @pytest.mark.parametrize(("page", "text"), [  # made-up pages with end tags left out
     ("<html><head><title>T</title><meta charset=x><body><p>One<p>two", "One\ntwo"),
     ("<head><title>T</title><noscript><img src=x></noscript><link rel=x><p>One", "One"),
