@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 Turn = tuple[str, str]  # role, text
 Template = Callable[[list[Turn]], str]
 
-WINDOW = 8  # turns rendered together at most
+WINDOW = 8  # turns rendered together at most, by templates free of context
 PROBE = "\ue000"  # stands for a turn's text, to find where the template puts it
 BATCH = 2_000
 
@@ -38,6 +38,14 @@ def unescape(text: str) -> str:
     return _ESCAPED.sub(lambda m: f"<{m[1]}" if m[1] else f"[{m[2]}", text)
 
 
+def free_of_context(template: Template) -> Template:
+    """Declare that what a template adds for a turn depends on that turn alone,
+    so long conversations need not be rendered from their beginning."""
+    template.free_of_context = True
+    return template
+
+
+@free_of_context
 def marked_turns(turns: list[Turn]) -> str:
     """Each turn as <s>[INST]role, a line break, text, [/INST]</s>."""
     return "".join(f"<s>[INST]{escape(role).replace(chr(92), chr(92) * 2).replace(chr(10), chr(92) + 'n')}\n{escape(text)}[/INST]</s>" for role, text in turns)
@@ -52,13 +60,13 @@ def read_turn(piece: str) -> Turn:
 class TurnSpans:
     """Feeds one conversation to a template turn by turn.
 
-    At most `window` turns are rendered at once, so a conversation of any
-    length takes time in proportion to it. For that, what a template adds for
-    a turn may depend on the turns just before it, not on ones further back.
+    A template sees all turns up to the one added, so the time grows with the
+    square of a conversation's length. One that is declared `free_of_context`
+    sees at most WINDOW turns, which takes time in proportion to the length.
     """
 
-    def __init__(self, template: Template, window: int = WINDOW):
-        self.template, self.window = template, window
+    def __init__(self, template: Template):
+        self.template, self.window = template, WINDOW if getattr(template, "free_of_context", False) else None
         self.turns: list[Turn] = []
         self.output = template([]) if self._takes_none() else ""
         self.piece = ""
@@ -102,7 +110,8 @@ def format_conversations(rows: DataFrame, template: Template = marked_turns, lea
     which the template changed what it had rendered before. Null roles and
     texts count as empty, null turns come first, equal turn numbers are
     ordered by role and text, and repeated rows are turns of their own. Rows
-    stream in sorted order, so a conversation may have any number of turns."""
+    stream in sorted order; only templates that are not `free_of_context` need
+    all earlier turns of a conversation in memory."""
     turns = (rows.select("conv_id", "turn", F.coalesce(F.col("role").cast("string"), F.lit("")).alias("role"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
              .repartition("conv_id").sortWithinPartitions("conv_id", "turn", "role", "text"))
 

@@ -81,6 +81,23 @@ def test_a_template_that_rewrites_history_is_reported(spark):
     assert [r.rewrites for r in chat.format_conversations(rows, last_only).orderBy("turn").collect()] == [False, True, True, True]
 
 
+def test_templates_see_all_earlier_turns(spark):
+    # Made-up turns.
+    turns = [("system", "be brief"), *(("user" if t % 2 else "assistant", f"text {t}") for t in range(1, 20))]
+    rows = spark.createDataFrame([(1, t, *turn) for t, turn in enumerate(turns)], "conv_id long, turn int, role string, text string")
+
+    def numbered(turns):
+        if turns and turns[0][0] != "system":
+            raise TypeError("the system prompt comes first")
+        return "".join(f"{i} {role}: {text} ({turns[0][1]})\n" for i, (role, text) in enumerate(turns))
+
+    got = chat.format_conversations(rows, numbered).orderBy("turn").collect()
+    assert "".join(r.formatted for r in got) == numbered(turns) and not any(r.rewrites for r in got)
+    assert [r.formatted[r.text_start:r.text_end] for r in got[1:]] == [text for _, text in turns[1:]]
+    first_changes = lambda turns: ("long " if len(turns) > 12 else "") + "".join(text for _, text in turns)
+    assert [r.turn for r in chat.format_conversations(rows, first_changes).collect() if r.rewrites] == [12]
+
+
 def test_near_duplicates(docs, none):
     got = {r.doc_id: r for r in simhash.near_duplicate_groups(docs).where("doc_id IS NOT NULL").collect()}
     prints = {}
