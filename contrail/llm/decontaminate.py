@@ -119,11 +119,13 @@ class Items:
         return lengths, [(t, *x) for t, x in out.items()]
 
 
-def _blocks(items: DataFrame, window: int) -> Iterator[Items]:
+def _block_count(items: DataFrame) -> int:
+    return (items.agg(F.sum(F.octet_length(F.col("text").cast("string")))).first()[0] or 0) // BLOCK + 1
+
+
+def _blocks(items: DataFrame, window: int, blocks: int) -> Iterator[Items]:
     """The benchmark in blocks of about BLOCK bytes, one at a time."""
     items = items.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id"), F.col("text").cast("string").alias("text"))
-    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks = size // BLOCK + 1
     for i in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == i).collect()
         yield Items([r.item_id for r in rows], [r.text for r in rows], window)
@@ -137,26 +139,29 @@ def matches(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> DataFram
     lower-cased. A passage matches if `window` consecutive words of an item,
     or all words of a shorter item, stand in the document. Null and empty
     texts have no words and match nothing; repeated items count once. One row
-    per document row if the benchmark fits one block, else one per doc_id."""
-    parts = []
-    for block in _blocks(items, window):
+    per document row, also where doc_ids are null or repeated. A benchmark of
+    several blocks needs a checkpoint folder that all executors share."""
+    parts, blocks = [], _block_count(items)
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", F.col("text").cast("string").alias("text"))
+    if blocks > 1:
+        rows = rows.checkpoint()  # every block sees the same row numbers
+    for block in _blocks(items, window, blocks):
         shared = docs.sparkSession.sparkContext.broadcast(block)
 
-        def batches(rows: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            for batch in slices(rows, "text"):
+        def batches(texts: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
+            for batch in slices(texts, "text"):
                 words, found = shared.value.find(batch.column("text"))
                 where: list = [[] for _ in range(batch.num_rows)]
                 which: list = [[] for _ in range(batch.num_rows)]
                 longest = np.zeros(batch.num_rows, np.int64)
                 for text, runs, ids, most in found:
                     where[text], which[text], longest[text] = [{"start": a, "end": b} for a, b in runs], sorted(set(ids)), most
-                yield pa.record_batch([batch.column("doc_id"), pa.array(words, pa.int64()), pa.array(where, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))), pa.array(which, pa.list_(pa.string())), pa.array(longest)],
-                                      ["doc_id", "n_words", "spans", "item_ids", "longest_match"])
+                yield pa.record_batch([batch.column("row"), batch.column("doc_id"), pa.array(words, pa.int64()), pa.array(where, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))), pa.array(which, pa.list_(pa.string())), pa.array(longest)],
+                                      ["row", "doc_id", "n_words", "spans", "item_ids", "longest_match"])
 
-        rows = docs.select("doc_id", F.col("text").cast("string").alias("text"))
-        parts.append(rows.mapInArrow(batches, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, n_words long, spans array<struct<start:long,end:long>>, item_ids array<string>, longest_match long"))
+        parts.append(rows.mapInArrow(batches, f"row long, doc_id {rows.schema['doc_id'].dataType.simpleString()}, n_words long, spans array<struct<start:long,end:long>>, item_ids array<string>, longest_match long"))
     if len(parts) == 1:
-        return parts[0]
+        return parts[0].drop("row")
     every = parts[0]
     for part in parts[1:]:
         every = every.unionByName(part)
@@ -166,13 +171,13 @@ def matches(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> DataFram
         lambda done, x: F.when((F.size(done) > 0) & (F.element_at(done, -1)["end"] >= x["start"]),
                                F.concat(F.slice(done, 1, F.size(done) - 1), F.array(F.struct(F.element_at(done, -1)["start"].alias("start"), F.greatest(F.element_at(done, -1)["end"], x["end"]).alias("end")))))
         .otherwise(F.concat(done, F.array(x))))
-    return every.groupBy("doc_id").agg(F.max("n_words").alias("n_words"), joined.alias("spans"), F.array_sort(F.array_distinct(F.flatten(F.collect_list("item_ids")))).alias("item_ids"), F.max("longest_match").alias("longest_match"))
+    return every.groupBy("row").agg(F.first("doc_id").alias("doc_id"), F.max("n_words").alias("n_words"), joined.alias("spans"), F.array_sort(F.array_distinct(F.flatten(F.collect_list("item_ids")))).alias("item_ids"), F.max("longest_match").alias("longest_match")).drop("row")
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> DataFrame:
     """The documents without any match (see `matches`), columns as they are."""
     out = docs
-    for block in _blocks(items, window):
+    for block in _blocks(items, window, _block_count(items)):
         shared = docs.sparkSession.sparkContext.broadcast(block)
 
         def clean(rows: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:

@@ -155,6 +155,15 @@ def test_benchmark_matches(spark, docs, none, window, monkeypatch):
     assert decontaminate.drop_contaminated(docs, benchmark.where("false")).count() == docs.count()
 
 
+@pytest.mark.parametrize("block", [decontaminate.BLOCK, 10])
+def test_rows_with_one_number_are_matched_apart(spark, block, monkeypatch):
+    monkeypatch.setattr(decontaminate, "BLOCK", block)
+    docs = spark.createDataFrame([(1, "one two"), (1, "x three four"), (None, "one two"), (None, "y")], "doc_id long, text string")
+    items = spark.createDataFrame([("a", "one two"), ("b", "three four")], "item_id string, text string")
+    got = [(r.doc_id or 0, r.n_words, [tuple(x) for x in r.spans], r.item_ids) for r in decontaminate.matches(docs, items).collect()]
+    assert sorted(got) == [(0, 1, [], []), (0, 2, [(0, 2)], ["a"]), (1, 2, [(0, 2)], ["a"]), (1, 3, [(1, 3)], ["b"])]
+
+
 @pytest.mark.parametrize("hot", [10_000, 2])
 def test_repeated_passages(docs, none, hot, monkeypatch):
     monkeypatch.setattr(passage_dedup, "HOT", hot)
