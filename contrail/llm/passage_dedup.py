@@ -104,18 +104,13 @@ def repeated_passages(docs: DataFrame, width: int = WIDTH) -> DataFrame:
     rows = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
 
     def count(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Pieces by minimiser, those seen a few times here, and all windows."""
-        seen, windows, pieces = [], 0, 0
+        """Pieces by minimiser, and all pieces and windows."""
         for batch in slices(parts, "text"):
             found = Pieces(batch.column("text"), width)
-            windows, pieces = windows + int(found.windows.sum()), pieces + len(found.begin)
             values, n = np.unique(found.minimiser, return_counts=True)
-            seen.append((values[n > 1], n[n > 1]))
-        if seen:
-            values, where = np.unique(np.concatenate([v for v, _ in seen]), return_inverse=True)
-            n = np.bincount(where, np.concatenate([n for _, n in seen]), len(values)).astype(np.int64)
-            often = n > 3
-            yield pa.record_batch([pa.array([*values[often].view(np.int64), None], pa.int64()), pa.array([*n[often], pieces], pa.int64()), pa.array([*np.zeros(often.sum(), int), windows], pa.int64())], ["minimiser", "pieces", "windows"])
+            last = np.arange(len(values) + 1) == len(values)
+            yield pa.record_batch([pa.array(np.append(values.view(np.int64), 0), mask=last), pa.array(np.append(n, len(found.begin)).astype(np.int64)), pa.array(np.where(last, found.windows.sum(), 0).astype(np.int64))],
+                                  ["minimiser", "pieces", "windows"])
 
     counts = rows.mapInArrow(count, "minimiser long, pieces long, windows long").groupBy("minimiser").agg(F.sum("pieces").alias("pieces"), F.sum("windows").alias("windows"))
     often = counts.where(f"minimiser IS NULL OR pieces > {HOT}").checkpoint()

@@ -179,6 +179,15 @@ def test_repeated_passages(docs, none, hot, monkeypatch):
     assert passage_dedup.drop_repeated_passages(none).count() == 0
 
 
+def test_a_thinly_spread_passage_counts_as_common(spark, monkeypatch):
+    monkeypatch.setattr(passage_dedup, "HOT", 5)
+    found, hot_repeats = [], passage_dedup._hot_repeats
+    monkeypatch.setattr(passage_dedup, "_hot_repeats", lambda *args: found.append(1) or hot_repeats(*args))
+    passage = " ".join(f"word{i}" for i in range(60))
+    docs = spark.range(12, numPartitions=12).select(F.col("id").alias("doc_id"), F.lit(passage).alias("text"))
+    assert {r.doc_id for r in passage_dedup.repeated_passages(docs).collect()} == {*range(1, 12)} and found
+
+
 def test_repeated_lines(docs, none):
     holders = collections.defaultdict(set)
     key = lambda line: lower(line.strip(" \t\n\x0b\x0c\r"))
