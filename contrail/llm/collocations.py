@@ -26,7 +26,7 @@ LEAST = 10  # occurrences of a phrase
 SHARE = 50  # per cent of a phrase's occurrences inside a longer one that make it redundant
 BEST = 2_000
 NO_LANGUAGE = "und"
-WORDS = 2_000_000  # words counted at once, and entries that a bucket should hold
+WORDS = 1_000_000  # words counted at once, and entries that a bucket should hold
 FREQUENT = 100_000  # words at most whose pairs are spread over buckets
 _BREAKS = byte_set(*((ord(c), ord(c)) for c in ".,;:!?"), (0x0A, 0x0D))
 _WORD_BYTES = ~(_BREAKS | byte_set((0x20, 0x20), (0x09, 0x09)))
@@ -94,7 +94,7 @@ def word_counts(docs: DataFrame) -> DataFrame:
             for i, n in enumerate(np.bincount(names.indices.to_numpy()[row], minlength=len(names.dictionary)).tolist()):
                 if n:
                     yield pa.record_batch([pa.array([0]), pa.array([names.dictionary[i].as_py()]), pa.array([None], pa.string()), pa.array([n])], ["number", "lang", "word", "n"])
-            if len(texts) > WORDS // 4:
+            if len(texts) > WORDS // 2:
                 yield packed()
                 seen, texts = {}, []
         if texts:
@@ -230,8 +230,10 @@ def phrases(docs: DataFrame, least: int = LEAST, share: int = SHARE, best: int =
     early = F.col("early") <= F.col("late")
     three = cut.select("lang", F.concat_ws(" ", "word1", "word2", "word3").alias("phrase"), "a", F.when(early, F.col("n1")).otherwise(F.col("n12")).alias("l"),
                        F.when(early, F.col("n23")).otherwise(F.col("n3")).alias("r"), F.least("early", "late").alias("score"))
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase"))
-    top = two.unionByName(three).withColumn("rank", rank).where(F.col("rank") <= best)
+    top = two.unionByName(three).withColumn("part", F.pmod(F.xxhash64("phrase"), F.lit(64)))
+    for keys in (["lang", "part"], ["lang"]):  # a frequent language is first ranked in parts
+        rank = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("score"), F.desc("a"), "phrase"))
+        top = top.withColumn("rank", rank).where(F.col("rank") <= best)
     return top.join(sizes, "lang").select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", F.col("words").alias("n"), "score")
 
 
