@@ -14,6 +14,7 @@ import json
 import os
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,8 @@ from contrail.llm.text import slices
 
 #: How byte-level vocabularies cut text before merging.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-KEPT_WORDS = 150_000  # encoded words a task remembers; beyond it starts anew
+KEPT_WORDS = 150_000  # encoded words remembered; beyond it the older half goes
+KEPT_PAIRS = 1_000_000  # pairs of tokens remembered; a vocabulary's usual ones are far fewer
 NEVER = 1 << 60
 
 
@@ -128,15 +130,17 @@ class BytePairCodec:
     def encode_batch(self, texts: list[str]) -> list[bytes]:
         """Token ids of each text, as little-endian unsigned 32-bit numbers."""
         cut = [self._words(text) for text in texts]
-        if len(self.words) > KEPT_WORDS:
-            self.forget()
+        self.forget()
         self.encode_words(set().union(*cut).difference(self.words))
         return [b"".join(map(self.words.__getitem__, words)) for words in cut]
 
     def forget(self) -> None:
-        """Give up what encoding has remembered."""
-        self.words = {s: self.packed[i] for s, i in self.special.items()}
-        self.neighbours.clear()
+        """Give up the older half of too many words, and too many pairs."""
+        if len(self.words) > KEPT_WORDS:
+            newer = islice(self.words.items(), len(self.words) // 2, None)
+            self.words = {s: self.packed[i] for s, i in self.special.items()} | dict(newer)
+        if len(self.neighbours) > KEPT_PAIRS:
+            self.neighbours.clear()
 
     def decode(self, tokens: bytes) -> str:
         """The text of packed token ids; bytes that are no UTF-8 become U+FFFD."""
@@ -161,7 +165,6 @@ def encode(docs: DataFrame, vocabulary: str, text: str = "text", key: str = "doc
         for batch in slices(rows, "text"):
             packed = codec(vocabulary).encode_batch([t or "" for t in batch.column("text").to_pylist()])
             yield pa.record_batch([batch.column("key"), pa.array([len(x) // 4 for x in packed], pa.int64()), pa.array(packed, pa.binary())], ["key", "n_tokens", "token_ids"])
-        codec(vocabulary).forget()  # Spark keeps the process for further tasks
 
     rows = docs.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text"))
     kind = rows.schema["key"].dataType.simpleString()
@@ -169,7 +172,9 @@ def encode(docs: DataFrame, vocabulary: str, text: str = "text", key: str = "doc
 
 
 def decode(encoded: DataFrame, vocabulary: str) -> DataFrame:
-    """Replace token_ids by the text they stand for (null: empty)."""
+    """Replace token_ids by the text they stand for (null: empty), and a column
+    that is already named text."""
+    encoded = encoded.select([name for name in encoded.columns if name != "text"])
     at = encoded.columns.index("token_ids")
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
