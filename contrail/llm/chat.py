@@ -74,7 +74,7 @@ class TurnSpans:
     def _takes_none(self) -> bool:
         try:
             self.template([])
-        except (IndexError, ValueError):
+        except Exception:  # templates may raise errors of their own
             return False
         return True
 

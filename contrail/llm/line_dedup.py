@@ -17,6 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from contrail.llm.ids import numbered
 from contrail.llm.text import LOWER, NOT_SPACE, slices, spans, text_bytes, word_hashes
 
 LEAST_CHARS = 20
@@ -85,7 +86,7 @@ def repeated_lines(docs: DataFrame, least_chars: int = LEAST_CHARS, least_docs:
     Lines are equal if they are after stripping ASCII white space and
     lower-casing A-Z. A line of at least `least_chars` code points held by at
     least `least_docs` documents stays only in the one with the largest
-    doc_id. Rows without a doc_id take no part; rows that repeat a doc_id
+    doc_id, a whole number here. Rows without a doc_id take no part; rows that repeat a doc_id
     count as the same document. Needs a shared checkpoint folder."""
     order = ["h1", "h2", F.col("doc_id").desc()]
     lines = _lines(docs, least_chars).repartitionByRange(*order).sortWithinPartitions(*order).checkpoint()
@@ -163,9 +164,11 @@ def line_mask(keep: bytes | None, n_lines: int) -> np.ndarray:
 def drop_repeated_lines(docs: DataFrame, least_chars: int = LEAST_CHARS, least_docs: int = LEAST_DOCS) -> DataFrame:
     """(doc struct, text string, n_lines long, n_dropped long): the input row,
     its text without repeated lines, and the numbers of lines before and
-    dropped. Null and empty texts are one empty line and come out empty."""
-    keep = repeated_lines(docs, least_chars, least_docs)
-    rows = docs.select(F.struct("*").alias("doc"), F.col("doc_id").cast("long").alias("doc_id")).join(keep, "doc_id", "left").select("doc", "keep", F.col("doc.text").cast("string").alias("text"))
+    dropped. Null and empty texts are one empty line and come out empty. A
+    doc_id may have any type that can be ordered."""
+    rows = numbered(docs)
+    keep = repeated_lines(rows.select("doc_id", "text"), least_chars, least_docs)
+    rows = rows.join(keep, "doc_id", "left").select("doc", "keep", "text")
     kind = rows.schema["doc"].dataType.simpleString()
 
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

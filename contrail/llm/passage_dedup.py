@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from contrail.llm.ids import numbered
 from contrail.llm.text import NOT_SPACE, mix, slices, spans, text_bytes, window_hashes, window_minima, word_hashes
 
 WIDTH = 50
@@ -99,8 +100,8 @@ def repeated_passages(docs: DataFrame, width: int = WIDTH) -> DataFrame:
     """(doc_id, start, end): runs of words, from 0, end excluded, all of whose
     windows also start in a document with a smaller doc_id. Runs may overlap.
 
-    Words are runs of anything but ASCII white space, taken as they are. Rows
-    without a doc_id take no part; shorter texts have no windows."""
+    Words are runs of anything but ASCII white space, taken as they are. A
+    doc_id is a whole number here. Rows without a doc_id take no part; shorter texts have no windows."""
     rows = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
 
     def count(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -176,9 +177,11 @@ def drop_repeated_passages(docs: DataFrame, width: int = WIDTH) -> DataFrame:
     """(doc struct, text string, n_words long, n_removed long): the input row,
     its words that no repeated passage covers, joined by single spaces, and
     the numbers of words before and removed. Null texts count as empty. Rows
-    that repeat a doc_id count as the same document."""
-    spans_of = repeated_passages(docs, width).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    rows = docs.select(F.struct("*").alias("doc"), F.col("doc_id").cast("long").alias("doc_id")).join(spans_of, "doc_id", "left").select("doc", "spans", F.col("doc.text").cast("string").alias("text"))
+    that repeat a doc_id count as the same document. A doc_id may have any type
+    that can be ordered."""
+    rows = numbered(docs)
+    spans_of = repeated_passages(rows.select("doc_id", "text"), width).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    rows = rows.join(spans_of, "doc_id", "left").select("doc", "spans", "text")
 
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(parts, "text"):

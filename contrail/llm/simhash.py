@@ -139,12 +139,19 @@ def near_duplicate_groups(docs: DataFrame, width: int = SHINGLE, distance: int =
 
 def drop_near_duplicates(docs: DataFrame, width: int = SHINGLE, distance: int = DISTANCE) -> DataFrame:
     """Keep of each group of near duplicates the document with the least
-    doc_id, once. Documents without a doc_id stay. The columns stay as they
-    are."""
-    groups = near_duplicate_groups(docs, width, distance)
-    first = groups.select(F.col("component_id").alias("doc_id")).distinct()
-    kept = docs.where("doc_id IS NOT NULL").join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.unionByName(docs.where("doc_id IS NULL"))
+    doc_id, once. Different texts under one doc_id are documents of their own.
+    Documents without a doc_id stay. The columns stay as they are.
+
+    The choice is made on ids and a hash of each text; texts are only looked up."""
+    named = docs.select(F.struct("*").alias("row"), "doc_id", F.xxhash64(F.col("text").cast("string")).alias("content"), F.col("text").cast("string").alias("text"))
+    keys = named.select(F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", "content")).alias("key"), "text")
+    groups = near_duplicate_groups(keys, width, distance, key="key")
+    first = groups.where("key = component_id").groupBy("key.doc_id", "key.content").agg(F.count("*").alias("copies")).checkpoint()
+    found = named.drop("text").join(first, ["doc_id", "content"], "left").where("copies IS NOT NULL OR doc_id IS NULL")
+    if first.where("copies > 1").isEmpty():
+        return found.select("row.*")
+    repeated = found.where("copies > 1").dropDuplicates(["doc_id", "content"])
+    return found.where("copies IS NULL OR copies = 1").unionByName(repeated).select("row.*")
 
 
 def document_groups(spark: SparkSession, tables: str) -> DataFrame:

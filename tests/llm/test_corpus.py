@@ -201,6 +201,45 @@ def test_repeated_lines(docs, none):
     assert line_dedup.drop_repeated_lines(none).count() == 0
 
 
+def test_different_texts_under_one_number_stay(spark):
+    r = random.Random(6)
+    text = lambda: " ".join(f"w{r.randrange(500)}" for _ in range(80))
+    a, b, c, d = (text() for _ in range(4))
+    rows = spark.createDataFrame([(1, a), (1, b), (1, b), (2, a), (3, c), (3, c), (None, d), (None, d)], "doc_id long, text string").withColumn("content", F.lit(5))
+    kept = [(x.doc_id or 0, x.text) for x in simhash.drop_near_duplicates(rows).collect()]
+    assert sorted(kept) == sorted([(1, a), (1, b), (3, c), (0, d), (0, d)])
+
+
+def test_text_numbers_order_documents(docs):
+    """Ids that sort like the numbers, but are no numbers."""
+    named = docs.withColumn("doc_id", F.format_string("doc-%05d", "doc_id")).where("doc_id NOT LIKE '%null'")
+    for drop in (line_dedup.drop_repeated_lines, passage_dedup.drop_repeated_passages):
+        want = {f"doc-{r.doc.doc_id:05}": r.text for r in drop(docs.where("doc_id IS NOT NULL")).collect()}
+        assert {r.doc.doc_id: r.text for r in drop(named).collect()} == want
+
+
+def test_the_pipeline_takes_text_numbers(spark, tmp_path):
+    for name in ("documents", "labels", "benchmark"):
+        table = spark.read.parquet(f"{tables('sf0.001')}/{name}.parquet")
+        table = table if name == "benchmark" else table.withColumn("doc_id", F.concat(F.lit("d"), "doc_id"))
+        table.write.parquet(f"{tmp_path}/{name}.parquet")
+    out = corpus_pipeline.run(spark, str(tmp_path))
+    assert out.schema["doc_id"].dataType.simpleString() == "string" and out.count() > 100
+
+
+def test_decoding_replaces_a_text_column(docs):
+    tokens = bpe.encode(docs, VOCABULARY).withColumn("text", F.lit("other"))
+    assert bpe.decode(tokens, VOCABULARY).columns.count("text") == 1
+
+
+def test_encoding_forgets_only_the_older_words(monkeypatch):
+    monkeypatch.setattr(bpe, "KEPT_WORDS", 20)
+    codec = bpe.BytePairCodec(VOCABULARY)
+    texts = [f"word{i} <|endoftext|> again" for i in range(100)]
+    packed = [codec.encode_batch([t])[0] for t in texts]
+    assert [codec.decode(x) for x in packed] == texts and len(codec.words) < 40
+
+
 def test_a_common_line_may_spread_over_partitions(spark):
     r = random.Random(3)
     lines = [f"{COMMON} {i}" for i in range(2)]
