@@ -28,6 +28,26 @@ def delay_propagation(legs: DataFrame) -> DataFrame:
             .select("tail_num", "flight_date", "leg_no", "carrier", "flight_num", "origin", "prev_arr_delay", "dep_delay"))
 
 
+def late_aircraft_causes(legs: DataFrame) -> DataFrame:
+    """Charge late-aircraft delay to the leg of the aircraft's day where it
+    began, with the minutes and the number of legs that it delayed.
+
+    A leg with late-aircraft minutes got them from the leg before it, if that
+    one ended where it starts. So a day falls into runs of legs that hand their
+    delay on, and the first leg of a run is the cause: one window over the day
+    finds all runs, however long they are."""
+    day = Window.partitionBy("tail_num", "flight_date").orderBy(*LEG_ORDER)
+    hit = F.coalesce(F.col("late_aircraft_delay") > 0, F.lit(False))
+    handed_on = hit & F.coalesce(F.lag("dest").over(day) == F.col("origin"), F.lit(False))
+    runs = (legs.withColumns({"leg_no": F.row_number().over(day), "hit": hit, "begins": (~handed_on).cast("int")})
+            .withColumn("run", F.sum("begins").over(day)))
+    of_cause = ["leg_no", "carrier", "flight_num", "origin", "dest", "carrier_delay", "weather_delay", "nas_delay", "security_delay"]
+    return (runs.groupBy("tail_num", "flight_date", "run")
+            .agg(F.min(F.struct(*of_cause)).alias("cause"), F.count_if("hit").alias("n_hit"),
+                 F.sum(F.when(F.col("hit"), F.col("late_aircraft_delay"))).alias("minutes"))
+            .where("n_hit > 0").select("tail_num", "flight_date", "cause.*", "n_hit", "minutes"))
+
+
 def daily_rotations(legs: DataFrame) -> DataFrame:
     """One row per aircraft day: legs, first origin, last destination and
     accumulated arrival delay. An aggregate, not a window: each map task

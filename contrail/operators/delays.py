@@ -114,15 +114,12 @@ def delay_by_hour(flights: DataFrame) -> DataFrame:
 
 def best_time_to_fly(flights: DataFrame) -> DataFrame:
     """Hours, weekdays, days of month and months ranked by mean arrival
-    delay within their unit. Flights are first summed by all four together,
-    so only those few sums are repeated for each unit."""
-    sums = (with_arrival_delay(flights)
-            .groupBy(dep_hour().alias("hour"), "day_of_week", "day_of_month", "month")
-            .agg(F.sum("arr_delay").alias("total"), F.count("*").alias("n")))
-    units = F.array(*[F.struct(F.lit(unit).alias("unit"), F.col(unit).alias("period"))
-                      for unit in ("hour", "day_of_week", "day_of_month", "month")])
-    per = (sums.select(F.inline(units), "total", "n").groupBy("unit", "period")
-           .agg((F.sum("total") / F.sum("n")).alias("avg_arr_delay"), F.sum("n").alias("n_flights")))
+    delay within their unit. Each flight is counted once in every unit inside
+    its task, which so ships one sum for each of at most 74 periods."""
+    periods = {"hour": dep_hour(), "day_of_week": F.col("day_of_week"), "day_of_month": F.col("day_of_month"), "month": F.col("month")}
+    units = F.array(*[F.struct(F.lit(unit).alias("unit"), period.alias("period")) for unit, period in periods.items()])
+    per = (with_arrival_delay(flights).select(F.inline(units), "arr_delay").groupBy("unit", "period")
+           .agg((F.sum("arr_delay") / F.count("*")).alias("avg_arr_delay"), F.count("*").alias("n_flights")))
     return competition_rank(per, ["unit"], [F.asc("avg_arr_delay")], "delay_rank")
 
 
@@ -143,18 +140,15 @@ def travel_recommendations(flights: DataFrame, min_flights: int = 30) -> DataFra
     """One pick per aspect: the group with the lowest mean arrival delay
     (or, for ``carrier_cancellation``, the lowest cancelled share) among
     groups with at least ``min_flights`` rows; ties go to the smaller text."""
-    sums = (flights.groupBy("carrier", F.col("dest").alias("airport"), dep_hour().alias("hour"), "day_of_week", "month")
-            .agg(F.coalesce(F.sum("arr_delay"), F.lit(0)).alias("delay"), F.count("arr_delay").alias("n_arrived"),
-                 count_where(is_cancelled()).alias("n_cancelled"), F.count("*").alias("n_rows")))
-
-    def aspect(name: str, column: str, total: str, n: str) -> Column:
-        return F.struct(F.lit(name).alias("aspect"), F.col(column).cast("string").alias("choice"),
-                        F.col(total).cast("bigint").alias("total"), F.col(n).alias("n"))
-
-    aspects = [aspect(c, c, "delay", "n_arrived") for c in ("carrier", "airport", "hour", "day_of_week", "month")]
-    aspects.append(aspect("carrier_cancellation", "carrier", "n_cancelled", "n_rows"))
-    eligible = (sums.select(F.inline(F.array(*aspects))).groupBy("aspect", "choice")
-                .agg(ratio(F.sum("total"), F.sum("n")).alias("score"), F.sum("n").alias("n"))
+
+    def aspect(name: str, choice: Column, value: Column) -> Column:
+        return F.struct(F.lit(name).alias("aspect"), choice.cast("string").alias("choice"), value.cast("int").alias("value"))
+
+    choices = {"carrier": F.col("carrier"), "airport": F.col("dest"), "hour": dep_hour(), "day_of_week": F.col("day_of_week"), "month": F.col("month")}
+    aspects = [aspect(name, choice, F.col("arr_delay")) for name, choice in choices.items()]
+    aspects.append(aspect("carrier_cancellation", F.col("carrier"), is_cancelled()))
+    eligible = (flights.select(F.inline(F.array(*aspects))).groupBy("aspect", "choice")
+                .agg(ratio(F.sum("value"), F.count("value")).alias("score"), F.count("value").alias("n"))
                 .where((F.col("n") > 0) & (F.col("n") >= min_flights)))
     best = eligible.groupBy("aspect").agg(F.min(F.struct("score", "choice")).alias("b"))
     return best.select("aspect", F.col("b.choice").alias("choice"), F.col("b.score").alias("score"))

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from contrail.functions.columns import flight_date
+from contrail.functions.columns import flight_date, ratio
 
 
 def city_lookup(airports: DataFrame) -> DataFrame:
@@ -51,20 +51,71 @@ def resolve_requests(requests: DataFrame, airports: DataFrame) -> DataFrame:
     return out.withColumn("valid", valid)
 
 
+# Requests for one flight that are answered in one task, about.
+REQUESTS_PER_TASK = 100_000
+
+_FLIGHT = ["carrier", "flight_num", "origin_code"]
+_COUNTS = ["n", "n_cancelled", "delay", "n_delays"]
+
+
+def _contribution(version: str = "") -> list[Column]:
+    """What one version of a flight adds to its record."""
+    gone, delay = F.col(f"{version}gone"), F.col(f"{version}arr_delay")
+    return [F.lit(1), gone.cast("int"), F.coalesce(delay, F.lit(0)), delay.isNotNull().cast("int")]
+
+
+def _known_versions(flights: DataFrame, asked: DataFrame) -> DataFrame:
+    """Every version of the requested flights, with the version before it and
+    whether the flight's destination was ever restated (``moved``)."""
+    known = flights.select(
+        "carrier", "flight_num", F.col("origin").alias("origin_code"), F.col("dest").alias("dest_code"), "year", "month", "day_of_month",
+        "loaded_at", "source_file", "arr_delay", (~F.col("cancelled").eqNullSafe(0)).alias("gone")).join(asked, _FLIGHT)
+    flight = Window.partitionBy(*_FLIGHT, "year", "month", "day_of_month")
+    before = F.lag(F.struct("gone", "arr_delay")).over(flight.orderBy("loaded_at", "source_file"))
+    moved = ~F.min("dest_code").over(flight).eqNullSafe(F.max("dest_code").over(flight))
+    return known.withColumns({"flight_date": flight_date(), "before": before, "moved": moved})
+
+
+def _running_records(versions: DataFrame, requests: DataFrame) -> DataFrame:
+    """Records as of each request, from running totals: a version adds what it
+    changes in its flight's record, and a request reads the sum up to its time.
+    Rows grow with versions and requests, not with their pairs."""
+    changes = [(now - F.when(F.col("before").isNotNull(), then).otherwise(0)).cast("long").alias(name)
+               for name, now, then in zip(_COUNTS, _contribution(), _contribution("before."))]
+    last = F.struct("flight_date", "loaded_at", "source_file", "gone")
+    events = versions.where("NOT moved").select(
+        *_FLIGHT, "dest_code", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.col("loaded_at").alias("at"), *changes, last.alias("last"))
+    asked = requests.select("request_id", *_FLIGHT, "dest_code", F.pmod(F.xxhash64("request_id"), "parts").cast("int").alias("part"), F.col("requested_at").alias("at"))
+    so_far = (Window.partitionBy(*_FLIGHT, "dest_code", "part").orderBy("at", F.col("request_id").isNotNull())
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return (events.unionByName(asked, allowMissingColumns=True)
+            .select("request_id", *[F.sum(c).over(so_far).alias(c) for c in _COUNTS], F.max("last").over(so_far).alias("last"))
+            .where("request_id IS NOT NULL"))
+
+
+def _moved_records(versions: DataFrame, requests: DataFrame) -> DataFrame:
+    """Records from flights whose destination was restated. They are few, so
+    each request looks up the version that it knew of each."""
+    moved = versions.where("moved").select(*_FLIGHT, "flight_date", F.struct("loaded_at", "source_file", "dest_code", "gone", "arr_delay").alias("version"))
+    current = (requests.join(moved, _FLIGHT).where("version.loaded_at <= requested_at")
+               .groupBy("request_id", "dest_code", "flight_date").agg(F.max("version").alias("version")).where("version.dest_code = dest_code"))
+    last = F.struct("flight_date", "version.loaded_at", "version.source_file", "version.gone")
+    return current.select("request_id", *[c.cast("long").alias(name) for name, c in zip(_COUNTS, _contribution("version."))], last.alias("last"))
+
+
 def flight_records(resolved: DataFrame, flights: DataFrame) -> DataFrame:
     """Per resolved request, the record of its flight as it was known when it
     was asked: only rows loaded by then count, each flight in its latest version
-    among them. Requests without flights have counts of 0 and nulls."""
-    asked = resolved.where("valid").select("request_id", "requested_at", "carrier", "flight_num", "origin_code", "dest_code")
-    known = flights.select("carrier", "flight_num", F.col("origin").alias("origin_code"), flight_date().alias("flight_date"),
-                           F.struct("loaded_at", "source_file", "dest", "cancelled", "arr_delay").alias("version"))
-    flown = (asked.join(known, ["carrier", "flight_num", "origin_code"]).where("version.loaded_at <= requested_at")
-             .groupBy("request_id", "dest_code", "flight_date").agg(F.max("version").alias("version"))
-             .where("version.dest = dest_code")
-             .select("request_id", "flight_date", "version.arr_delay", (~F.col("version.cancelled").eqNullSafe(0)).alias("was_cancelled")))
-    records = flown.groupBy("request_id").agg(
-        F.count("*").alias("n_flights"), F.count_if("was_cancelled").alias("n_cancelled"), F.avg("arr_delay").alias("avg_arr_delay"),
-        F.max("flight_date").alias("last_flight_date"), F.max_by("was_cancelled", "flight_date").alias("last_cancelled"))
-    return resolved.select("request_id").join(records, "request_id", "left").select(
-        "request_id", F.coalesce("n_flights", F.lit(0)).alias("n_flights"), F.coalesce("n_cancelled", F.lit(0)).alias("n_cancelled"),
-        (F.col("n_cancelled") / F.col("n_flights")).alias("cancel_rate"), "avg_arr_delay", "last_flight_date", "last_cancelled")
+    among them. Requests without flights have counts of 0 and nulls.
+
+    Requests for one flight are split over tasks of about REQUESTS_PER_TASK, each
+    with the flight's versions, of which there are at most a few for each day."""
+    valid = resolved.where("valid")
+    asked = valid.groupBy(*_FLIGHT).agg(F.ceil(F.count("*") / REQUESTS_PER_TASK).cast("int").alias("parts"))
+    versions = _known_versions(flights, asked)
+    found = _running_records(versions, valid.join(asked, _FLIGHT)).unionByName(_moved_records(versions, valid))
+    everyone = resolved.select("request_id").unionByName(found, allowMissingColumns=True)
+    total = everyone.groupBy("request_id").agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in _COUNTS], F.max("last").alias("last"))
+    return total.select("request_id", F.col("n").alias("n_flights"), "n_cancelled", ratio(F.col("n_cancelled"), F.col("n")).alias("cancel_rate"),
+                        ratio(F.col("delay"), F.col("n_delays")).alias("avg_arr_delay"), F.col("last.flight_date").alias("last_flight_date"),
+                        F.col("last.gone").alias("last_cancelled"))

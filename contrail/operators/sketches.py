@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from contrail.functions.columns import is_known_tail
 from contrail.operators.filters import with_arrival_delay, with_known_tail
 
 # percentile_approx accuracy: rank error at most 1 / accuracy of the count.
@@ -15,6 +16,41 @@ QUANTILE_ACCURACY = 10_000
 HLL_LG_K = 14
 
 
+# Size of the stored quantile sketches: rank error about 0.35%, also after
+# any number of merges.
+KLL_K = 800
+
+
+def monthly_carrier_profiles(flights: DataFrame) -> DataFrame:
+    """One summary per carrier and flight month that can be merged with others:
+    arrivals, a quantile sketch of their delays and a sketch of the aircraft."""
+    tail = F.when(is_known_tail("tail_num"), F.col("tail_num"))
+    return flights.groupBy("carrier", "year", "month").agg(
+        F.count("arr_delay").alias("n_arrived"), F.kll_sketch_agg_bigint(F.col("arr_delay").cast("long"), KLL_K).alias("delays"),
+        F.hll_sketch_agg(tail, HLL_LG_K).alias("tails"))
+
+
+def merge_profiles(profiles: DataFrame, *keys: str | Column) -> DataFrame:
+    """Merge summaries that share ``keys``; the result is such a summary too."""
+    return profiles.groupBy(*keys).agg(
+        F.sum("n_arrived").alias("n_arrived"), F.kll_merge_agg_bigint("delays", KLL_K).alias("delays"), F.hll_union_agg("tails").alias("tails"))
+
+
+def trailing_profiles(profiles: DataFrame, months: int = 12) -> DataFrame:
+    """Per carrier and month with a summary, the delay percentiles and the
+    number of aircraft over the ``months`` calendar months up to it. Each
+    summary is copied to the months whose span it belongs to, and no flight is
+    read again."""
+    at = F.col("year") * 12 + F.col("month") - 1
+    present = profiles.select("carrier", at.alias("span"))
+    spread = profiles.withColumn("span", F.explode(F.sequence(at, at + months - 1)))
+    merged = merge_profiles(spread.join(present, ["carrier", "span"], "left_semi"), "carrier", "span")
+    quantile = lambda q: F.when(F.col("n_arrived") > 0, F.kll_sketch_get_quantile_bigint("delays", F.lit(q))).cast("int")
+    return merged.select(
+        "carrier", F.floor(F.col("span") / 12).cast("int").alias("year"), (F.col("span") % 12 + 1).cast("int").alias("month"), "n_arrived",
+        quantile(0.5).alias("p50"), quantile(0.9).alias("p90"), quantile(0.99).alias("p99"), F.hll_sketch_estimate("tails").alias("n_tails"))
+
+
 def delay_quantiles(flights: DataFrame, key: str = "carrier",
                     accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
     """Median, 90th and 99th percentile of arrival delay per key, each a

@@ -13,8 +13,11 @@ from pyspark.sql import functions as F
 from contrail.operators import delays as D
 from contrail.operators.filters import select_years
 from contrail.operators.joins import join_airports
+from contrail.operators.sketches import (delay_quantiles, distinct_tails, merge_profiles, monthly_carrier_profiles,
+                                         trailing_profiles)
 from contrail.session import run_folder
-from contrail.sinks.writers import materialize, ordered, report_text, write_lines
+from contrail.sinks.writers import (has_version, materialize, ordered, read_current, report_text, write_lines,
+                                    write_table_version)
 from contrail.sources.tables import FLIGHT_COLUMNS, airports, flights, read_table
 
 
@@ -464,17 +467,31 @@ FROM parts GROUP BY carrier
 """
 
 
+def add_carrier_profiles(new_flights: DataFrame, root: str) -> None:
+    """Add newly loaded flights, each once, to the stored monthly carrier
+    summaries. Earlier flights are not read: their summaries are merged with
+    those of the new ones and stored as a new version."""
+    new = monthly_carrier_profiles(new_flights)
+    if has_version(new_flights.sparkSession, root):
+        new = merge_profiles(read_current(new_flights.sparkSession, root).unionByName(new), "carrier", "year", "month")
+    write_table_version(new, root)
+
+
+def trailing_year_carrier_profile(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Delay percentiles and aircraft of each carrier over the trailing twelve
+    months, answered from stored monthly summaries."""
+    root = f"{out_dir or run_folder(spark, 'trailing_year_carrier_profile')}/profiles"
+    add_carrier_profiles(flights(spark, tables_dir), root)
+    return trailing_profiles(read_current(spark, root))
+
+
 def approx_delay_quantiles_by_carrier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of arrival delay per carrier."""
-    from contrail.operators.sketches import delay_quantiles
-
     return delay_quantiles(flights(spark, tables_dir))
 
 
 def approx_distinct_tails_by_carrier_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate distinct aircraft per carrier and year."""
-    from contrail.operators.sketches import distinct_tails
-
     return distinct_tails(flights(spark, tables_dir))
 
 

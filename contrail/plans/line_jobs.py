@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from contrail.functions.columns import CANCELLATION_REASONS, parse_int
 from contrail.operators import delays as D
@@ -41,7 +42,7 @@ def _airports(spark: SparkSession, tables_dir: str | None, airport_list: DataFra
     return airports(spark, tables_dir) if airport_list is None else airport_list
 
 
-def _positions(lines: DataFrame, **named: int) -> DataFrame:
+def positions(lines: DataFrame, **named: int) -> DataFrame:
     """Header-free lines with the named positions parsed: text for
     ``dest``/``carrier``, strict integers otherwise."""
     fielded = L.with_fields(L.drop_headers(lines))
@@ -61,7 +62,7 @@ def airport_delay_report(spark: SparkSession, tables_dir: str | None, out_dir: s
     ``report/`` as the joined lines ordered by code. The totals are stored
     once and every later step reads the stored copy."""
     out = out_dir or run_folder(spark, "airport_delay_report")
-    rows = _positions(_lines(spark, tables_dir, lines), arr_delay=L.ARR_DELAY, dest=L.DEST)
+    rows = positions(_lines(spark, tables_dir, lines), arr_delay=L.ARR_DELAY, dest=L.DEST)
     totals = materialize(D.total_arrival_delay(rows, "dest"), f"{out}/totals_table")
     write_report(totals, f"{out}/totals", "dest", "total_arr_delay")
     top = top_k(totals, [F.desc("total_arr_delay"), F.asc("dest")], k, "delay_rank")
@@ -72,13 +73,9 @@ def airport_delay_report(spark: SparkSession, tables_dir: str | None, out_dir: s
     return report
 
 
-def carrier_delay_summary(spark: SparkSession, tables_dir: str | None, out_dir: str | None = None,
-                          lines: DataFrame | None = None) -> DataFrame:
-    """The carrier summary job from raw lines; writes
+def write_carrier_summary(rows: DataFrame, out: str) -> DataFrame:
+    """Summarise delays per carrier and write
     ``carrier<TAB>arrMin arrMax depMin depMax mean count`` ordered by carrier."""
-    out = out_dir or run_folder(spark, "carrier_delay_summary")
-    rows = _positions(_lines(spark, tables_dir, lines), carrier=L.CARRIER, arr_delay=L.ARR_DELAY,
-                      dep_delay=L.DEP_DELAY)
     summary = materialize(D.carrier_summary(rows), f"{out}/summary_table")
     write_report(summary, f"{out}/summary", "carrier", "min_arr_delay", "max_arr_delay",
                  "min_dep_delay", "max_dep_delay", "avg_dep_delay", "n_flights", order_by=["carrier"],
@@ -86,10 +83,17 @@ def carrier_delay_summary(spark: SparkSession, tables_dir: str | None, out_dir:
     return summary
 
 
-def _calendar_files(spark: SparkSession, tables_dir: str | None, out_dir: str | None, key: str,
-                    position: int, n: int, job: str, lines: DataFrame | None) -> DataFrame:
-    out = out_dir or run_folder(spark, job)
-    rows = _positions(_lines(spark, tables_dir, lines), arr_delay=L.ARR_DELAY, **{key: position})
+def carrier_delay_summary(spark: SparkSession, tables_dir: str | None, out_dir: str | None = None,
+                          lines: DataFrame | None = None) -> DataFrame:
+    """The carrier summary job from raw lines."""
+    rows = positions(_lines(spark, tables_dir, lines), carrier=L.CARRIER, arr_delay=L.ARR_DELAY,
+                      dep_delay=L.DEP_DELAY)
+    return write_carrier_summary(rows, out_dir or run_folder(spark, "carrier_delay_summary"))
+
+
+def write_calendar_totals(rows: DataFrame, key: str, n: int, out: str) -> DataFrame:
+    """Sum arrival delay per ``key`` and write each sum into output file
+    number ``key mod n``."""
     totals = D.total_arrival_delay(rows.where(F.col(key).isNotNull()), key)
     stored = materialize(totals.select(F.pmod(F.col(key), F.lit(n)).alias("bucket"), key,
                                        "total_arr_delay"), f"{out}/totals_table")
@@ -97,6 +101,12 @@ def _calendar_files(spark: SparkSession, tables_dir: str | None, out_dir: str |
     return stored
 
 
+def _calendar_files(spark: SparkSession, tables_dir: str | None, out_dir: str | None, key: str,
+                    position: int, n: int, job: str, lines: DataFrame | None) -> DataFrame:
+    rows = positions(_lines(spark, tables_dir, lines), arr_delay=L.ARR_DELAY, **{key: position})
+    return write_calendar_totals(rows, key, n, out_dir or run_folder(spark, job))
+
+
 def monthly_delay_files(spark: SparkSession, tables_dir: str | None, out_dir: str | None = None,
                         lines: DataFrame | None = None) -> DataFrame:
     """Summed arrival delay per month from raw lines, each month written to
@@ -173,14 +183,34 @@ def saved_totals_airport_report(spark: SparkSession, tables_dir: str | None, out
 INGEST_COLUMNS = [n for n, _ in FLIGHT_FIELDS] + ["source_file", "line_no", "landed_at"]
 
 
-def ingest_flight_lines(lines: DataFrame, table_dir: str, quarantine_dir: str) -> None:
+def _empty_left_partitions(spark: SparkSession, root: str, files: DataFrame, written: DataFrame, schema: StructType) -> None:
+    """Leave nothing in partitions that an earlier version of the landed
+    ``files`` filled and the present one (``written``) does not. A dynamic
+    overwrite replaces only partitions that it has rows for, so these few are
+    overwritten with an empty file each."""
+    keys = written.columns
+    folder = F.regexp_replace("_metadata.file_path", "/[^/]*$", "")
+    stored = spark.read.schema(schema).parquet(root).select(*keys, folder.alias("folder")).distinct()
+    left = stored.join(files, "source_file", "left_semi").join(written.distinct(), keys, "left_anti").select("folder").collect()
+    empty = spark.createDataFrame([], StructType([f for f in schema if f.name not in keys]))
+    jvm = spark.sparkContext._jvm
+    for row in left:
+        path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(row.folder)).toString()
+        empty.write.mode("overwrite").parquet(path)
+
+
+def ingest_flight_lines(lines: DataFrame, table_dir: str, quarantine_dir: str, files: DataFrame | None = None) -> None:
     """Validate lines, write good ones as typed rows partitioned by year,
     month and source file and rejected ones, with their reason, to quarantine.
 
-    Both writes replace only what the same files gave before (dynamic
-    partition overwrite): landing a file again leaves the tables unchanged,
-    and a late file adds to the months that it touches. Lines are parsed once:
-    the checked rows stay on the executors' disks until both are written."""
+    Both writes replace all that the same files gave before, and only that:
+    landing a file again leaves the tables unchanged, a corrected version leaves
+    nothing of the one before it, and a late file adds to the months that it
+    touches. ``files`` (source_file) names the landed files where some may have
+    no line left. Lines are parsed once: the checked rows stay on the executors'
+    disks until both are written."""
+    spark = lines.sparkSession
+    files = (lines if files is None else files).select("source_file").distinct()
     checked = L.checked_lines(lines).drop("fields").persist(StorageLevel.DISK_ONLY)
     good = clustered(L.good_rows(checked, ["source_file", "line_no", "landed_at"]), "year", "month", "source_file")
     (good.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -188,6 +218,8 @@ def ingest_flight_lines(lines: DataFrame, table_dir: str, quarantine_dir: str) -
     bad = L.rejected_rows(checked)
     (bad.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("reason", "source_file").parquet(quarantine_dir))
+    _empty_left_partitions(spark, table_dir, files, good.select("year", "month", "source_file"), good.schema)
+    _empty_left_partitions(spark, quarantine_dir, files, bad.select("reason", "source_file"), bad.schema)
     checked.unpersist()
 
 

@@ -59,6 +59,31 @@ FROM l GROUP BY tail_num, flight_date
 """
 
 
+def late_aircraft_root_causes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The legs where late-aircraft delay began, with what they caused."""
+    return A.late_aircraft_causes(A.flown_legs(flights(spark, tables_dir)))
+
+
+# Each delayed leg is followed back leg by leg.
+LATE_AIRCRAFT_ROOT_CAUSES_SQL = f"""
+WITH RECURSIVE cur AS (SELECT * FROM flights QUALIFY ROW_NUMBER() OVER (PARTITION BY {_KEY}
+             ORDER BY loaded_at DESC, source_file DESC) = 1),
+l AS (SELECT *, make_date(year, month, day_of_month) AS flight_date, CAST(ROW_NUMBER() OVER (
+             PARTITION BY tail_num, year, month, day_of_month ORDER BY crs_dep_time, carrier, flight_num, origin) AS INTEGER) AS leg_no
+      FROM cur WHERE cancelled = 0 AND tail_num IS NOT NULL AND tail_num NOT IN ('0', 'UNKNOW')),
+t AS (SELECT tail_num, flight_date, leg_no AS hit_leg, leg_no AS reached, late_aircraft_delay AS minutes FROM l WHERE late_aircraft_delay > 0
+      UNION ALL
+      SELECT t.tail_num, t.flight_date, t.hit_leg, p.leg_no, t.minutes
+      FROM t JOIN l c ON c.tail_num = t.tail_num AND c.flight_date = t.flight_date AND c.leg_no = t.reached
+             JOIN l p ON p.tail_num = t.tail_num AND p.flight_date = t.flight_date AND p.leg_no = t.reached - 1 AND p.dest = c.origin
+      WHERE c.late_aircraft_delay > 0),
+h AS (SELECT tail_num, flight_date, hit_leg, MIN(reached) AS leg_no, ANY_VALUE(minutes) AS minutes FROM t GROUP BY 1, 2, 3),
+g AS (SELECT tail_num, flight_date, leg_no, COUNT(*) AS n_hit, CAST(SUM(minutes) AS BIGINT) AS minutes FROM h GROUP BY 1, 2, 3)
+SELECT tail_num, flight_date, leg_no, carrier, flight_num, origin, dest, carrier_delay, weather_delay, nas_delay, security_delay, n_hit, minutes
+FROM g JOIN l USING (tail_num, flight_date, leg_no)
+"""
+
+
 def missed_connections(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of planned connections that delays broke, by airport and carrier."""
     return A.missed_connections(flights(spark, tables_dir))

@@ -106,6 +106,11 @@ def _versions(spark: SparkSession, root: str) -> list[int]:
     return sorted(found)
 
 
+def has_version(spark: SparkSession, root: str) -> bool:
+    """Whether :func:`read_current` finds a committed version."""
+    return bool(_versions(spark, root))
+
+
 def write_table_version(df: DataFrame, root: str, partition_by: list[str] | None = None,
                         version: int | None = None) -> str:
     """Write ``df`` as a new version of the table at ``root`` in one job and

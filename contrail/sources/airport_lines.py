@@ -15,18 +15,22 @@ from pyspark.sql import functions as F
 # quote) or an unquoted run without commas or quotes.
 _TOKEN = r'(?:^|,)("[^"]*+(?:""[^"]*+)*+"|[^,"]*)'
 
+# Casting alone would also take Java's notation, such as 2.5d.
+_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+
 AIRPORT_TEXT_FIELDS = ["iata", "airport", "city", "state", "country"]
 N_AIRPORT_FIELDS = 7
 
 
 def _unquote(tok: Column) -> Column:
     quoted = tok.startswith('"') & tok.endswith('"') & (F.length(tok) >= 2)
-    body = F.regexp_replace(F.regexp_extract(tok, r'^"(.*)"$', 1), '""', '"')
+    body = F.replace(F.substring(tok, F.lit(2), F.length(tok) - 2), F.lit('""'), F.lit('"'))
     return F.when(quoted, body).when(tok == "NA", F.lit(None)).otherwise(tok)
 
 
 def _number(tok: Column) -> Column:
-    return F.btrim(_unquote(tok)).try_cast("double")
+    text = F.btrim(_unquote(tok))
+    return F.when(text.rlike(_NUMBER), text.try_cast("double"))
 
 
 def parse_airport_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
@@ -36,7 +40,8 @@ def parse_airport_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     split into exactly seven fields are skipped. Unquoted ``NA`` is null; a
     latitude or longitude that is not a number (after removing quotes) is
     null."""
-    line = F.regexp_replace(F.col(line_col), "\r$", "")
+    whole_line = F.col(line_col)
+    line = F.when(whole_line.endswith("\r"), F.left(whole_line, F.length(whole_line) - 1)).otherwise(whole_line)
     toks = F.regexp_extract_all(line, F.lit(_TOKEN), 1)
     whole = F.regexp_extract_all(line, F.lit(_TOKEN), 0)
     keep = [c for c in lines.columns if c != line_col]
