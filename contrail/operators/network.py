@@ -65,6 +65,8 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = DAMPING,
                .select("node", F.col("has_out").isNull().alias("is_sink"))
                .checkpoint())
     n = flagged.count()
+    if not n:
+        return nodes.select("node", F.lit(None).cast("double").alias("rank"))
     ranks = flagged.withColumn("rank", F.lit(1.0 / n))
     dangling = flagged.agg(F.count_if("is_sink")).first()[0] / n
     held = None

@@ -12,11 +12,11 @@ from __future__ import annotations
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from contrail.plans.models import train_cancellation_risk
 from contrail.session import run_folder
 from contrail.sinks.writers import read_current
+from contrail.sources.flight_lines import parse_flight_lines
 from contrail.sources.tables import airports
 from contrail.streaming import jobs as J
 from contrail.streaming.sources import stream_table
@@ -28,17 +28,17 @@ def request_dedup_stream(spark: SparkSession, tables_dir: str, out_dir: str | No
     out = out_dir or run_folder(spark, "request_dedup_stream")
     source = stream_table(spark, tables_dir, "risk_requests", max_files_per_trigger)
     J.keep_requests(source, f"{out}/requests", f"{out}/checkpoint")
-    return J.read_batches(spark, f"{out}/requests", source.schema).select(*source.columns)
+    return spark.read.schema(source.schema).parquet(f"{out}/requests").select(*source.columns)
 
 
 def request_volume_windows(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                            max_files_per_trigger: int | None = None) -> DataFrame:
-    """Hourly counts of on-time and late requests."""
+    """Hourly counts of on-time and late requests. Returns all hours so far;
+    ``windows/emitted`` below ``out_dir`` has those that each batch emitted."""
     out = out_dir or run_folder(spark, "request_volume_windows")
     source = stream_table(spark, tables_dir, "risk_requests", max_files_per_trigger)
     J.keep_requests(source, f"{out}/requests", f"{out}/checkpoint", f"{out}/windows")
-    counts = J.read_batches(spark, f"{out}/windows", "window_start timestamp, n_requests long, n_late long")
-    return counts.groupBy("window_start").agg(F.sum("n_requests").alias("n_requests"), F.sum("n_late").alias("n_late"))
+    return read_current(spark, f"{out}/windows/state").select("window_start", "n_requests", "n_late")
 
 
 def streaming_delay_by_destination(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
@@ -67,7 +67,8 @@ def incremental_line_ingest_stream(spark: SparkSession, tables_dir: str, out_dir
     out = out_dir or run_folder(spark, "incremental_line_ingest_stream")
     source = stream_table(spark, tables_dir, "flight_lines", max_files_per_trigger)
     J.ingest_line_stream(source, f"{out}/flights", f"{out}/quarantine", f"{out}/checkpoint")
-    return spark.read.parquet(f"{out}/flights").select(*INGEST_COLUMNS)
+    schema = parse_flight_lines(source).schema  # without a good line there is no file to take it from
+    return spark.read.schema(schema).parquet(f"{out}/flights").select(*INGEST_COLUMNS)
 
 
 def stream_cancellation_risk(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
@@ -83,7 +84,7 @@ def stream_cancellation_risk(spark: SparkSession, tables_dir: str, out_dir: str
     source = stream_table(spark, tables_dir, "risk_requests", max_files_per_trigger)
     scored = J.score_request_stream(source, airports(spark, tables_dir), model)
     J.append_to_files(scored, f"{out}/scores", f"{out}/checkpoint")
-    return spark.read.parquet(f"{out}/scores").select("request_id", "received_at", "p_cancel")
+    return spark.read.schema(scored.schema).parquet(f"{out}/scores").select("request_id", "received_at", "p_cancel")
 
 
 REQUEST_DEDUP_STREAM_SQL = "SELECT DISTINCT ON (request_id) * FROM risk_requests"

@@ -25,45 +25,78 @@ from contrail.sources.flight_lines import checked_lines, good_rows, rejected_row
 # A request arriving this long after it was made is late.
 LATE_AFTER_SECONDS = 2 * 3600
 
+# An hour's counts are emitted this long after it has ended.
+CLOSES_AFTER_SECONDS = 2 * 3600
 
-def read_batches(spark: SparkSession, root: str, schema: StructType | str) -> DataFrame:
-    """The rows stored in ``batch=<id>`` folders, with their ``batch``."""
-    return spark.read.schema(schema).parquet(root)
+WINDOW_STATE = "window_start timestamp, n_requests long, n_late long, latest timestamp, due boolean, emit boolean"
+
+
+def _days(spark: SparkSession, root: str, schema: StructType, days: list[int]) -> DataFrame:
+    """Stored requests of these days only; no other folder is looked into."""
+    jvm = spark.sparkContext._jvm
+    fs = jvm.org.apache.hadoop.fs.Path(root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    known = [path for path in (f"{root}/day={day}" for day in days) if fs.exists(jvm.org.apache.hadoop.fs.Path(path))]
+    if not known:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", root).parquet(*known)
 
 
 def store_new_requests(batch: DataFrame, batch_id: int, root: str) -> DataFrame:
     """Store the requests of a batch that no earlier batch had, once each,
     and return them.
 
-    Repeats of a request are identical, so they were received on the same
-    UTC day and only the stored requests of the batch's days are read. A
-    replayed batch rewrites its own folder and does not compare itself with
-    it. So the stored requests are the same however the stream was cut into
-    batches, in whatever order its files landed."""
+    Repeats of a request are identical, so they were received on the same UTC
+    day. Requests are stored by day and then by batch, and a batch opens the
+    folders of its own days only, however long the stream has run. A replayed
+    batch rewrites its own folders and does not compare itself with them. So the
+    stored requests are the same however the stream was cut into batches, in
+    whatever order its files landed."""
     spark = batch.sparkSession
     day = F.coalesce(F.floor(F.unix_seconds("received_at") / 86_400), F.lit(0)).cast("int")
-    new = batch.dropDuplicates(["request_id"]).withColumn("day", day)
-    schema = new.schema
-    if batch_id:
-        days = new.select("day").distinct()
-        seen = (read_batches(spark, root, schema).where(F.col("batch") < batch_id)
-                .join(F.broadcast(days), "day", "left_semi")
-                .select(F.col("day").alias("_day"), F.col("request_id").alias("_id")))
-        new = new.join(seen, (F.col("day") == F.col("_day")) & F.col("request_id").eqNullSafe(F.col("_id")),
-                       "left_anti")
-    path = f"{root}/batch={batch_id}"
-    new.write.mode("overwrite").partitionBy("day").parquet(path)
-    return spark.read.schema(schema).parquet(path).select(*batch.columns)
+    new = batch.dropDuplicates(["request_id"]).withColumns({"day": day, "batch": F.lit(batch_id).cast("int")})
+    days = [row.day for row in new.select("day").distinct().collect()]
+    seen = _days(spark, root, new.schema, days).where(F.col("batch") < batch_id).select(F.col("day").alias("_day"), F.col("request_id").alias("_id"))
+    new = new.join(seen, (F.col("day") == F.col("_day")) & F.col("request_id").eqNullSafe(F.col("_id")), "left_anti")
+    new.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day", "batch").parquet(root)
+    return _days(spark, root, new.schema, days).where(F.col("batch") == batch_id).select(*batch.columns)
 
 
 def request_volume(requests: DataFrame) -> DataFrame:
-    """On-time and late requests per UTC hour of request time."""
+    """On-time and late requests per UTC hour of request time, and the latest
+    time of an on-time one."""
     late = (F.unix_micros("received_at") - F.unix_micros("requested_at")) > LATE_AFTER_SECONDS * 1_000_000
     return (requests.withColumn("late", late)
             .groupBy(F.window("requested_at", "1 hour"))
             .agg(F.count_if(~F.col("late")).cast("bigint").alias("n_requests"),
-                 F.count_if(F.col("late")).cast("bigint").alias("n_late"))
-            .select(F.col("window.start").alias("window_start"), "n_requests", "n_late"))
+                 F.count_if(F.col("late")).cast("bigint").alias("n_late"),
+                 F.max(F.when(~F.col("late"), F.col("requested_at"))).alias("latest"))
+            .select(F.col("window.start").alias("window_start"), "n_requests", "n_late", "latest"))
+
+
+def update_windows(new_requests: DataFrame, batch_id: int, root: str) -> None:
+    """Add a batch's new requests to the hourly counts and emit the hours that
+    are due: each once CLOSES_AFTER_SECONDS of request time have passed since its
+    end, and again whenever a late request changes it.
+
+    ``state/version=<batch>`` holds all hours after a batch. A batch reads only what
+    the one before it left, and a restart goes on from there. ``emitted/batch=<batch>``
+    holds what the batch emitted. Time passes with on-time requests only, so a
+    late or wrongly dated one closes no hour."""
+    spark = new_requests.sparkSession
+    counts = request_volume(new_requests).withColumns({"due": F.lit(False), "changed": F.lit(True)})
+    if batch_id:
+        before = spark.read.schema(WINDOW_STATE).parquet(f"{root}/state/version={batch_id - 1}")
+        counts = counts.unionByName(before.drop("emit").withColumn("changed", F.lit(False)))
+    total = counts.groupBy("window_start").agg(
+        F.sum("n_requests").alias("n_requests"), F.sum("n_late").alias("n_late"), F.max("latest").alias("latest"),
+        F.bool_or("due").alias("was_due"), F.bool_or("changed").alias("changed"))
+    now = total.agg(F.unix_seconds(F.max("latest"))).first()[0]
+    passed = F.lit(False) if now is None else F.unix_seconds("window_start") + 3600 + CLOSES_AFTER_SECONDS <= now
+    due = F.col("was_due") | passed
+    after = total.select("window_start", "n_requests", "n_late", "latest", due.alias("due"), (due & (F.col("changed") | ~F.col("was_due"))).alias("emit"))
+    path = write_table_version(after, f"{root}/state", version=batch_id)
+    emitted = spark.read.schema(WINDOW_STATE).parquet(path).where("emit").select("window_start", "n_requests", "n_late")
+    emitted.write.mode("overwrite").parquet(f"{root}/emitted/batch={batch_id}")
 
 
 def running_delay_by_destination(flights: DataFrame) -> DataFrame:
@@ -86,12 +119,11 @@ def score_request_stream(requests: DataFrame, airports: DataFrame, model: Pipeli
 def keep_requests(stream: DataFrame, requests_root: str, checkpoint_dir: str, volume_root: str | None = None,
                   available_now: bool = True) -> StreamingQuery:
     """Store each request of a stream once. With ``volume_root``, each batch
-    also adds the hourly counts of its new requests there; the sums over all
-    batches are the counts of the whole stream."""
+    also keeps the hourly counts of requests there (see :func:`update_windows`)."""
     def write(batch: DataFrame, batch_id: int) -> None:
         new = store_new_requests(batch, batch_id, requests_root)
         if volume_root:
-            request_volume(new).write.mode("overwrite").parquet(f"{volume_root}/batch={batch_id}")
+            update_windows(new, batch_id, volume_root)
 
     w = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_dir)
     if available_now:

@@ -14,6 +14,7 @@ from contrail.models.cancellation_risk import score_requests
 from contrail.plans import line_jobs, models, streams
 from contrail.plans.requests import resolved_requests
 from contrail.sources.flight_lines import parse_flight_lines, reject_flight_lines
+from contrail.streaming import jobs
 from tests.conftest import tables
 
 
@@ -81,6 +82,41 @@ def test_late_requests_count_in_their_own_window(spark, scratch):
     assert hours == {("02 10", 2, 0), ("02 15", 1, 0), ("01 09", 0, 1)}
 
 
+def test_hours_are_emitted_when_due_and_again_when_late_requests_change_them(spark, scratch):
+    """Made-up requests, one for each batch."""
+    t = lambda text: pd.Timestamp(f"2020-01-02 {text}", tz="UTC")
+    rows = [("a", t("10:10"), t("10:11")), ("b", t("12:59"), t("13:00")), ("c", t("13:00"), t("13:01")), ("d", t("10:30"), t("13:30")),
+            ("e", t("10:40"), t("12:00")), ("e", t("10:40"), t("12:00")), ("f", t("23:00"), t("02:00")), ("g", t("20:00"), t("23:59"))]
+    src = pd.DataFrame(rows, columns=["request_id", "requested_at", "received_at"]).astype(
+        {c: "datetime64[us, UTC]" for c in ("requested_at", "received_at")})
+    _land(src.iloc[:4], f"{scratch}/t/risk_requests.parquet", [1] * 4)
+    streams.request_volume_windows(spark, f"{scratch}/t", f"{scratch}/out", max_files_per_trigger=1)
+    _land(src.iloc[4:], f"{scratch}/t/risk_requests.parquet", [1] * 4)
+    streams.request_volume_windows(spark, f"{scratch}/t", f"{scratch}/out", max_files_per_trigger=1)
+    emitted = spark.read.parquet(f"{scratch}/out/windows/emitted").selectExpr("batch", "date_format(window_start, 'HH') h", "n_requests", "n_late")
+    found = sorted(map(tuple, emitted.collect()))
+    # 10:00 to 11:00 is due from 13:00 on; request f is early and moves the time to 23:00.
+    assert found == [(2, "10", 1, 0), (3, "10", 1, 1), (4, "10", 2, 1), (6, "12", 1, 0), (6, "13", 1, 0), (7, "20", 0, 1)]
+
+
+def test_a_batch_opens_only_the_days_it_brings(spark, scratch, monkeypatch):
+    """Made-up requests over many days; the folders that each batch reads."""
+    day = lambda i: pd.Timestamp("2020-01-01", tz="UTC") + pd.Timedelta(days=i)
+    src = pd.DataFrame([(i // 2, day(i // 2), day(i // 2)) for i in range(12)], columns=["request_id", "requested_at", "received_at"]).astype(
+        {c: "datetime64[us, UTC]" for c in ("requested_at", "received_at")})
+    opened, days_of = [], jobs._days
+    monkeypatch.setattr(jobs, "_days", lambda spark, root, schema, days: opened.append(len(days)) or days_of(spark, root, schema, days))
+    _land(src, f"{scratch}/t/risk_requests.parquet", [1] * len(src))
+    assert streams.request_dedup_stream(spark, f"{scratch}/t", f"{scratch}/out", max_files_per_trigger=1).count() == 6
+    assert opened == [1] * 24
+
+
+def test_lines_without_a_good_one_give_an_empty_table(spark, scratch):
+    _land(pd.DataFrame([("f", 1, pd.Timestamp("2020-01-01", tz="UTC"), "cut,short")], columns=["source_file", "line_no", "landed_at", "line"]).astype(
+        {"landed_at": "datetime64[us, UTC]"}), f"{scratch}/t/flight_lines.parquet", [1])
+    assert streams.incremental_line_ingest_stream(spark, f"{scratch}/t", f"{scratch}/out").count() == 0
+
+
 def test_running_totals_restart(spark, landing, scratch):
     src = pd.read_parquet(f"{tables('odd')}/flights.parquet")
     out = os.path.join(scratch, "out")
