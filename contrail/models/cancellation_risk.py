@@ -13,6 +13,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import Bucketizer, FeatureHasher
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -52,8 +53,15 @@ def risk_pipeline(reg: float = 0.001, max_iter: int = 100, more: tuple[str, ...]
     return Pipeline(stages=[hasher, lr])
 
 
-def fit_risk_model(flights: DataFrame) -> PipelineModel:
-    return risk_pipeline().fit(training_rows(flights))
+def _fit(rows: DataFrame, more: tuple[str, ...] = ()) -> PipelineModel:
+    if rows.isEmpty():
+        raise ValueError("no flight with a known outcome to learn from")
+    return risk_pipeline(more=more).fit(rows)
+
+
+def fit_risk_model(flights: DataFrame, years: tuple[int, int] | None = None) -> PipelineModel:
+    """Learn from all flights, or from those of ``years`` (both included)."""
+    return _fit(training_rows(flights if years is None else flights.where(F.col("year").between(*years))))
 
 
 def cancel_probability(model: PipelineModel, featured: DataFrame) -> DataFrame:
@@ -70,13 +78,13 @@ def score_requests(model: PipelineModel, resolved: DataFrame, keep: list[str]) -
     return scored.select(*keep, F.when(F.col("valid"), F.col("p_cancel")).alias("p_cancel"))
 
 
-def evaluate(flights: DataFrame, train_years: tuple[int, int], test_year: int) -> DataFrame:
+def evaluate(flights: DataFrame, train_years: tuple[int, int], test_year: int,
+             model: PipelineModel | None = None) -> DataFrame:
     """Fit on ``train_years`` (inclusive), score ``test_year``; one row with
-    the row counts and the exact area under the ROC curve."""
-    rows = training_rows(flights)
-    train = rows.where(F.col("year").between(*train_years))
-    test = rows.where(F.col("year") == test_year)
-    model = risk_pipeline().fit(train)
+    the row counts and the exact area under the ROC curve. A ``model`` that
+    :func:`fit_risk_model` has fitted on these years is used as it is."""
+    test = training_rows(flights).where(F.col("year") == test_year)
+    model = model or fit_risk_model(flights, train_years)
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="rawPrediction", labelCol="label",
                                               metricName="areaUnderROC", numBins=0)
     auc = evaluator.evaluate(model.transform(test))
@@ -89,7 +97,7 @@ def evaluate(flights: DataFrame, train_years: tuple[int, int], test_year: int) -
 
 
 def calibration(flights: DataFrame, train_years: tuple[int, int], test_year: int,
-                n_bins: int = 10) -> DataFrame:
+                n_bins: int = 10, model: PipelineModel | None = None) -> DataFrame:
     """Held-out calibration: fit on ``train_years``, score ``test_year``
     and compare mean predicted probability with the observed cancellation
     rate in ``n_bins`` risk bands of roughly equal size.
@@ -99,7 +107,7 @@ def calibration(flights: DataFrame, train_years: tuple[int, int], test_year: int
     two numbers each, bucketed and aggregated in one distributed pass."""
     checkpoint_root(flights.sparkSession)
     rows = training_rows(flights)
-    model = risk_pipeline().fit(rows.where(F.col("year").between(*train_years)))
+    model = model or fit_risk_model(flights, train_years)
     scored = (cancel_probability(model, rows.where(F.col("year") == test_year)).select("p_cancel", "label")
               .checkpoint())
     edges = scored.approxQuantile("p_cancel", [i / n_bins for i in range(1, n_bins)], 1e-4)
@@ -111,12 +119,13 @@ def calibration(flights: DataFrame, train_years: tuple[int, int], test_year: int
                  F.max("p_cancel").alias("max_p_cancel")))
 
 
-def risk_by_route(flights: DataFrame, train_years: tuple[int, int], test_year: int) -> DataFrame:
+def risk_by_route(flights: DataFrame, train_years: tuple[int, int], test_year: int,
+                  model: PipelineModel | None = None) -> DataFrame:
     """Held-out route risk map: fit on ``train_years``, score every flight
     of ``test_year`` and report per route (normalised codes) the flights,
     the mean predicted cancellation probability and the observed rate."""
     rows = training_rows(flights)
-    model = risk_pipeline().fit(rows.where(F.col("year").between(*train_years)))
+    model = model or fit_risk_model(flights, train_years)
     scored = cancel_probability(model, rows.where(F.col("year") == test_year))
     return (scored.groupBy(F.col("f_origin").alias("origin"), F.col("f_dest").alias("dest"))
             .agg(F.count("*").alias("n_flights"), F.avg("p_cancel").alias("mean_p_cancel"),
@@ -128,8 +137,41 @@ def risk_by_route_month(flights: DataFrame, train_years: tuple[int, int], test_y
     per route (codes as stored) and month of ``test_year``, the flights, the
     cancelled ones, their share and the mean predicted probability."""
     rows = training_rows(flights).withColumn("f_month", F.col("month").cast("string"))
-    model = risk_pipeline(more=("f_month",)).fit(rows.where(F.col("year").between(*train_years)))
+    model = _fit(more=("f_month",), rows=rows.where(F.col("year").between(*train_years)))
     scored = cancel_probability(model, rows.where(F.col("year") == test_year))
     return scored.groupBy("origin", "dest", "month").agg(
         F.count("*").alias("n_flights"), F.sum("cancelled").cast("bigint").alias("n_cancelled"),
         F.avg("cancelled").alias("observed_rate"), F.avg("p_cancel").alias("predicted_rate"))
+
+
+# Share of the raw score in a corrected probability. It orders flights that the
+# correction would give one value, and moves no probability by more than this.
+KEPT_ORDER = 0.001
+
+_ROUTE_FLIGHT = ["carrier", "flight_num", "origin", "dest"]
+
+
+def _scored_groups(model: PipelineModel, rows: DataFrame) -> DataFrame:
+    """Flights with equal features get one score: their number, the cancelled
+    ones and the score."""
+    groups = rows.groupBy(*_ROUTE_FLIGHT).agg(F.count("*").alias("n_flights"), F.sum("cancelled").cast("bigint").alias("n_cancelled"))
+    return cancel_probability(model, risk_features(groups, *_ROUTE_FLIGHT)).select(
+        *_ROUTE_FLIGHT, "n_flights", "n_cancelled", F.col("p_cancel").alias("raw_score"))
+
+
+def fit_correction(model: PipelineModel, flights: DataFrame) -> IsotonicRegressionModel:
+    """Learn from flights that the model has not seen how often a score comes
+    true: the closest probabilities that never fall as the score rises."""
+    seen = _scored_groups(model, flights.where(F.col("cancelled").isin(0, 1)))
+    if seen.isEmpty():
+        raise ValueError("no flight with a known outcome to correct the scores with")
+    seen = seen.select("raw_score", (F.col("n_cancelled") / F.col("n_flights")).alias("rate"), F.col("n_flights").cast("double").alias("weight"))
+    return IsotonicRegression(featuresCol="raw_score", labelCol="rate", weightCol="weight", predictionCol="corrected").fit(seen)
+
+
+def calibrated_risk(model: PipelineModel, correction: IsotonicRegressionModel, flights: DataFrame) -> DataFrame:
+    """Per carrier, flight number and route (text as stored): flights, cancelled
+    ones, the model's score and the probability that can be taken at face value."""
+    scored = correction.transform(_scored_groups(model, flights.where(F.col("cancelled").isin(0, 1))))
+    p = (1 - KEPT_ORDER) * F.greatest(F.lit(0.0), F.least(F.lit(1.0), F.col("corrected"))) + KEPT_ORDER * F.col("raw_score")
+    return scored.select(*_ROUTE_FLIGHT, "n_flights", "n_cancelled", "raw_score", p.alias("p_cancel"))

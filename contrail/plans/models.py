@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.regression import IsotonicRegressionModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from contrail.models import arrival_delay, cancellation_risk
 from contrail.plans.requests import resolved_requests
@@ -56,3 +58,16 @@ def cancellation_risk_by_route(spark: SparkSession, tables_dir: str) -> DataFram
 def cancellation_risk_by_route_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The held-out route risk map by calendar month, for seasonal planning."""
     return cancellation_risk.risk_by_route_month(flights(spark, tables_dir), (1998, TEST_YEAR - 1), TEST_YEAR)
+
+
+def calibrated_cancellation_risk(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Cancellation probabilities of the test year's flights: scores learnt on
+    the years up to the last but one, corrected on the year before the test
+    year. Saves both models below ``out_dir`` and applies the saved ones."""
+    out = out_dir or run_folder(spark, "calibrated_cancellation_risk")
+    history = flights(spark, tables_dir)
+    model = cancellation_risk.fit_risk_model(history, (1998, TEST_YEAR - 2))
+    model.save(f"{out}/scores")
+    cancellation_risk.fit_correction(model, history.where(F.col("year") == TEST_YEAR - 1)).save(f"{out}/correction")
+    return cancellation_risk.calibrated_risk(PipelineModel.load(f"{out}/scores"), IsotonicRegressionModel.load(f"{out}/correction"),
+                                             history.where(F.col("year") == TEST_YEAR))

@@ -12,15 +12,20 @@ from __future__ import annotations
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from contrail.models.cancellation_risk import fit_risk_model
 from contrail.plans.models import train_cancellation_risk
 from contrail.session import run_folder
 from contrail.sinks.writers import read_current
 from contrail.sources.flight_lines import parse_flight_lines
-from contrail.sources.tables import airports
+from contrail.sources.tables import airports, flights, read_table
 from contrail.streaming import jobs as J
 from contrail.streaming.sources import stream_table
 
+# Models for following predictions know only what was loaded before.
+KNOWN_UNTIL = "2009-01-01"
+
 
 def request_dedup_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                          max_files_per_trigger: int | None = None) -> DataFrame:
@@ -87,6 +92,26 @@ def stream_cancellation_risk(spark: SparkSession, tables_dir: str, out_dir: str
     return spark.read.schema(scored.schema).parquet(f"{out}/scores").select("request_id", "received_at", "p_cancel")
 
 
+def prediction_outcome_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None, model_path: str | None = None,
+                              max_files_per_trigger: int | None = None) -> DataFrame:
+    """Follow served cancellation predictions until their flights are loaded.
+
+    Without a ``model_path`` the model learns from what was loaded up to
+    KNOWN_UNTIL and is saved. Flights loaded before the first request cannot
+    settle any and do not enter the join."""
+    out = out_dir or run_folder(spark, "prediction_outcome_stream")
+    history = flights(spark, tables_dir)
+    if model_path is None:
+        model_path = f"{out}/model"
+        fit_risk_model(history.where(F.col("loaded_at") < KNOWN_UNTIL)).write().overwrite().save(model_path)
+    first = read_table(spark, tables_dir, "risk_requests").agg(F.min("requested_at")).first()[0]
+    requests = stream_table(spark, tables_dir, "risk_requests", max_files_per_trigger)
+    loaded = stream_table(spark, tables_dir, "flights", max_files_per_trigger).where(F.col("loaded_at") >= F.lit(first).cast("timestamp"))
+    outcomes = J.prediction_outcomes(requests, airports(spark, tables_dir), PipelineModel.load(model_path), loaded)
+    J.append_to_files(outcomes, f"{out}/outcomes", f"{out}/checkpoint")
+    return J.settled_requests(spark.read.schema(outcomes.schema).parquet(f"{out}/outcomes"))
+
+
 REQUEST_DEDUP_STREAM_SQL = "SELECT DISTINCT ON (request_id) * FROM risk_requests"
 
 REQUEST_VOLUME_WINDOWS_SQL = """

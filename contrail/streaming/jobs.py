@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from contrail.functions.columns import flight_date
 from contrail.models.cancellation_risk import score_requests
 from contrail.operators.cancellations import counts_by_reason
 from contrail.operators.filters import with_arrival_delay
@@ -28,6 +29,12 @@ LATE_AFTER_SECONDS = 2 * 3600
 # An hour's counts are emitted this long after it has ended.
 CLOSES_AFTER_SECONDS = 2 * 3600
 
+# Flight rows loaded this long after a request can settle what became of it.
+SETTLED_WITHIN = "60 DAYS"
+
+# A request that arrives this long behind newer ones still meets its flight.
+REQUESTS_LATE_BY = "7 days"
+
 WINDOW_STATE = "window_start timestamp, n_requests long, n_late long, latest timestamp, due boolean, emit boolean"
 
 
@@ -116,6 +123,33 @@ def score_request_stream(requests: DataFrame, airports: DataFrame, model: Pipeli
     return score_requests(model, resolve_requests(requests, airports), ["request_id", "received_at"])
 
 
+def prediction_outcomes(requests: DataFrame, airports: DataFrame, model: PipelineModel, flights: DataFrame) -> DataFrame:
+    """Join two streams: each resolved request with its served prediction, and
+    every flight row loaded in the SETTLED_WITHIN after it that may settle it.
+
+    Both sides carry a watermark, so a request is forgotten once its time has
+    passed, and a flight row once no request from before it can still arrive.
+    Requests may arrive up to REQUESTS_LATE_BY behind newer ones."""
+    keep = ["request_id", "requested_at", F.col("carrier").alias("asked_carrier"), F.col("flight_num").alias("asked_num"), "origin_code", "dest_code"]
+    served = (score_requests(model, resolve_requests(requests, airports).where("valid"), keep).withWatermark("requested_at", REQUESTS_LATE_BY))
+    loaded = flights.select("carrier", "flight_num", "origin", "dest", "cancelled", "source_file", "loaded_at", flight_date().alias("flight_date")).withWatermark("loaded_at", "1 day")
+    settles = ((F.col("carrier") == F.col("asked_carrier")) & (F.col("flight_num") == F.col("asked_num")) & (F.col("origin") == F.col("origin_code"))
+               & (F.col("loaded_at") >= F.col("requested_at")) & (F.col("loaded_at") <= F.col("requested_at") + F.expr(f"INTERVAL {SETTLED_WITHIN}"))
+               & (F.col("flight_date") >= F.to_date("requested_at")))
+    return served.join(loaded, settles).select("request_id", "p_cancel", "dest_code", "flight_date", "loaded_at", "source_file", "dest", (~F.col("cancelled").eqNullSafe(0)).alias("cancelled"))
+
+
+def settled_requests(outcomes: DataFrame) -> DataFrame:
+    """What became of each request: of the rows that the stream has joined, the
+    latest version of each flight counts, and the earliest flight that still goes
+    to the requested destination is the one asked about. Deliveries and versions
+    of a request's flight collapse here, so each request has one row."""
+    latest = (outcomes.groupBy("request_id", "dest_code", "flight_date")
+              .agg(F.max("p_cancel").alias("p_cancel"), F.max(F.struct("loaded_at", "source_file", "dest", "cancelled")).alias("flight")))
+    first = latest.where("flight.dest = dest_code").groupBy("request_id").agg(F.min(F.struct("flight_date", "p_cancel", "flight.cancelled")).alias("found"))
+    return first.select("request_id", "found.p_cancel", "found.flight_date", "found.cancelled")
+
+
 def keep_requests(stream: DataFrame, requests_root: str, checkpoint_dir: str, volume_root: str | None = None,
                   available_now: bool = True) -> StreamingQuery:
     """Store each request of a stream once. With ``volume_root``, each batch

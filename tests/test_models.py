@@ -39,6 +39,48 @@ def test_calibration_bands(spark, scale):
     assert rows[-1].observed_rate > rows[0].observed_rate
 
 
+def _auc(rows, score):
+    """Area under the ROC curve; ties count half."""
+    below, area = 0, 0.0
+    by = {}
+    for r in rows:
+        n = by.setdefault(r[score], [0, 0])
+        n[0] += r.n_cancelled
+        n[1] += r.n_flights - r.n_cancelled
+    for gone, flown in (by[x] for x in sorted(by)):
+        area += gone * (below + flown / 2)
+        below += flown
+    return area / (below * sum(r.n_cancelled for r in rows))
+
+
+def test_corrected_probabilities_can_be_taken_at_face_value(spark, scratch):
+    folder = tables("sf0.1")
+    rows = models.calibrated_cancellation_risk(spark, folder, scratch + "/m").collect()
+    known = spark.read.parquet(f"{folder}/flights.parquet").where("year = 2008 AND cancelled IN (0, 1)")
+    total = sum(r.n_cancelled for r in rows)
+    assert (sum(r.n_flights for r in rows), total) == tuple(known.selectExpr("count(*)", "sum(cancelled)").first())
+    assert _auc(rows, "p_cancel") > max(0.55, _auc(rows, "raw_score") - 0.01)
+    rows.sort(key=lambda r: r.raw_score)
+    assert all(a.p_cancel <= b.p_cancel for a, b in zip(rows, rows[1:])) and 0 <= rows[0].p_cancel <= rows[-1].p_cancel <= 1
+
+    def worst(score):
+        """The largest gap between predicted and real cancellations above any bound."""
+        gap, most, last = 0.0, 0.0, None
+        for r in sorted(rows, key=lambda r: -r[score]):
+            if r[score] != last:
+                most = max(most, abs(gap))
+            gap, last = gap + r[score] * r.n_flights - r.n_cancelled, r[score]
+        return max(most, abs(gap))
+
+    assert worst("p_cancel") <= total / 4
+
+
+def test_an_empty_history_is_a_clear_error(spark, scratch):
+    spark.read.parquet(f"{tables('odd')}/flights.parquet").where("false").write.parquet(f"{scratch}/flights.parquet")
+    with pytest.raises(ValueError, match="to learn from"):
+        models.cancellation_risk_evaluation(spark, scratch)
+
+
 def test_risk_by_route(spark):
     folder = tables("sf0.01")
     rows = models.cancellation_risk_by_route(spark, folder).collect()

@@ -12,10 +12,11 @@ import pytest
 
 from contrail.models.cancellation_risk import score_requests
 from contrail.plans import line_jobs, models, streams
-from contrail.plans.requests import resolved_requests
+from contrail.plans.requests import REQUEST_RESOLUTION_SQL, resolved_requests
 from contrail.sources.flight_lines import parse_flight_lines, reject_flight_lines
 from contrail.streaming import jobs
 from tests.conftest import tables
+from tests.oracle import duck
 
 
 def _land(table: pd.DataFrame, folder: str, parts: list[int]) -> None:
@@ -150,6 +151,38 @@ def test_line_ingest_stream_restart(spark, landing, scratch):
     assert rejects.count() == reject_flight_lines(lines).count()
 
 
+OUTCOMES_SQL = REQUEST_RESOLUTION_SQL.removesuffix("SELECT * FROM v") + """,
+k AS (SELECT v.request_id, v.dest_code, make_date(f.year, f.month, f.day_of_month) AS flight_date, f.dest, f.cancelled IS DISTINCT FROM 0 AS cancelled
+      FROM v JOIN flights f ON v.valid AND f.carrier = v.carrier AND f.flight_num = v.flight_num AND f.origin = v.origin_code
+           AND f.loaded_at >= v.requested_at AND f.loaded_at <= v.requested_at + INTERVAL 60 DAY
+      QUALIFY ROW_NUMBER() OVER (PARTITION BY v.request_id, f.year, f.month, f.day_of_month ORDER BY f.loaded_at DESC, f.source_file DESC) = 1)
+SELECT request_id, MIN(flight_date) AS flight_date, arg_min(cancelled, flight_date) AS cancelled
+FROM k JOIN v USING (request_id) WHERE k.dest = k.dest_code AND flight_date >= CAST(requested_at AS DATE) GROUP BY 1
+"""
+
+
+def test_predictions_meet_their_outcome_once(spark, landing, scratch):
+    """Flights and requests land in parts, over a restart."""
+    source = tables("sf0.01")
+    os.makedirs(landing)
+    pq.write_table(pq.read_table(f"{source}/airports.parquet"), f"{landing}/airports.parquet")
+    model = os.path.join(scratch, "model")
+    models.train_cancellation_risk(spark, tables("sf0.001"), model)
+    flights = pd.read_parquet(f"{source}/flights.parquet").sort_values("loaded_at", kind="stable")
+    requests = pd.read_parquet(f"{source}/risk_requests.parquet").sort_values("received_at", kind="stable")
+    flights = flights[flights.loaded_at >= requests.requested_at.min()]
+    for part in (0, 1):
+        for name, table in (("flights", flights), ("risk_requests", requests)):
+            half = len(table) // 2
+            rows = table.iloc[half:] if part else table.iloc[:half]
+            _land(rows, f"{landing}/{name}.parquet", _split(len(rows), 2))
+        got = streams.prediction_outcome_stream(spark, landing, os.path.join(scratch, "out"), model, max_files_per_trigger=1)
+    got = got.collect()
+    want = duck(source).execute(OUTCOMES_SQL).fetchall()
+    assert sorted((r.request_id, r.flight_date, r.cancelled) for r in got) == sorted(want) and want
+    assert all(0 <= r.p_cancel <= 1 for r in got)
+
+
 def test_stream_scoring_equals_batch_scoring(spark, landing, scratch):
     src = pd.read_parquet(f"{tables('sf0.01')}/risk_requests.parquet")
     os.makedirs(landing, exist_ok=True)
