@@ -33,7 +33,7 @@ class Items:
 
     def __init__(self, ids: list[str], texts: list[str | None], window: int):
         self.ids, self.window = ids, window
-        words, first = _words(pa.array(texts, pa.string()))
+        words, first = self.words, self.first = _words(pa.array(texts, pa.string()))
         self.vocabulary = np.unique(words)
         lengths = np.diff(first)
         widths = np.minimum(lengths, window)
@@ -88,17 +88,15 @@ class Items:
         text = np.repeat(np.arange(len(column)), lengths)
         places, keys = self.suffix_array(words, first[1:][text])
         low, high = np.searchsorted(keys, self.least, "left"), np.searchsorted(keys, self.most, "right")
-        hits = np.maximum(high - low, 0)
-        suffix = np.repeat(np.arange(len(hits)), hits)
-        if not len(suffix):
+        found = np.flatnonzero(high > low)
+        if not len(found):
             return lengths, []
-        at = places[low[suffix] + np.arange(len(suffix)) - np.repeat(np.cumsum(hits) - hits, hits)]
-        item, width = self.item[suffix], self.width[suffix]
-        # Matches of an item's next suffix at the next word prolong each other.
-        order = np.lexsort((at, at - self.start[suffix], item))
-        a, d, i = at[order], (at - self.start[suffix])[order], item[order]
-        new = np.flatnonzero(np.concatenate([[True], (np.diff(a) != 1) | (np.diff(d) != 0) | (np.diff(i) != 0) | (text[a][1:] != text[a][:-1])]))
-        runs = np.diff(np.append(new, len(a))) + width[order][new] - 1
+        # Suffixes with equal first words have the same places: each such range counts once.
+        ranges, which = np.unique(np.stack([low[found], high[found], self.width[found]], 1), axis=0, return_inverse=True)
+        sizes = ranges[:, 1] - ranges[:, 0]
+        of = np.repeat(np.arange(len(ranges)), sizes)
+        at = places[ranges[of, 0] + np.arange(len(of)) - np.repeat(np.cumsum(sizes) - sizes, sizes)]
+        width = ranges[of, 2]
 
         cover = np.zeros(len(words) + 1, np.int64)
         np.add.at(cover, at, 1)
@@ -108,15 +106,31 @@ class Items:
         stops = covered[1:-1] & (~covered[2:] | (np.arange(len(words)) == first[1:][text] - 1))
         begins, ends = np.flatnonzero(starts), np.flatnonzero(stops) + 1
 
-        out = {t: ([], [], 0) for t in np.unique(text[at]).tolist()}
-        for b, e in zip(begins.tolist(), ends.tolist(), strict=True):
-            t = int(text[b])
-            out[t][0].append((b - int(first[t]), e - int(first[t])))
-        for t, x in np.unique(np.stack([text[at], item], 1), axis=0).tolist():
-            out[t][1].append(self.ids[x])
-        for t, size in zip(text[a[new]].tolist(), runs.tolist(), strict=True):
-            out[t] = (*out[t][:2], max(out[t][2], size))
-        return lengths, [(t, *x) for t, x in out.items()]
+        spans_of: dict[int, list[tuple[int, int]]] = {}
+        for t, b, e in zip(text[begins].tolist(), begins.tolist(), ends.tolist(), strict=True):
+            spans_of.setdefault(t, []).append((b - int(first[t]), e - int(first[t])))
+        holders = np.unique(np.stack([which.ravel(), self.item[found]], 1), axis=0)  # ranges and items
+        edges = np.searchsorted(holders[:, 0], np.arange(len(ranges) + 1))
+        items_of: dict[int, set[int]] = {}
+        for t, r in np.unique(np.stack([text[at], of], 1), axis=0).tolist():
+            items_of.setdefault(t, set()).update(holders[edges[r]:edges[r + 1], 1].tolist())
+        widest = np.zeros(len(column), np.int64)
+        np.maximum.at(widest, text[at], width)
+        return lengths, [(t, spans_of[t], [self.ids[x] for x in items], self.longest(words[first[t]:first[t + 1]], items, int(widest[t]))) for t, items in items_of.items()]
+
+    def longest(self, words: np.ndarray, items: set[int], known: int) -> int:
+        """How many consecutive words, `known` at least, a text shares with any
+        of the items. Where a longer run matches, so do the shorter ones in it."""
+        texts = [self.words[self.first[i]:self.first[i + 1]] for i in items]
+        most = min(len(words), max(map(len, texts)))
+        while known < most:
+            size = (known + most + 1) // 2
+            theirs = np.concatenate([window_hashes(x, size) for x in texts])
+            if np.isin(theirs, window_hashes(words, size)).any():
+                known = size
+            else:
+                most = size - 1
+        return known
 
 
 def _block_count(items: DataFrame) -> int:

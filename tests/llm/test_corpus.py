@@ -5,8 +5,10 @@ import hashlib
 import os
 import random
 import re
+import time
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -155,6 +157,33 @@ def test_benchmark_matches(spark, docs, none, window, monkeypatch):
     assert decontaminate.drop_contaminated(docs, benchmark.where("false")).count() == docs.count()
 
 
+def test_repetitive_texts_are_matched_quickly():
+    items = decontaminate.Items(["a", "b"], ["no " * 1_000, "no " * 30 + "yes"], 10)
+    start = time.perf_counter()
+    lengths, found = items.find(pa.array(["no " * 20_000 + "yes", "no " * 12, "yes no"]))
+    assert time.perf_counter() - start < 2
+    assert lengths.tolist() == [20_001, 12, 2]
+    assert [(t, x, sorted(ids), longest) for t, x, ids, longest in found] == [(0, [(0, 20_001)], ["a", "b"], 1_000), (1, [(0, 12)], ["a", "b"], 12)]
+
+
+def test_longest_matches(spark):
+    """The longest run of words that a document shares with any item it holds."""
+    r = random.Random(4)
+    text = lambda n: [r.choice("abcd") for _ in range(n)]
+    items, docs = [text(r.randrange(2, 40)) for _ in range(12)], [text(r.randrange(1, 90)) for _ in range(40)]
+    docs += [text(5) + x + text(5) for x in items]
+    within = lambda part, whole: any(whole[i:i + len(part)] == part for i in range(len(whole) - len(part) + 1))
+    rows = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(docs)], "doc_id long, text string")
+    got = decontaminate.matches(rows, spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(items)], "item_id long, text string"), 6).collect()
+    for row in got:
+        doc, want = docs[row.doc_id], 0
+        for x in items:
+            for n in range(min(6, len(x)), len(x) + 1):
+                if any(within(x[i:i + n], doc) for i in range(len(x) - n + 1)):
+                    want = max(want, n)
+        assert row.longest_match == want
+
+
 @pytest.mark.parametrize("block", [decontaminate.BLOCK, 10])
 def test_rows_with_one_number_are_matched_apart(spark, block, monkeypatch):
     monkeypatch.setattr(decontaminate, "BLOCK", block)
