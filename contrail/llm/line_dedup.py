@@ -167,8 +167,8 @@ def drop_repeated_lines(docs: DataFrame, least_chars: int = LEAST_CHARS, least_d
     dropped. Null and empty texts are one empty line and come out empty. A
     doc_id may have any type that can be ordered."""
     rows = numbered(docs)
-    keep = repeated_lines(rows.select("doc_id", "text"), least_chars, least_docs)
-    rows = rows.join(keep, "doc_id", "left").select("doc", "keep", "text")
+    keep = repeated_lines(rows.select("doc_id", "doc.text"), least_chars, least_docs)
+    rows = rows.join(keep, "doc_id", "left").select("doc", "keep", F.col("doc.text").cast("string").alias("text"))
     kind = rows.schema["doc"].dataType.simpleString()
 
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

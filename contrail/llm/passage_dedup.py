@@ -180,8 +180,8 @@ def drop_repeated_passages(docs: DataFrame, width: int = WIDTH) -> DataFrame:
     that repeat a doc_id count as the same document. A doc_id may have any type
     that can be ordered."""
     rows = numbered(docs)
-    spans_of = repeated_passages(rows.select("doc_id", "text"), width).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    rows = rows.join(spans_of, "doc_id", "left").select("doc", "spans", "text")
+    spans_of = repeated_passages(rows.select("doc_id", "doc.text"), width).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    rows = rows.join(spans_of, "doc_id", "left").select("doc", "spans", F.col("doc.text").cast("string").alias("text"))
 
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(parts, "text"):
