@@ -7,7 +7,7 @@ from pyspark.ml.regression import IsotonicRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contrail.models import arrival_delay, cancellation_risk
+from contrail.models import arrival_delay, cancellation_risk, fair_delay
 from contrail.plans.requests import resolved_requests
 from contrail.session import run_folder
 from contrail.sources.tables import flights
@@ -71,3 +71,9 @@ def calibrated_cancellation_risk(spark: SparkSession, tables_dir: str, out_dir:
     cancellation_risk.fit_correction(model, history.where(F.col("year") == TEST_YEAR - 1)).save(f"{out}/correction")
     return cancellation_risk.calibrated_risk(PipelineModel.load(f"{out}/scores"), IsotonicRegressionModel.load(f"{out}/correction"),
                                              history.where(F.col("year") == TEST_YEAR))
+
+
+def like_for_like_carrier_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Carriers by arrival delay once the airports, months and hours that they
+    fly are allowed for."""
+    return fair_delay.carrier_effects(flights(spark, tables_dir))
