@@ -312,6 +312,8 @@ def test_repeated_text_in_the_main_element(spark):
     ("<ul><li class='ad'>x<ul><li>y</ul>z<li>One<li>two</ul>", "One\ntwo"),
     ("<ul><li class='ad'><ul><li>x</li></ul>y</li><li>One</ul>", "One"),
     ("<table><tr><td class='ad'>x<td>One<tr class='ad'><td>x<tr><td>two</table>", "One\ntwo"),
+    ("<header>x</header><article><header class='entry-header'><h1>One</h1><nav>x</nav></header>two<footer>x</footer></article>", "One\ntwo"),
+    ("<article><div class='header ad'>x</div>One</article>", "One"),
     ("<dl><dt class='ad'>x<dd>One</dl>", "One")])
 def test_end_tags_may_be_left_out(page, text):
     assert "\n".join(x for x, _ in web_text.blocks(page)) == text
