@@ -13,6 +13,8 @@ The classic jobs read the stored tables of ``tables_dir``, or any ``lines``
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -192,11 +194,11 @@ def _empty_left_partitions(spark: SparkSession, root: str, files: DataFrame, wri
     folder = F.regexp_replace("_metadata.file_path", "/[^/]*$", "")
     stored = spark.read.schema(schema).parquet(root).select(*keys, folder.alias("folder")).distinct()
     left = stored.join(files, "source_file", "left_semi").join(written.distinct(), keys, "left_anti").select("folder").collect()
-    empty = spark.createDataFrame([], StructType([f for f in schema if f.name not in keys]))
+    empty = spark.createDataFrame([], StructType([f for f in schema if f.name not in keys])).coalesce(1)
     jvm = spark.sparkContext._jvm
-    for row in left:
-        path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(row.folder)).toString()
-        empty.write.mode("overwrite").parquet(path)
+    paths = [jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(row.folder)).toString() for row in left]
+    with ThreadPoolExecutor(16) as pool:  # tiny jobs that need not wait for each other
+        list(pool.map(lambda path: empty.write.mode("overwrite").parquet(path), paths))
 
 
 def ingest_flight_lines(lines: DataFrame, table_dir: str, quarantine_dir: str, files: DataFrame | None = None) -> None:
@@ -212,8 +214,8 @@ def ingest_flight_lines(lines: DataFrame, table_dir: str, quarantine_dir: str, f
     spark = lines.sparkSession
     files = (lines if files is None else files).select("source_file").distinct()
     checked = L.checked_lines(lines).drop("fields").persist(StorageLevel.DISK_ONLY)
-    good = clustered(L.good_rows(checked, ["source_file", "line_no", "landed_at"]), "year", "month", "source_file")
-    (good.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    good = L.good_rows(checked, ["source_file", "line_no", "landed_at"])
+    (clustered(good, "year", "month", "source_file").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("year", "month", "source_file").parquet(table_dir))
     bad = L.rejected_rows(checked)
     (bad.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

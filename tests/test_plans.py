@@ -68,7 +68,7 @@ def test_raw_lines_are_split_once(spark):
     from contrail.sources import flight_lines as L
 
     lines = spark.read.parquet(f"{tables('sf0.01')}/flight_lines.parquet")
-    rows = J._positions(lines, carrier=L.CARRIER, arr_delay=L.ARR_DELAY, dep_delay=L.DEP_DELAY, dest=L.DEST)
+    rows = J.positions(lines, carrier=L.CARRIER, arr_delay=L.ARR_DELAY, dep_delay=L.DEP_DELAY, dest=L.DEST)
     for df in (D.total_arrival_delay(rows, "dest"), D.carrier_summary(rows), J.bin_cancelled_lines(lines)):
         assert _plan(df).count("split(") == 1
 
