@@ -3,8 +3,9 @@
 Menus, captions and lists hold few articles and prepositions, running text is
 full of them. So a text is described by its spot signatures: short chains of
 content words that follow such common words. The fingerprint is their set, and
-the likeness of two texts is the Jaccard similarity of their sets. Texts that are alike have sets of similar length and share one of
-their rarest chains, so only such sets are compared when all are searched.
+the likeness of two texts is the Jaccard similarity of their sets. Texts that
+are alike have sets of similar length and share some chain early in a common
+order, so only such sets are compared when all are searched.
 Everything here is built from Spark's own functions.
 """
 
@@ -12,12 +13,17 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from contrail.llm.components import components
+
 CHAIN = 3  # content words in a chain at most
 SIMILARITY = 0.8
-BUCKET = 10_000  # sets with a rare chain in common that a task compares with as many others
+BUCKET = 10_000  # sets with a chain in common that a task compares with as many others
+FREQUENT = 1_000  # commonest chains, at which sets meet only if they have few others
+SKETCH = 4  # numbers of 64 bits that sum up a set
+LEADERS = 3  # sets of each chain that all its sets are compared with first
 ROUNDING = 1e-9
 #: The commonest words of English, French, German and Spanish.
 COMMON_WORDS = (
@@ -70,55 +76,93 @@ def compare(rows: DataFrame) -> DataFrame:
         likeness(F.col("text"), F.col("edited_text")).alias("near_edited"), likeness(F.col("text"), F.col("next_text")).alias("near_next"))
 
 
-def classes(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
-    """(key, class_id): documents with equal signature sets share the least key
-    of them. Rows without a key are left out; null texts count as empty."""
-    signed = docs.where(F.col(key).isNotNull()).select(key, signatures(F.col(text)).alias("signature"))
-    named = signed.groupBy("signature").agg(F.min(key).alias("class_id"))
-    return signed.join(named, "signature").select(key, "class_id")
-
-
-def _rare_chains(sets: DataFrame, threshold: float) -> DataFrame:
-    """The rarest chains of each set, as many as it takes for sets that are
-    alike to share one, with their rank. Chains of a single set are left out."""
-    chains = sets.select("set", "size", F.explode("signature").alias("chain"))
-    counts = chains.groupBy("chain").agg(F.count("*").alias("n"))
-    rank = F.row_number().over(Window.partitionBy("set").orderBy("n", "chain"))
-    needed = F.col("size") - F.ceil(F.col("size") * threshold - ROUNDING) + 1
-    return chains.join(counts, "chain").withColumn("rank", rank).where((F.col("rank") <= needed) & (F.col("n") > 1)).drop("n")
-
-
-def similar_classes(docs: DataFrame, threshold: float = SIMILARITY, text: str = "text", key: str = "doc_id") -> DataFrame:
-    """(a, b, likeness): all pairs of classes, named as `classes` names them,
-    whose signature sets have a Jaccard similarity of `threshold` (below 1) or
-    more. Each pair comes once, a < b.
-
-    Sets are partitioned by length so that those alike are in the same range or
-    in the next one. Within a range they meet at rare chains; lengths and ranks
-    rule out most pairs before sets are compared. A crowded chain is compared
-    in parts. Rows that repeat a key with other texts are classes of their own,
-    which are not paired with each other. Needs a checkpoint folder that all
+def _sketch(signature: Column) -> list[Column]:
+    """64 x SKETCH bits, each telling whether an odd number of chains falls on
+    it. Sets differ in at least as many chains as their sketches do in bits."""
+    def word(k: int) -> Column:
+        return F.aggregate(F.filter(signature, lambda x: F.pmod(x, F.lit(SKETCH)) == k), F.lit(0).cast("long"), lambda bits, x: bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftright(x, 8).bitwiseAND(63))))
+    return [word(k) for k in range(SKETCH)]
+
+
+def _may_be_alike(a: str, b: str, threshold: float) -> Column:
+    """Whether lengths and sketches leave it open that two sets are alike."""
+    small, large = (f(F.col(f"{a}.size"), F.col(f"{b}.size")) for f in (F.least, F.greatest))
+    differ = sum((F.bit_count(F.col(f"{a}.s{k}").bitwiseXOR(F.col(f"{b}.s{k}"))) for k in range(1, SKETCH)), F.bit_count(F.col(f"{a}.s0").bitwiseXOR(F.col(f"{b}.s0"))))
+    return (small >= large * threshold - ROUNDING) & (differ <= (small + large) * ((1 - threshold) / (1 + threshold)) + ROUNDING)
+
+
+def _first_chains(sets: DataFrame, threshold: float) -> DataFrame:
+    """(chain, x): each set's first chains in an order that all sets share, as
+    many as it takes for sets that are alike to have one in common. The
+    FREQUENT commonest chains of the corpus come last in that order."""
+    chains = sets.select(F.explode("signature").alias("chain"))
+    top = chains.agg(F.call_function("approx_top_k", F.col("chain"), F.lit(FREQUENT), F.lit(20 * FREQUENT)).alias("top")).first().top
+    frequent = F.lit([x["item"] for x in reversed(top or [])]).cast("array<int>")
+    ordered = F.concat(F.array_except("signature", frequent), F.array_intersect(frequent, F.col("signature")))
+    needed = F.col("x.size") - F.ceil(F.col("x.size") * threshold - ROUNDING) + 1
+    return sets.select("x", F.explode(F.slice(ordered, F.lit(1), needed.cast("int"))).alias("chain"))
+
+
+def _pair(a: str, b: str) -> list[Column]:
+    return [F.col(f"{x}.{field}").alias(name) for x, field, name in ((a, "set", "a"), (b, "set", "b"), (a, "size", "a_size"), (b, "size", "b_size"))]
+
+
+def _links(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """The pairs (a, b) whose whole sets are alike. Pairs come with their sizes,
+    once for each of their first chains that they share; too few rule them out."""
+    after = F.ceil(F.greatest("a_size", "b_size") * threshold - ROUNDING) - 1  # chains that may be shared later on
+    enough = F.col("shared") + after >= (F.col("a_size") + F.col("b_size")) * (threshold / (1 + threshold)) - ROUNDING
+    pairs = pairs.groupBy("a", "b", "a_size", "b_size").agg(F.count("*").alias("shared")).where(enough).select("a", "b")
+    one, other = (sets.select(F.col("x.set").alias(x), F.col("signature").alias(f"{x}_signature")) for x in "ab")
+    both = pairs.join(one, "a").join(other, "b")
+    return both.where(likeness(F.col("a_signature"), F.col("b_signature")) >= threshold - ROUNDING).select("a", "b")
+
+
+def similar_groups(docs: DataFrame, threshold: float = SIMILARITY, text: str = "text", key: str = "doc_id") -> DataFrame:
+    """(key, class_id, n_class) for each document that has others like it:
+    documents whose signature sets have a Jaccard similarity of `threshold`
+    (above 0, below 1) or more are linked, and all that links connect share the
+    least key of them. n_class counts them.
+
+    Sets meet at their first chains, partitioned by length so that those alike
+    are in the same range or in the next one. Lengths and sketches rule out most
+    pairs before whole sets are compared. Each set is compared with a few leaders
+    of its chains first; afterwards only sets that are not yet connected are
+    compared, so a large group of near copies does not give all its pairs. A
+    crowded chain is compared in parts.
+
+    Rows without a key are left out, null texts count as empty, and rows that
+    repeat a key count each; with other texts they may be in several classes.
+    Equal sets are told by a 64-bit hash. Needs a checkpoint folder that all
     executors share."""
-    signed = docs.where(F.col(key).isNotNull()).select(F.col(key).alias("id"), signatures(F.col(text)).alias("signature"))
-    name = F.struct("id", F.xxhash64("signature").alias("version"))
-    sets = signed.groupBy("signature").agg(F.min("id").alias("id")).select(name.alias("set"), "signature", F.size("signature").alias("size")).checkpoint()
-    rare = _rare_chains(sets, threshold).checkpoint()
-
-    parts = rare.groupBy("chain").agg(F.ceil(F.count("*") / BUCKET).cast("int").alias("parts")).where("parts > 1")
-    rare = rare.join(parts, "chain", "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
-    part, every = F.pmod(F.xxhash64("set"), "parts").cast("int"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
-    length = F.floor(F.log("size") / (-math.log(threshold) * (1 + ROUNDING)))
-    short = (rare.select("chain", F.col("set").alias("a"), F.col("size").alias("a_size"), F.col("rank").alias("a_rank"), part.alias("a_part"), every.alias("b_part"), length.alias("length"))
+    signed = docs.where(F.col(key).isNotNull()).select(F.col(key).alias("id"), signatures(F.col(text)).alias("signature")).withColumn("set", F.xxhash64("signature"))
+    equal = signed.groupBy("set").agg(F.min("id").alias("id"), F.count("*").alias("n"), F.any_value("signature").alias("signature")).checkpoint()
+    x = F.struct("set", F.size("signature").alias("size"), *[word.alias(f"s{k}") for k, word in enumerate(_sketch(F.col("signature")))])
+    sets = equal.select(x.alias("x"), "signature")
+
+    first = _first_chains(sets, threshold).checkpoint()
+    leaders = [F.min(F.struct(F.xxhash64("x.set", F.lit(i)).alias("order"), "x")).alias(f"leader{i}") for i in range(LEADERS)]
+    shared = first.groupBy("chain").agg(F.count("*").alias("n"), *leaders).where("n > 1")
+    led = (first.join(shared, "chain").select("x", F.explode(F.array_distinct(F.array(*[f"leader{i}.x" for i in range(LEADERS)]))).alias("y"))
+           .where((F.col("x.set") != F.col("y.set")) & _may_be_alike("x", "y", threshold)).select(*_pair("x", "y")))
+    near = _links(led, sets, threshold).checkpoint()
+    roots = components(near).select(F.col("node").alias("set"), "root")
+
+    rooted = (first.join(shared.select("chain", F.ceil(F.col("n") / BUCKET).cast("int").alias("parts")), "chain")
+              .withColumn("set", F.col("x.set")).join(roots, "set", "left").withColumn("root", F.coalesce("root", "set")))
+    apart = rooted.groupBy("chain").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least < most").select("chain")
+    part, every = F.pmod("set", "parts").cast("int"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+    length = F.floor(F.log("x.size") / (-math.log(threshold) * (1 + ROUNDING)))
+    filed = rooted.join(apart, "chain").withColumn("length", length).checkpoint()
+    short = (filed.select("chain", F.col("x").alias("a"), F.col("root").alias("a_root"), part.alias("a_part"), every.alias("b_part"), "length")
              .withColumn("length", F.explode(F.array("length", F.col("length") + 1))))
-    long = rare.select("chain", F.col("set").alias("b"), F.col("size").alias("b_size"), F.col("rank").alias("b_rank"), part.alias("b_part"), every.alias("a_part"), length.alias("length"))
-    ordered = (F.col("a_size") < F.col("b_size")) | ((F.col("a_size") == F.col("b_size")) & (F.col("a") < F.col("b")))
-    most = 1 + F.least(F.col("a_size") - F.col("a_rank"), F.col("b_size") - F.col("b_rank"))  # chains in common from here on
-    least = (F.col("a_size") + F.col("b_size")) * (threshold / (1 + threshold)) - ROUNDING
-    pairs = (short.join(long, ["chain", "length", "a_part", "b_part"])
-             .where(ordered & (F.col("a_size") >= F.col("b_size") * threshold - ROUNDING) & (most >= least))
-             .select("a", "b").distinct())
-
-    one, other = (sets.select(F.col("set").alias(x), F.col("signature").alias(f"{x}_signature")) for x in "ab")
-    near = pairs.join(one, "a").join(other, "b").select(
-        F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b"), likeness(F.col("a_signature"), F.col("b_signature")).alias("likeness"))
-    return near.where((F.col("likeness") >= threshold - ROUNDING) & (F.col("a") < F.col("b"))).groupBy("a", "b").agg(F.max("likeness").alias("likeness"))
+    long = filed.select("chain", F.col("x").alias("b"), F.col("root").alias("b_root"), part.alias("b_part"), every.alias("a_part"), "length")
+    ordered = (F.col("a.size") < F.col("b.size")) | ((F.col("a.size") == F.col("b.size")) & (F.col("a.set") < F.col("b.set")))
+    rest = (short.join(long, ["chain", "length", "a_part", "b_part"]).where(ordered & (F.col("a_root") != F.col("b_root")) & _may_be_alike("a", "b", threshold))
+            .select(*_pair("a", "b")))
+
+    joined = components(near.unionByName(_links(rest, sets, threshold))).select(F.col("node").alias("set"), "root")
+    rooted = equal.select("set", "id", "n").join(joined, "set", "left").withColumn("root", F.coalesce("root", "set"))
+    named = rooted.groupBy("root").agg(F.min("id").alias("class_id"), F.sum("n").alias("n_class")).where("n_class > 1")
+    found = rooted.join(named, "root").select("set", "class_id", "n_class")
+    return signed.select("id", "set").join(found, "set").select(F.col("id").alias(key), "class_id", "n_class")

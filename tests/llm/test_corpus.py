@@ -364,28 +364,36 @@ def test_spot_signatures(spark):
     assert all(len(r.fingerprint) % 8 == 0 and r.fingerprint for r in got.values())
 
 
-@pytest.mark.parametrize(("threshold", "bucket"), [(0.8, 10_000), (0.5, 3)])
-def test_similar_signature_sets(spark, docs, none, threshold, bucket, monkeypatch):
+@pytest.mark.parametrize(("threshold", "bucket", "frequent"), [(0.8, 10_000, 1_000), (0.5, 3, 5)])
+def test_groups_of_similar_signature_sets(spark, docs, none, threshold, bucket, frequent, monkeypatch):
     monkeypatch.setattr(spot_signatures, "BUCKET", bucket)
-    # Made-up near copies: a text of 60 sentences with a few of them replaced.
+    monkeypatch.setattr(spot_signatures, "FREQUENT", frequent)
+    # Made-up near copies: texts of 8, 60 and 900 sentences with some of them replaced.
     r = random.Random(8)
-    base = [f"the {r.choice('abcdef')}{i} was seen" for i in range(60)]
-    copies = [(1_000 + k, " ".join(f"the x{k}{i} was seen" if r.random() < k / 150 else x for i, x in enumerate(base))) for k in range(25)]
+    copies = []
+    for size in (8, 60, 900):
+        base = [f"the {r.choice('abcdef')}{i} was seen" for i in range(size)]
+        copies += [(size * 1_000 + k, " ".join(f"the x{k}{i} was seen" if r.random() < k / 150 else x for i, x in enumerate(base))) for k in range(25)]
     rows = docs.select("doc_id", "text", "key").unionByName(spark.createDataFrame([*copies, (7, copies[0][1])], "doc_id long, text string").withColumn("key", F.lit(1)))
-    found = rows.where("doc_id IS NOT NULL").select("doc_id", spot_signatures.signatures(F.col("text")).alias("s")).collect()
-    members = collections.defaultdict(set)
-    for x in found:
-        members[frozenset(x.s)].add(x.doc_id)
-    want = {}
-    for a in members:
-        for b in members:
-            i, j, near = min(members[a]), min(members[b]), len(a & b) / len(a | b)
-            if i < j and near >= threshold:
-                want[i, j] = max(near, want.get((i, j), 0))
-    got = {(x.a, x.b): x.likeness for x in spot_signatures.similar_classes(rows, threshold).collect()}
-    assert len(want) > 20 and got == pytest.approx(want)
-    assert {(x.doc_id, x.class_id) for x in spot_signatures.classes(rows).collect()} == {(i, min(ids)) for ids in members.values() for i in ids}
-    assert spot_signatures.similar_classes(none).count() == spot_signatures.classes(none).count() == 0
+    found = [(x.doc_id, frozenset(x.s)) for x in rows.where("doc_id IS NOT NULL").select("doc_id", spot_signatures.signatures(F.col("text")).alias("s")).collect()]
+    root = {s: s for _, s in found}
+
+    def top(s):
+        while root[s] != s:
+            s = root[s]
+        return s
+
+    for a in root:
+        for b in root:
+            if len(a & b) >= threshold * len(a | b):
+                root[top(a)] = top(b)
+    groups = collections.defaultdict(list)
+    for i, s in found:
+        groups[top(s)].append(i)
+    want = sorted((i, min(ids), len(ids)) for ids in groups.values() if len(ids) > 1 for i in ids)
+    got = sorted(tuple(x) for x in spot_signatures.similar_groups(rows, threshold).collect())
+    assert len(want) > 50 and len(groups) > 20 and got == want
+    assert spot_signatures.similar_groups(none).count() == 0
 
 
 def test_pipeline_keeps_columns_and_encodes_what_is_left(spark):
