@@ -22,8 +22,8 @@ CHAIN = 3  # content words in a chain at most
 SIMILARITY = 0.8
 BUCKET = 10_000  # sets with a chain in common that a task compares with as many others
 FREQUENT = 1_000  # commonest chains, at which sets meet only if they have few others
-SKETCH = 4  # numbers of 64 bits that sum up a set
-LEADERS = 3  # sets of each chain that all its sets are compared with first
+SKETCH = 2  # numbers of 64 bits that sum up a set
+SMALL = 1_000_000  # rows of a few numbers each that are sent to all executors at most
 ROUNDING = 1e-9
 #: The commonest words of English, French, German and Spanish.
 COMMON_WORDS = (
@@ -84,27 +84,32 @@ def _sketch(signature: Column) -> list[Column]:
     return [word(k) for k in range(SKETCH)]
 
 
-def _may_be_alike(a: str, b: str, threshold: float) -> Column:
-    """Whether lengths and sketches leave it open that two sets are alike."""
-    small, large = (f(F.col(f"{a}.size"), F.col(f"{b}.size")) for f in (F.least, F.greatest))
-    differ = sum((F.bit_count(F.col(f"{a}.s{k}").bitwiseXOR(F.col(f"{b}.s{k}"))) for k in range(1, SKETCH)), F.bit_count(F.col(f"{a}.s0").bitwiseXOR(F.col(f"{b}.s0"))))
-    return (small >= large * threshold - ROUNDING) & (differ <= (small + large) * ((1 - threshold) / (1 + threshold)) + ROUNDING)
+def small(rows: DataFrame) -> DataFrame:
+    """The rows, stored, and sent to all executors in joins if they are few."""
+    rows = rows.checkpoint()
+    return F.broadcast(rows) if rows.count() <= SMALL else rows
+
+
+def _near_in_length(threshold: float) -> Column:
+    return F.least("a_size", "b_size") >= F.greatest("a_size", "b_size") * threshold - ROUNDING
+
+
+def _may_be_alike(threshold: float) -> Column:
+    """Whether lengths and sketches leave it open that the sets a and b are alike."""
+    differ = sum((F.bit_count(F.col(f"a_bits{k}").bitwiseXOR(F.col(f"b_bits{k}"))) for k in range(SKETCH)), F.lit(0))
+    return _near_in_length(threshold) & (differ <= (F.col("a_size") + F.col("b_size")) * ((1 - threshold) / (1 + threshold)) + ROUNDING)
 
 
 def _first_chains(sets: DataFrame, threshold: float) -> DataFrame:
-    """(chain, x): each set's first chains in an order that all sets share, as
-    many as it takes for sets that are alike to have one in common. The
-    FREQUENT commonest chains of the corpus come last in that order."""
+    """(set, size, chain): each set's first chains in an order that all sets
+    share, as many as it takes for sets that are alike to have one in common.
+    The FREQUENT commonest chains of the corpus come last in that order."""
     chains = sets.select(F.explode("signature").alias("chain"))
     top = chains.agg(F.call_function("approx_top_k", F.col("chain"), F.lit(FREQUENT), F.lit(20 * FREQUENT)).alias("top")).first().top
     frequent = F.lit([x["item"] for x in reversed(top or [])]).cast("array<int>")
     ordered = F.concat(F.array_except("signature", frequent), F.array_intersect(frequent, F.col("signature")))
-    needed = F.col("x.size") - F.ceil(F.col("x.size") * threshold - ROUNDING) + 1
-    return sets.select("x", F.explode(F.slice(ordered, F.lit(1), needed.cast("int"))).alias("chain"))
-
-
-def _pair(a: str, b: str) -> list[Column]:
-    return [F.col(f"{x}.{field}").alias(name) for x, field, name in ((a, "set", "a"), (b, "set", "b"), (a, "size", "a_size"), (b, "size", "b_size"))]
+    needed = F.col("size") - F.ceil(F.col("size") * threshold - ROUNDING) + 1
+    return sets.select("set", "size", F.explode(F.slice(ordered, F.lit(1), needed.cast("int"))).alias("chain"))
 
 
 def _links(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
@@ -112,8 +117,9 @@ def _links(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     once for each of their first chains that they share; too few rule them out."""
     after = F.ceil(F.greatest("a_size", "b_size") * threshold - ROUNDING) - 1  # chains that may be shared later on
     enough = F.col("shared") + after >= (F.col("a_size") + F.col("b_size")) * (threshold / (1 + threshold)) - ROUNDING
-    pairs = pairs.groupBy("a", "b", "a_size", "b_size").agg(F.count("*").alias("shared")).where(enough).select("a", "b")
-    one, other = (sets.select(F.col("x.set").alias(x), F.col("signature").alias(f"{x}_signature")) for x in "ab")
+    pairs = pairs.where(_near_in_length(threshold)).groupBy("a", "b", "a_size", "b_size").agg(F.count("*").alias("shared")).where(enough).select("a", "b").checkpoint()
+    paired = sets.join(small(pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct()), "set", "left_semi")
+    one, other = (paired.select(F.col("set").alias(x), F.col("signature").alias(f"{x}_signature")) for x in "ab")
     both = pairs.join(one, "a").join(other, "b")
     return both.where(likeness(F.col("a_signature"), F.col("b_signature")) >= threshold - ROUNDING).select("a", "b")
 
@@ -126,7 +132,7 @@ def similar_groups(docs: DataFrame, threshold: float = SIMILARITY, text: str = "
 
     Sets meet at their first chains, partitioned by length so that those alike
     are in the same range or in the next one. Lengths and sketches rule out most
-    pairs before whole sets are compared. Each set is compared with a few leaders
+    pairs before whole sets are compared. Each set is compared with two leaders
     of its chains first; afterwards only sets that are not yet connected are
     compared, so a large group of near copies does not give all its pairs. A
     crowded chain is compared in parts.
@@ -136,30 +142,33 @@ def similar_groups(docs: DataFrame, threshold: float = SIMILARITY, text: str = "
     Equal sets are told by a 64-bit hash. Needs a checkpoint folder that all
     executors share."""
     signed = docs.where(F.col(key).isNotNull()).select(F.col(key).alias("id"), signatures(F.col(text)).alias("signature")).withColumn("set", F.xxhash64("signature"))
-    equal = signed.groupBy("set").agg(F.min("id").alias("id"), F.count("*").alias("n"), F.any_value("signature").alias("signature")).checkpoint()
-    x = F.struct("set", F.size("signature").alias("size"), *[word.alias(f"s{k}") for k, word in enumerate(_sketch(F.col("signature")))])
-    sets = equal.select(x.alias("x"), "signature")
-
-    first = _first_chains(sets, threshold).checkpoint()
-    leaders = [F.min(F.struct(F.xxhash64("x.set", F.lit(i)).alias("order"), "x")).alias(f"leader{i}") for i in range(LEADERS)]
-    shared = first.groupBy("chain").agg(F.count("*").alias("n"), *leaders).where("n > 1")
-    led = (first.join(shared, "chain").select("x", F.explode(F.array_distinct(F.array(*[f"leader{i}.x" for i in range(LEADERS)]))).alias("y"))
-           .where((F.col("x.set") != F.col("y.set")) & _may_be_alike("x", "y", threshold)).select(*_pair("x", "y")))
+    equal = (signed.groupBy("set").agg(F.min("id").alias("id"), F.count("*").alias("n"), F.any_value("signature").alias("signature"))
+             .withColumn("size", F.size("signature")).checkpoint())
+    sets = equal.select("set", "size", "signature")
+
+    first = _first_chains(sets, threshold)
+    counts = first.groupBy("chain").agg(F.count("*").alias("n")).where("n > 1")
+    first = first.join(small(counts), "chain").checkpoint()
+    whole = F.struct("set", "size")
+    leaders = first.groupBy("chain").agg(F.array_distinct(F.array(F.min(whole), F.max(whole))).alias("leaders"))
+    led = (first.join(small(leaders), "chain").select(F.col("set").alias("a"), F.col("size").alias("a_size"), F.explode("leaders").alias("b"))
+           .select("a", "a_size", F.col("b.set").alias("b"), F.col("b.size").alias("b_size")).where("a != b"))
     near = _links(led, sets, threshold).checkpoint()
-    roots = components(near).select(F.col("node").alias("set"), "root")
+    roots = small(components(near).select(F.col("node").alias("set"), "root"))
 
-    rooted = (first.join(shared.select("chain", F.ceil(F.col("n") / BUCKET).cast("int").alias("parts")), "chain")
-              .withColumn("set", F.col("x.set")).join(roots, "set", "left").withColumn("root", F.coalesce("root", "set")))
+    rooted = first.join(roots, "set", "left").withColumn("root", F.coalesce("root", "set"))
     apart = rooted.groupBy("chain").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least < most").select("chain")
+    sketches = sets.select("set", *[word.alias(f"bits{k}") for k, word in enumerate(_sketch(F.col("signature")))])
+    length = F.floor(F.log("size") / (-math.log(threshold) * (1 + ROUNDING))).cast("int")
+    filed = (rooted.join(small(apart), "chain").join(small(sketches), "set")
+             .withColumns({"length": length, "parts": F.ceil(F.col("n") / BUCKET).cast("int")}).drop("n").checkpoint())
     part, every = F.pmod("set", "parts").cast("int"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
-    length = F.floor(F.log("x.size") / (-math.log(threshold) * (1 + ROUNDING)))
-    filed = rooted.join(apart, "chain").withColumn("length", length).checkpoint()
-    short = (filed.select("chain", F.col("x").alias("a"), F.col("root").alias("a_root"), part.alias("a_part"), every.alias("b_part"), "length")
-             .withColumn("length", F.explode(F.array("length", F.col("length") + 1))))
-    long = filed.select("chain", F.col("x").alias("b"), F.col("root").alias("b_root"), part.alias("b_part"), every.alias("a_part"), "length")
-    ordered = (F.col("a.size") < F.col("b.size")) | ((F.col("a.size") == F.col("b.size")) & (F.col("a.set") < F.col("b.set")))
-    rest = (short.join(long, ["chain", "length", "a_part", "b_part"]).where(ordered & (F.col("a_root") != F.col("b_root")) & _may_be_alike("a", "b", threshold))
-            .select(*_pair("a", "b")))
+    own = ["set", "size", "root", *[f"bits{k}" for k in range(SKETCH)]]
+    a, b = ([F.col(c).alias(x if c == "set" else f"{x}_{c}") for c in own] for x in "ab")
+    short = filed.select("chain", "length", *a, part.alias("a_part"), every.alias("b_part")).withColumn("length", F.explode(F.array("length", F.col("length") + 1)))
+    long = filed.select("chain", "length", *b, part.alias("b_part"), every.alias("a_part"))
+    ordered = (F.col("a_size") < F.col("b_size")) | ((F.col("a_size") == F.col("b_size")) & (F.col("a") < F.col("b")))
+    rest = short.join(long, ["chain", "length", "a_part", "b_part"]).where(ordered & (F.col("a_root") != F.col("b_root")) & _may_be_alike(threshold))
 
     joined = components(near.unionByName(_links(rest, sets, threshold))).select(F.col("node").alias("set"), "root")
     rooted = equal.select("set", "id", "n").join(joined, "set", "left").withColumn("root", F.coalesce("root", "set"))
