@@ -22,7 +22,7 @@ CHAIN = 3  # content words in a chain at most
 SIMILARITY = 0.8
 BUCKET = 10_000  # sets with a chain in common that a task compares with as many others
 FREQUENT = 1_000  # commonest chains, at which sets meet only if they have few others
-SKETCH = 2  # numbers of 64 bits that sum up a set
+SKETCH = 8  # numbers of 64 bits that sum up a set
 SMALL = 1_000_000  # rows of a few numbers each that are sent to all executors at most
 ROUNDING = 1e-9
 #: The commonest words of English, French, German and Spanish.
