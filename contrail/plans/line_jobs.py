@@ -25,8 +25,8 @@ from contrail.operators import delays as D
 from contrail.operators.joins import join_airports
 from contrail.operators.ranking import top_k
 from contrail.session import run_folder
-from contrail.sinks.writers import (clustered, materialize, ordered, report_text, write_by_bucket, write_lines,
-                                    write_report)
+from contrail.sinks.writers import (clustered, materialize, ordered, path_exists, report_text, write_by_bucket,
+                                    write_lines, write_report)
 from contrail.sources import flight_lines as L
 from contrail.sources.airport_lines import parse_airport_lines
 from contrail.sources.saved_totals import parse_saved_totals
@@ -185,25 +185,39 @@ def saved_totals_airport_report(spark: SparkSession, tables_dir: str | None, out
 INGEST_COLUMNS = [n for n, _ in FLIGHT_FIELDS] + ["source_file", "line_no", "landed_at"]
 
 
-def _empty_left_partitions(spark: SparkSession, root: str, files: DataFrame, written: DataFrame, schema: StructType) -> None:
-    """Leave nothing in partitions that an earlier version of the landed
-    ``files`` filled and the present one (``written``) does not. A dynamic
-    overwrite replaces only partitions that it has rows for, so these few are
-    overwritten with an empty file each."""
-    keys = written.columns
-    folder = F.regexp_replace("_metadata.file_path", "/[^/]*$", "")
-    stored = spark.read.schema(schema).parquet(root).select(*keys, folder.alias("folder")).distinct()
-    left = stored.join(files, "source_file", "left_semi").join(written.distinct(), keys, "left_anti").select("folder").collect()
-    empty = spark.createDataFrame([], StructType([f for f in schema if f.name not in keys])).coalesce(1)
+def _replace_rows(rows: DataFrame, root: str, keys: list[str], files: DataFrame) -> None:
+    """Put ``rows`` in place of all that the landed ``files`` gave to the table
+    at ``root``, partitioned by ``keys``. Partitions that hold or get rows of
+    these files are written anew, with what other files gave; the rest stay.
+
+    A dynamic overwrite swaps folders only after all tasks have read, so the
+    table can be its own source. It replaces only partitions that it has rows
+    for, so those few that keep none are overwritten with an empty file each."""
+    spark, merged, emptied = rows.sparkSession, rows, []
+    if path_exists(spark, root):
+        stored = spark.read.schema(rows.schema).parquet(root)
+        landed = files.select(F.col("source_file").alias("landed_file"), F.lit(True).alias("landed"))
+        same_file = F.col("source_file").eqNullSafe(F.col("landed_file"))
+        name = F.concat_ws("/", *[F.col(k).cast("string") for k in keys])
+        folder = F.regexp_replace("_metadata.file_path", "/[^/]*$", "")
+        held = (stored.select(name.alias("name"), "source_file", folder.alias("folder")).distinct().join(landed, same_file, "left")
+                .groupBy("name", "folder").agg(F.count("landed").alias("replaced"), F.count_if(F.col("landed").isNull()).alias("kept")).collect())
+        filled = {row.name for row in rows.select(name.alias("name")).distinct().collect()}
+        touched = filled | {row.name for row in held if row.replaced}
+        emptied = [row.folder for row in held if row.replaced and not row.kept and row.name not in filled]
+        merged = stored.where(name.isin(*touched)).join(landed, same_file, "left_anti").unionByName(rows)
+    (clustered(merged, *keys).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*keys).parquet(root))
+    empty = spark.createDataFrame([], StructType([f for f in rows.schema if f.name not in keys])).coalesce(1)
     jvm = spark.sparkContext._jvm
-    paths = [jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(row.folder)).toString() for row in left]
+    paths = [jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(folder)).toString() for folder in emptied]
     with ThreadPoolExecutor(16) as pool:  # tiny jobs that need not wait for each other
         list(pool.map(lambda path: empty.write.mode("overwrite").parquet(path), paths))
 
 
 def ingest_flight_lines(lines: DataFrame, table_dir: str, quarantine_dir: str, files: DataFrame | None = None) -> None:
-    """Validate lines, write good ones as typed rows partitioned by year,
-    month and source file and rejected ones, with their reason, to quarantine.
+    """Validate lines, write good ones as typed rows partitioned by year and
+    month and rejected ones, with their reason, to quarantine.
 
     Both writes replace all that the same files gave before, and only that:
     landing a file again leaves the tables unchanged, a corrected version leaves
@@ -211,17 +225,10 @@ def ingest_flight_lines(lines: DataFrame, table_dir: str, quarantine_dir: str, f
     touches. ``files`` (source_file) names the landed files where some may have
     no line left. Lines are parsed once: the checked rows stay on the executors'
     disks until both are written."""
-    spark = lines.sparkSession
     files = (lines if files is None else files).select("source_file").distinct()
     checked = L.checked_lines(lines).drop("fields").persist(StorageLevel.DISK_ONLY)
-    good = L.good_rows(checked, ["source_file", "line_no", "landed_at"])
-    (clustered(good, "year", "month", "source_file").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("year", "month", "source_file").parquet(table_dir))
-    bad = L.rejected_rows(checked)
-    (bad.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("reason", "source_file").parquet(quarantine_dir))
-    _empty_left_partitions(spark, table_dir, files, good.select("year", "month", "source_file"), good.schema)
-    _empty_left_partitions(spark, quarantine_dir, files, bad.select("reason", "source_file"), bad.schema)
+    _replace_rows(L.good_rows(checked, ["source_file", "line_no", "landed_at"]), table_dir, ["year", "month"], files)
+    _replace_rows(L.rejected_rows(checked), quarantine_dir, ["reason"], files)
     checked.unpersist()
 
 

@@ -2,6 +2,7 @@
 files landed again in a corrected version, and records as of a moment."""
 
 import datetime as dt
+from pathlib import Path
 
 from contrail.operators.requests import flight_records
 from contrail.operators.sketches import trailing_profiles
@@ -62,6 +63,17 @@ def test_a_corrected_file_leaves_nothing_of_its_first_version(spark, scratch):
         assert [(r.source_file, r.line) for r in spark.read.parquet(out[1]).collect()] == [("c.csv", "junk")]
 
 
+def test_many_landed_files_share_one_folder_for_each_month_and_reason(spark, scratch):
+    """Made-up lines; each file has a good line and a rejected one."""
+    schema = "source_file string, line_no long, landed_at timestamp, line string"
+    lines = [row for i in range(20) for row in ((f"{i}.csv", 1, dt.datetime(2007, 3, 1), _line(2, 1, i + 1)), (f"{i}.csv", 2, dt.datetime(2007, 3, 1), "junk"))]
+    for landed in (lines[:30], lines[20:]):  # five files land twice
+        line_jobs.ingest_flight_lines(spark.createDataFrame(landed, schema), f"{scratch}/flights", f"{scratch}/quarantine")
+    folders = {str(path.parent.relative_to(scratch)) for path in Path(scratch).rglob("part-*.parquet")}
+    assert folders == {"flights/year=2007/month=2", "quarantine/reason=field_count"}
+    assert spark.read.parquet(f"{scratch}/flights").count() == spark.read.parquet(f"{scratch}/quarantine").count() == 20
+
+
 def test_flight_records_know_only_what_was_loaded(spark):
     """Made-up flights of one number: the second is restated as cancelled, the
     third first with another destination and then back."""
