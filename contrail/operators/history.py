@@ -2,9 +2,9 @@
 audits, load lag, data quality, upserts.
 
 The history holds exact repeats and restated flights. Each operator here is
-an aggregate or a top-1-per-key window on the natural key; Spark cuts each
-key to its best row inside every map task before the shuffle, so a key
-repeated many times never travels whole.
+an aggregate or a top-1-per-key window on the natural key. Few rows repeat, so
+rows are dealt out by key before they are sorted or grouped: a task then holds
+its share of the keys, not all rows of a large input split.
 """
 
 from __future__ import annotations
@@ -30,7 +30,7 @@ def latest_versions(flights: DataFrame, key: list[str] = FLIGHT_KEY,
     ``source_file``."""
     order = order or [F.desc("loaded_at"), F.desc("source_file")]
     w = Window.partitionBy(*key).orderBy(*order)
-    return (flights.withColumn("_rn", F.row_number().over(w))
+    return (flights.repartition(*key).withColumn("_rn", F.row_number().over(w))
             .where(F.col("_rn") == 1).drop("_rn"))
 
 

@@ -8,6 +8,7 @@ import pytest
 
 from contrail.operators import cancellations as C
 from contrail.operators import delays as D
+from contrail.operators.history import latest_versions
 from contrail.operators.joins import join_airports
 from tests.conftest import tables
 
@@ -76,3 +77,12 @@ def test_raw_lines_are_split_once(spark):
 def test_history_reports_scan_the_flights_once(flights):
     for build in (D.best_time_to_fly, D.travel_recommendations):
         assert _plan(build(flights)).count("FileScan") == 1
+
+
+def _before_shuffle(df):
+    """The steps of a plan that run on the input as it is split."""
+    return _plan(df).rsplit("Exchange", 1)[1]
+
+
+def test_no_input_split_is_sorted_for_the_latest_versions(flights):
+    assert "Sort" not in _before_shuffle(latest_versions(flights))
