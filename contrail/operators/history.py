@@ -81,7 +81,7 @@ def quality_report(flights: DataFrame) -> DataFrame:
     """Rule violations per source file. Rows first collapse to distinct
     rows with their multiplicity; every count is then a weighted sum over
     those, so the history is scanned once."""
-    distinct = flights.groupBy(*FLIGHT_COLUMNS).agg(F.count("*").alias("_n"))
+    distinct = flights.repartition("source_file", *FLIGHT_KEY).groupBy(*FLIGHT_COLUMNS).agg(F.count("*").alias("_n"))
     n = F.col("_n")
 
     def weighted(cond):

@@ -8,7 +8,7 @@ import pytest
 
 from contrail.operators import cancellations as C
 from contrail.operators import delays as D
-from contrail.operators.history import latest_versions
+from contrail.operators.history import latest_versions, quality_report
 from contrail.operators.joins import join_airports
 from tests.conftest import tables
 
@@ -86,3 +86,7 @@ def _before_shuffle(df):
 
 def test_no_input_split_is_sorted_for_the_latest_versions(flights):
     assert "Sort" not in _before_shuffle(latest_versions(flights))
+
+
+def test_no_input_split_is_held_for_the_quality_report(flights):
+    assert "Aggregate" not in _before_shuffle(quality_report(flights))
