@@ -326,6 +326,23 @@ def test_notices_of_few_pages_on_a_large_host(spark):
     assert {r.page_id: r.text for r in web_text.main_text(rows).collect()} == {k: f"Own text {k}" for k in range(1_200)}
 
 
+def test_notices_inside_the_articles_of_a_host(spark):
+    # Made-up pages: each host's articles hold blocks that stand on more or fewer of its pages.
+    r = random.Random(5)
+    lines = [" ".join(f"line{k}word{i}" for i in range(8 if k else 7)) for k in range(12)]
+    pages = {}
+    for host, n in (("a", 40), ("b", 12), ("c", 9)):
+        for k in range(n):
+            pages[len(pages)] = host, [f"Own text {host}{k}", *(line for j, line in enumerate(lines) if r.random() < (1.0, 0.97, 0.9, 0.5)[j % 4])]
+    pages |= {len(pages) + k: pages[0] for k in range(100)}  # copies count once
+    rows = spark.createDataFrame([(i, f"http://{host}.org/{i}", "<article><p>" + "<p>".join(own) + "</article>") for i, (host, own) in pages.items()], "page_id long, url string, html string").repartition(5)
+    distinct = {host: {tuple(own) for h, own in pages.values() if h == host} for host in "abc"}
+    notice = lambda host, line: len(line.split()) >= 8 and len(distinct[host]) >= 10 and sum(line in own for own in distinct[host]) >= 0.8 * len(distinct[host])
+    want = {i: "\n".join(line for line in own if not notice(host, line)) for i, (host, own) in pages.items()}
+    assert want[0] != "\n".join(pages[0][1])
+    assert {x.page_id: x.text for x in web_text.main_text(rows).collect()} == want
+
+
 def test_toxicity_on_unseen_documents(spark):
     docs, labels = (spark.read.parquet(f"{tables('sf0.1')}/{t}.parquet") for t in ("documents", "labels"))
     unseen = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
