@@ -21,6 +21,9 @@ CONTENT_COLUMNS = [n for n, _ in FLIGHT_FIELDS]
 # A history row counts as loaded late from this many days after its month.
 LATE_LOAD_DAYS = 60
 
+# Rows of a month that one task merges and writes, about.
+TASK_ROWS = 1_000_000
+
 _DAY_MICROS = 86_400_000_000
 
 
@@ -117,6 +120,22 @@ def upsert_by_key(history: DataFrame, updates: DataFrame, key: list[str]) -> Dat
     return kept.unionByName(updates)
 
 
+def upsert_by_month(history: DataFrame, updates: DataFrame) -> DataFrame:
+    """:func:`upsert_by_key` for flights whose updates have no null in their
+    key, laid out for a table partitioned by year and month.
+
+    Rows move once: all rows of a key are in one month, and in one part of it
+    where the month is large, so the task that finds a key's update also
+    writes the month."""
+    largest = history.groupBy("year", "month").count().agg(F.max("count")).first()[0] or 0
+    within = [k for k in FLIGHT_KEY if k not in ("year", "month")]
+    part = F.pmod(F.hash(*within), F.lit(largest // TASK_ROWS + 1))
+    rows = (history.withColumn("_new", F.lit(False)).unionByName(updates.withColumn("_new", F.lit(True)))
+            .withColumn("_part", part).repartition("year", "month", "_part"))
+    updated = F.max("_new").over(Window.partitionBy("year", "month", "_part", *within))
+    return rows.withColumn("_updated", updated).where(F.col("_new") == F.col("_updated")).select(*history.columns)
+
+
 def newest_line_versions(parsed: DataFrame) -> DataFrame:
     """One update per natural key from parsed lines: the latest
     ``landed_at``, then greatest source_file, line_no; ``loaded_at`` becomes

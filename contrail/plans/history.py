@@ -116,8 +116,8 @@ def merge_into_partitioned_history(spark: SparkSession, history_dir: str, lines:
     updates = materialize(H.newest_line_versions(parse_flight_lines(lines)), f"{staging_dir}/updates")
     months = updates.select("year", "month").distinct()
     touched = spark.read.parquet(history_dir).join(F.broadcast(months), ["year", "month"], "left_semi")
-    merged = H.upsert_by_key(touched.select(*FLIGHT_COLUMNS), updates, FLIGHT_KEY)
-    (clustered(merged, "year", "month").write.mode("errorifexists").partitionBy("year", "month")
+    merged = H.upsert_by_month(touched.select(*FLIGHT_COLUMNS), updates)
+    (merged.write.mode("errorifexists").partitionBy("year", "month")
      .parquet(f"{staging_dir}/merged"))
     staged = spark.read.parquet(f"{staging_dir}/merged").select(*FLIGHT_COLUMNS)
     (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -130,10 +130,10 @@ def merge_flight_lines(history: DataFrame, lines: DataFrame, root: str, staging_
     next version of the table at ``root``, in one write: readers see the old
     table or the new one. ``history`` may be that table's current version.
     Merging the same lines again gives the same table. ``staging_dir``, a
-    new folder, takes the parsed lines, which the merge reads twice."""
+    new folder, takes the parsed lines."""
     updates = materialize(H.newest_line_versions(parse_flight_lines(lines)), staging_dir)
-    merged = H.upsert_by_key(history.select(*FLIGHT_COLUMNS), updates, FLIGHT_KEY)
-    write_table_version(clustered(merged, "year", "month"), root, ["year", "month"])
+    merged = H.upsert_by_month(history.select(*FLIGHT_COLUMNS), updates)
+    write_table_version(merged, root, ["year", "month"])
     return read_current(history.sparkSession, root, merged.schema).select(*FLIGHT_COLUMNS)
 
 

@@ -1,8 +1,13 @@
 """Reruns over the same input leave written tables unchanged."""
 
+import pytest
+
+from contrail.operators import history as operators
+from contrail.operators.history import merge_parsed_lines
 from contrail.plans import cancellations, history, line_jobs
 from contrail.sinks.writers import read_current
 from contrail.sources.airport_lines import parse_airport_lines
+from contrail.sources.flight_lines import parse_flight_lines
 from contrail.sources.tables import FLIGHT_COLUMNS
 from tests.conftest import tables
 
@@ -32,6 +37,26 @@ def test_merging_same_lines_twice_gives_same_table(spark, scratch):
     assert _rows(read_current(spark, root).select(*FLIGHT_COLUMNS)) == once
 
 
+@pytest.mark.parametrize("task_rows", [10**6, 3])
+def test_a_merge_moves_the_history_once(spark, scratch, monkeypatch, task_rows):
+    folder, written = tables("sf0.001"), []
+    flights, lines = (spark.read.parquet(f"{folder}/{name}.parquet") for name in ("flights", "flight_lines"))
+    flights = flights.unionByName(flights.where("flight_num % 7 = 0"))  # with repeats
+    want = _rows(merge_parsed_lines(flights, parse_flight_lines(lines)).select(*FLIGHT_COLUMNS))
+    write = history.write_table_version
+    monkeypatch.setattr(history, "write_table_version", lambda df, *rest: written.append(df) or write(df, *rest))
+    monkeypatch.setattr(operators, "TASK_ROWS", task_rows, raising=False)
+    small = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the lines were many
+    try:
+        merged = history.merge_flight_lines(flights, lines, scratch + "/t", scratch + "/s")
+        plan = written[0]._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", small)
+    assert plan.count("Exchange") + plan.count("RebalancePartitions") == 1
+    assert _rows(merged) == want
+
+
 def test_merging_nothing_into_an_empty_history(spark, scratch):
     for name in ("flights", "flight_lines"):
         spark.read.parquet(f"{tables('odd')}/{name}.parquet").where("false").write.parquet(f"{scratch}/t/{name}.parquet")
@@ -52,9 +77,6 @@ def test_partitioned_merge_twice_rewrites_only_touched_months(spark, scratch):
     once = _rows(spark.read.parquet(table).select(*FLIGHT_COLUMNS))
     merge_into_partitioned_history(spark, table, lines, scratch + "/s2")
     assert _rows(spark.read.parquet(table).select(*FLIGHT_COLUMNS)) == once
-    from contrail.operators.history import merge_parsed_lines
-    from contrail.sources.flight_lines import parse_flight_lines
-
     whole = merge_parsed_lines(spark.read.parquet(f"{folder}/flights.parquet"), parse_flight_lines(lines))
     assert once == _rows(whole.select(*FLIGHT_COLUMNS))
 
