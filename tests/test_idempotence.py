@@ -1,5 +1,8 @@
 """Reruns over the same input leave written tables unchanged."""
 
+import random
+from datetime import datetime
+
 import pytest
 
 from contrail.operators import history as operators
@@ -39,9 +42,15 @@ def test_merging_same_lines_twice_gives_same_table(spark, scratch):
 
 @pytest.mark.parametrize("task_rows", [10**6, 3])
 def test_a_merge_moves_the_history_once(spark, scratch, monkeypatch, task_rows):
-    folder, written = tables("sf0.001"), []
-    flights, lines = (spark.read.parquet(f"{folder}/{name}.parquet") for name in ("flights", "flight_lines"))
-    flights = flights.unionByName(flights.where("flight_num % 7 = 0"))  # with repeats
+    r, written = random.Random(3), []
+
+    def made_up_lines(n, day):
+        texts = [f"2003,{r.randrange(1, 4)},{r.randrange(1, 5)},1,900,900,1000,1000,AA,{r.randrange(9)},N1,60,60,50,{r.randrange(99)},0,{r.choice(['ORD', 'JFK'])},SFO,100,5,5,0,,0,0,0,0,0,0" for _ in range(n)]
+        rows = [("made-up", i, datetime(2004, 1, day), text) for i, text in enumerate(texts)]
+        return spark.createDataFrame(rows, "source_file string, line_no long, landed_at timestamp, line string")
+
+    flights = parse_flight_lines(made_up_lines(300, 1)).withColumnRenamed("landed_at", "loaded_at").select(*FLIGHT_COLUMNS)
+    lines = made_up_lines(80, 2)
     want = _rows(merge_parsed_lines(flights, parse_flight_lines(lines)).select(*FLIGHT_COLUMNS))
     write = history.write_table_version
     monkeypatch.setattr(history, "write_table_version", lambda df, *rest: written.append(df) or write(df, *rest))
