@@ -4,8 +4,9 @@ Menus, captions and lists hold few articles and prepositions, running text is
 full of them. So a text is described by its spot signatures: short chains of
 content words that follow such common words. The fingerprint is their set, and
 the likeness of two texts is the Jaccard similarity of their sets. Texts that
-are alike have sets of similar length and share some chain early in a common
-order, so only such sets are compared when all are searched.
+are alike have sets of similar length, which differ in few chains. Dealt into
+more parts than that, such sets have a whole part in common, so only sets that
+do are compared when all are searched.
 Everything here is built from Spark's own functions.
 """
 
@@ -20,9 +21,8 @@ from contrail.llm.components import components
 
 CHAIN = 3  # content words in a chain at most
 SIMILARITY = 0.8
-BUCKET = 10_000  # sets with a chain in common that a task compares with as many others
-FREQUENT = 1_000  # commonest chains, at which sets meet only if they have few others
-SKETCH = 8  # numbers of 64 bits that sum up a set
+BUCKET = 10_000  # sets with a part in common that a task compares with as many others
+FREQUENT = 1_000  # commonest parts, at which sets meet only if they have few others
 SMALL = 1_000_000  # rows of a few numbers each that are sent to all executors at most
 ROUNDING = 1e-9
 #: The commonest words of English, French, German and Spanish.
@@ -76,12 +76,12 @@ def compare(rows: DataFrame) -> DataFrame:
         likeness(F.col("text"), F.col("edited_text")).alias("near_edited"), likeness(F.col("text"), F.col("next_text")).alias("near_next"))
 
 
-def _sketch(signature: Column) -> list[Column]:
-    """64 x SKETCH bits, each telling whether an odd number of chains falls on
+def _sketch(signature: Column, words: Column) -> Column:
+    """64 x words bits, each telling whether an odd number of chains falls on
     it. Sets differ in at least as many chains as their sketches do in bits."""
-    def word(k: int) -> Column:
-        return F.aggregate(F.filter(signature, lambda x: F.pmod(x, F.lit(SKETCH)) == k), F.lit(0).cast("long"), lambda bits, x: bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftright(x, 8).bitwiseAND(63))))
-    return [word(k) for k in range(SKETCH)]
+    def word(k: Column) -> Column:
+        return F.aggregate(F.filter(signature, lambda x: F.pmod(x, words) == k), F.lit(0).cast("long"), lambda bits, x: bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), (F.hash(x).bitwiseAND(63)))))
+    return F.transform(F.sequence(F.lit(0), words - 1), word)
 
 
 def small(rows: DataFrame) -> DataFrame:
@@ -96,28 +96,51 @@ def _near_in_length(threshold: float) -> Column:
 
 def _may_be_alike(threshold: float) -> Column:
     """Whether lengths and sketches leave it open that the sets a and b are alike."""
-    differ = sum((F.bit_count(F.col(f"a_bits{k}").bitwiseXOR(F.col(f"b_bits{k}"))) for k in range(SKETCH)), F.lit(0))
+    differ = F.aggregate(F.zip_with("a_bits", "b_bits", lambda a, b: F.bit_count(a.bitwiseXOR(b))), F.lit(0), lambda n, x: n + x)
     return _near_in_length(threshold) & (differ <= (F.col("a_size") + F.col("b_size")) * ((1 - threshold) / (1 + threshold)) + ROUNDING)
 
 
-def _first_chains(sets: DataFrame, threshold: float) -> DataFrame:
-    """(set, size, chain): each set's first chains in an order that all sets
-    share, as many as it takes for sets that are alike to have one in common.
-    The FREQUENT commonest chains of the corpus come last in that order."""
-    chains = sets.select(F.explode("signature").alias("chain"))
-    top = chains.agg(F.call_function("approx_top_k", F.col("chain"), F.lit(FREQUENT), F.lit(20 * FREQUENT)).alias("top")).first().top
-    frequent = F.lit([x["item"] for x in reversed(top or [])]).cast("array<int>")
-    ordered = F.concat(F.array_except("signature", frequent), F.array_intersect(frequent, F.col("signature")))
-    needed = F.col("size") - F.ceil(F.col("size") * threshold - ROUNDING) + 1
-    return sets.select("set", "size", F.explode(F.slice(ordered, F.lit(1), needed.cast("int"))).alias("chain"))
+def _parts(sets: DataFrame, threshold: float) -> DataFrame:
+    """(set, size, range, differ, parts, chains, bits) for each set and range of lengths in
+    which it meets others: hashes of its parts and of its single chains, sorted, and a sketch
+    of about as many bits as sets of that range have chains.
+
+    Sets that are alike are in the same range or in the next one. In a range
+    they differ in at most `differ` chains, and each chain can spoil one part."""
+    length = F.floor(F.log("size") / (-math.log(threshold) * (1 + ROUNDING)))
+    ranges = F.array_distinct(F.array(F.floor(length / 2), F.floor((length + 1) / 2)))
+    longest, apart = F.pow(F.lit(1 / threshold), 2 * (F.col("range") + 1)), (1 - threshold) / (1 + threshold)
+    most = F.floor(2 * longest * apart + ROUNDING)
+    dealt = (sets.select("set", "size", "signature", F.explode(ranges).alias("range"))
+             .withColumns({"differ": F.floor((F.col("size") + F.least(F.col("size") / threshold, longest)) * apart + ROUNDING).cast("int"), "n_parts": most + 2 + F.ceil(F.sqrt(most))})
+             .where("differ > 0").withColumn("dealt", F.sort_array(F.transform("signature", lambda x: F.pmod(x.cast("long"), F.col("n_parts")) * 2**32 + x + 2**31))))
+    part = F.transform("dealt", lambda x: F.shiftright(x, 32))
+    starts = F.filter(F.sequence(F.lit(1), F.col("size")), lambda i: (i == 1) | (F.get("part", i - 1) != F.get("part", i - 2)))
+    whole = F.transform("starts", lambda start, i: F.xxhash64("range", F.slice("dealt", start, F.coalesce(F.get("starts", i + 1), F.col("size") + 1) - start)))
+    few = F.size("starts") <= F.col("differ")  # all parts may be spoilt
+    single = F.when(few, F.transform("signature", lambda x: F.xxhash64("range", x))).otherwise(F.array().cast("array<long>"))
+    return (dealt.withColumn("part", part).withColumn("starts", starts)
+            .select("set", "size", "range", "differ", _sketch(F.col("signature"), F.ceil(F.col("n_parts") / 16).cast("int")).alias("bits"), F.sort_array(whole).alias("parts"), F.sort_array(single).alias("chains")))
+
+
+def _first_parts(parts: DataFrame, threshold: float) -> DataFrame:
+    """(set, range, part): each set's first parts in an order that all sets share, as
+    many as it takes for sets that are alike to have one in common. The FREQUENT
+    commonest parts of the corpus come last in that order. Sets with too few
+    parts for that meet at single chains as well."""
+    top = parts.select(F.explode(F.concat("parts", "chains")).alias("part")).agg(F.call_function("approx_top_k", F.col("part"), F.lit(FREQUENT), F.lit(20 * FREQUENT)).alias("top")).first().top
+    frequent = F.lit([x["item"] for x in reversed(top or [])]).cast("array<long>")
+
+    def first(names: str, needed: Column) -> Column:
+        return F.slice(F.concat(F.array_except(names, frequent), F.array_intersect(frequent, F.col(names))), F.lit(1), needed.cast("int"))
+
+    chains = first("chains", F.col("size") - F.ceil(F.col("size") * threshold - ROUNDING) + 1)
+    return parts.select("set", "range", F.explode(F.concat(first("parts", F.col("differ") + 1), chains)).alias("part"))
 
 
 def _links(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    """The pairs (a, b) whose whole sets are alike. Pairs come with their sizes,
-    once for each of their first chains that they share; too few rule them out."""
-    after = F.ceil(F.greatest("a_size", "b_size") * threshold - ROUNDING) - 1  # chains that may be shared later on
-    enough = F.col("shared") + after >= (F.col("a_size") + F.col("b_size")) * (threshold / (1 + threshold)) - ROUNDING
-    pairs = pairs.where(_near_in_length(threshold)).groupBy("a", "b", "a_size", "b_size").agg(F.count("*").alias("shared")).where(enough).select("a", "b").checkpoint()
+    """The pairs (a, b) whose whole sets are alike."""
+    pairs = pairs.select("a", "b").distinct().checkpoint()
     paired = sets.join(small(pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct()), "set", "left_semi")
     one, other = (paired.select(F.col("set").alias(x), F.col("signature").alias(f"{x}_signature")) for x in "ab")
     both = pairs.join(one, "a").join(other, "b")
@@ -130,12 +153,12 @@ def similar_groups(docs: DataFrame, threshold: float = SIMILARITY, text: str = "
     (above 0, below 1) or more are linked, and all that links connect share the
     least key of them. n_class counts them.
 
-    Sets meet at their first chains, partitioned by length so that those alike
-    are in the same range or in the next one. Lengths and sketches rule out most
-    pairs before whole sets are compared. Each set is compared with two leaders
-    of its chains first; afterwards only sets that are not yet connected are
-    compared, so a large group of near copies does not give all its pairs. A
-    crowded chain is compared in parts.
+    Sets meet at their first parts, made for ranges of lengths so that those
+    alike have a range in common. Lengths and sketches rule out most pairs before
+    whole sets are compared. Each set is compared with a leader of each of its
+    parts first; afterwards only sets that are not yet connected are compared, so
+    a large group of near copies does not give all its pairs. A crowded part is
+    compared piece by piece.
 
     Rows without a key are left out, null texts count as empty, and rows that
     repeat a key count each; with other texts they may be in several classes.
@@ -146,29 +169,27 @@ def similar_groups(docs: DataFrame, threshold: float = SIMILARITY, text: str = "
              .withColumn("size", F.size("signature")).checkpoint())
     sets = equal.select("set", "size", "signature")
 
-    first = _first_chains(sets, threshold)
-    counts = first.groupBy("chain").agg(F.count("*").alias("n")).where("n > 1")
-    first = first.join(small(counts), "chain").checkpoint()
-    whole = F.struct("set", "size")
-    leaders = first.groupBy("chain").agg(F.array_distinct(F.array(F.min(whole), F.max(whole))).alias("leaders"))
-    led = (first.join(small(leaders), "chain").select(F.col("set").alias("a"), F.col("size").alias("a_size"), F.explode("leaders").alias("b"))
-           .select("a", "a_size", F.col("b.set").alias("b"), F.col("b.size").alias("b_size")).where("a != b"))
-    near = _links(led, sets, threshold).checkpoint()
+    parts = _parts(sets, threshold).checkpoint()
+    first = _first_parts(parts, threshold)
+    counts = first.groupBy("part").agg(F.count("*").alias("n")).where("n > 1")
+    shared = first.join(small(counts), "part").checkpoint()
+    own = ["set", "size", "bits"]
+    sketches = parts.select("range", *own)
+    a, b = (sketches.select("range", *[F.col(c).alias(x if c == "set" else f"{x}_{c}") for c in own]) for x in "ab")
+    leaders = shared.groupBy("part").agg(F.min("set").alias("b"))
+    led = shared.join(small(leaders), "part").where("set != b").select(F.col("set").alias("a"), "b", "range").distinct()
+    near = _links(led.join(a, ["a", "range"]).join(b, ["b", "range"]).where(_may_be_alike(threshold)), sets, threshold).checkpoint()
     roots = small(components(near).select(F.col("node").alias("set"), "root"))
 
-    rooted = first.join(roots, "set", "left").withColumn("root", F.coalesce("root", "set"))
-    apart = rooted.groupBy("chain").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least < most").select("chain")
-    sketches = sets.select("set", *[word.alias(f"bits{k}") for k, word in enumerate(_sketch(F.col("signature")))])
-    length = F.floor(F.log("size") / (-math.log(threshold) * (1 + ROUNDING))).cast("int")
-    filed = (rooted.join(small(apart), "chain").join(small(sketches), "set")
-             .withColumns({"length": length, "parts": F.ceil(F.col("n") / BUCKET).cast("int")}).drop("n").checkpoint())
-    part, every = F.pmod("set", "parts").cast("int"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
-    own = ["set", "size", "root", *[f"bits{k}" for k in range(SKETCH)]]
-    a, b = ([F.col(c).alias(x if c == "set" else f"{x}_{c}") for c in own] for x in "ab")
-    short = filed.select("chain", "length", *a, part.alias("a_part"), every.alias("b_part")).withColumn("length", F.explode(F.array("length", F.col("length") + 1)))
-    long = filed.select("chain", "length", *b, part.alias("b_part"), every.alias("a_part"))
-    ordered = (F.col("a_size") < F.col("b_size")) | ((F.col("a_size") == F.col("b_size")) & (F.col("a") < F.col("b")))
-    rest = short.join(long, ["chain", "length", "a_part", "b_part"]).where(ordered & (F.col("a_root") != F.col("b_root")) & _may_be_alike(threshold))
+    rooted = shared.join(roots, "set", "left").withColumn("root", F.coalesce("root", "set"))
+    apart = rooted.groupBy("part").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least < most").select("part")
+    filed = (rooted.join(small(apart), "part").join(sketches, ["set", "range"])
+             .withColumn("pieces", F.ceil(F.col("n") / BUCKET).cast("int")).drop("n").checkpoint())
+    piece, every = F.pmod("set", "pieces").cast("int"), F.explode(F.sequence(F.lit(0), F.col("pieces") - 1))
+    a, b = ([F.col(c).alias(x if c == "set" else f"{x}_{c}") for c in [*own, "root"]] for x in "ab")
+    one = filed.select("part", *a, piece.alias("a_piece"), every.alias("b_piece"))
+    other = filed.select("part", *b, piece.alias("b_piece"), every.alias("a_piece"))
+    rest = one.join(other, ["part", "a_piece", "b_piece"]).where((F.col("a") < F.col("b")) & (F.col("a_root") != F.col("b_root")) & _may_be_alike(threshold))
 
     joined = components(near.unionByName(_links(rest, sets, threshold))).select(F.col("node").alias("set"), "root")
     rooted = equal.select("set", "id", "n").join(joined, "set", "left").withColumn("root", F.coalesce("root", "set"))

@@ -413,6 +413,24 @@ def test_groups_of_similar_signature_sets(spark, docs, none, threshold, bucket,
     assert spot_signatures.similar_groups(none).count() == 0
 
 
+def test_near_copies_do_not_meet_in_all_pairs(spark, monkeypatch):
+    # Made-up near copies of one text: each has 6 of 100 sentences replaced.
+    r, n, compared, links = random.Random(3), 200, [], spot_signatures._links
+    rows = []
+    for k in range(n):
+        own = set(r.sample(range(100), 6))
+        rows.append((k, " ".join(f"the x{k}y{i} was seen" if i in own else f"the b{i} was seen" for i in range(100))))
+
+    def counted(pairs, *rest):
+        compared.append(pairs.select("a", "b").distinct().count())
+        return links(pairs, *rest)
+
+    monkeypatch.setattr(spot_signatures, "_links", counted)
+    got = spot_signatures.similar_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(got) == n and {(x.class_id, x.n_class) for x in got} == {(0, n)}
+    assert sum(compared) < 8 * n
+
+
 def test_pipeline_keeps_columns_and_encodes_what_is_left(spark):
     docs = spark.read.parquet(f"{tables('sf0.01')}/documents.parquet")
     lines = corpus_pipeline.drop_repeated_lines(spark, docs, "")
