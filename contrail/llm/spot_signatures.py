@@ -23,6 +23,8 @@ CHAIN = 3  # content words in a chain at most
 SIMILARITY = 0.8
 BUCKET = 10_000  # sets with a part in common that a task compares with as many others
 FREQUENT = 1_000  # commonest parts, at which sets meet only if they have few others
+CROWDED = 30  # sets with a part in common that are compared in all pairs at once
+LEADERS = 8  # sets of a crowded part that its others are compared with first
 SMALL = 1_000_000  # rows of a few numbers each that are sent to all executors at most
 ROUNDING = 1e-9
 #: The commonest words of English, French, German and Spanish.
@@ -147,6 +149,12 @@ def _links(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     return both.where(likeness(F.col("a_signature"), F.col("b_signature")) >= threshold - ROUNDING).select("a", "b")
 
 
+def _rooted(shared: DataFrame, links: DataFrame) -> DataFrame:
+    """The rows with the root of each set's component of `links`."""
+    roots = small(components(links).select(F.col("node").alias("set"), "root"))
+    return shared.drop("root").join(roots, "set", "left").withColumn("root", F.coalesce("root", "set"))
+
+
 def similar_groups(docs: DataFrame, threshold: float = SIMILARITY, text: str = "text", key: str = "doc_id") -> DataFrame:
     """(key, class_id, n_class) for each document that has others like it:
     documents whose signature sets have a Jaccard similarity of `threshold`
@@ -156,9 +164,11 @@ def similar_groups(docs: DataFrame, threshold: float = SIMILARITY, text: str = "
     Sets meet at their first parts, made for ranges of lengths so that those
     alike have a range in common. Lengths and sketches rule out most pairs before
     whole sets are compared. Each set is compared with a leader of each of its
-    parts first; afterwards only sets that are not yet connected are compared, so
-    a large group of near copies does not give all its pairs. A crowded part is
-    compared piece by piece.
+    parts first, and in crowded parts then with several more. Afterwards only sets
+    that are not yet connected are compared, and within a part the largest
+    connected group only with the sets outside it, so a large group of near
+    copies does not give all its pairs. The most crowded parts are compared
+    piece by piece.
 
     Rows without a key are left out, null texts count as empty, and rows that
     repeat a key count each; with other texts they may be in several classes.
@@ -179,17 +189,23 @@ def similar_groups(docs: DataFrame, threshold: float = SIMILARITY, text: str = "
     leaders = shared.groupBy("part").agg(F.min("set").alias("b"))
     led = shared.join(small(leaders), "part").where("set != b").select(F.col("set").alias("a"), "b", "range").distinct()
     near = _links(led.join(a, ["a", "range"]).join(b, ["b", "range"]).where(_may_be_alike(threshold)), sets, threshold).checkpoint()
-    roots = small(components(near).select(F.col("node").alias("set"), "root"))
-
-    rooted = shared.join(roots, "set", "left").withColumn("root", F.coalesce("root", "set"))
+    rooted = _rooted(shared, near)
     apart = rooted.groupBy("part").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least < most").select("part")
-    filed = (rooted.join(small(apart), "part").join(sketches, ["set", "range"])
-             .withColumn("pieces", F.ceil(F.col("n") / BUCKET).cast("int")).drop("n").checkpoint())
-    piece, every = F.pmod("set", "pieces").cast("int"), F.explode(F.sequence(F.lit(0), F.col("pieces") - 1))
+    met = rooted.join(small(apart), "part").join(sketches, ["set", "range"]).checkpoint()
     a, b = ([F.col(c).alias(x if c == "set" else f"{x}_{c}") for c in [*own, "root"]] for x in "ab")
-    one = filed.select("part", *a, piece.alias("a_piece"), every.alias("b_piece"))
+    may_link = (F.col("a_root") != F.col("b_root")) & _may_be_alike(threshold)
+    crowded, order = met.where(F.col("n") > CROWDED), F.xxhash64("part", "set")
+    leaders = crowded.groupBy("part", F.pmod(order, F.lit(LEADERS))).agg(F.min_by(F.struct(*b), order).alias("leader")).select("part", "leader.*")
+    near = near.unionByName(_links(crowded.select("part", *a).join(leaders, "part").where(may_link), sets, threshold)).checkpoint()
+
+    rooted = _rooted(met, near)
+    held = rooted.groupBy("part", "root").agg(F.count("*").alias("held"))
+    main = held.groupBy("part").agg(F.max_by("root", "held").alias("main"), F.count("*").alias("roots")).where("roots > 1").select("part", "main")
+    filed = rooted.join(small(main), "part").withColumn("pieces", F.ceil(F.col("n") / BUCKET).cast("int"))
+    piece, every = F.pmod("set", "pieces").cast("int"), F.explode(F.sequence(F.lit(0), F.col("pieces") - 1))
+    one = filed.where("root != main").select("part", "main", *a, piece.alias("a_piece"), every.alias("b_piece"))
     other = filed.select("part", *b, piece.alias("b_piece"), every.alias("a_piece"))
-    rest = one.join(other, ["part", "a_piece", "b_piece"]).where((F.col("a") < F.col("b")) & (F.col("a_root") != F.col("b_root")) & _may_be_alike(threshold))
+    rest = one.join(other, ["part", "a_piece", "b_piece"]).where(((F.col("a") < F.col("b")) | (F.col("b_root") == F.col("main"))) & may_link)
 
     joined = components(near.unionByName(_links(rest, sets, threshold))).select(F.col("node").alias("set"), "root")
     rooted = equal.select("set", "id", "n").join(joined, "set", "left").withColumn("root", F.coalesce("root", "set"))

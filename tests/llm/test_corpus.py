@@ -431,6 +431,24 @@ def test_near_copies_do_not_meet_in_all_pairs(spark, monkeypatch):
     assert sum(compared) < 8 * n
 
 
+def test_near_copies_that_few_leaders_reach_do_not_meet_in_all_pairs(spark, monkeypatch):
+    # Made-up near copies of one text: most have 9 of 100 sentences replaced and are alike only to those with 2.
+    r, n, met, links = random.Random(3), 400, [], spot_signatures._links
+    rows = []
+    for k in range(n):
+        own = set(r.sample(range(100), 2 if r.random() < 0.1 else 9))
+        rows.append((k, " ".join(f"the x{k}y{i} was seen" if i in own else f"the b{i} was seen" for i in range(100))))
+
+    def counted(pairs, *rest):
+        met.append(pairs.count())
+        return links(pairs, *rest)
+
+    monkeypatch.setattr(spot_signatures, "_links", counted)
+    got = spot_signatures.similar_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(got) == n and {(x.class_id, x.n_class) for x in got} == {(0, n)}
+    assert sum(met) < 20 * n
+
+
 def test_pipeline_keeps_columns_and_encodes_what_is_left(spark):
     docs = spark.read.parquet(f"{tables('sf0.01')}/documents.parquet")
     lines = corpus_pipeline.drop_repeated_lines(spark, docs, "")
